@@ -7,6 +7,7 @@ from shelfwise.functions.columns import (
     idiv,
     ratio_round,
     utc_date,
+    utc_midnight_seconds,
 )
 
-__all__ = ["clean_id", "clean_text", "frac_cmp", "idiv", "ratio_round", "utc_date"]
+__all__ = ["clean_id", "clean_text", "frac_cmp", "idiv", "ratio_round", "utc_date", "utc_midnight_seconds"]

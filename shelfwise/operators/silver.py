@@ -218,10 +218,9 @@ def transaction_financials(txns: DataFrame, products: DataFrame, discounts: Data
         "gross_profit", (F.col("revenue") - F.col("cost")).cast("decimal(18,2)"))
 
 
-def silver_transactions(txns: DataFrame, products: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Latest versions, cleaned (ids trimmed and upper case, null quantities 0) and priced."""
-    latest = latest_versions(txns)
-    clean = latest.select(
+def clean_transactions(latest: DataFrame) -> DataFrame:
+    """Ids, slots and warehouses trimmed and upper case; null quantities 0."""
+    return latest.select(
         "txn_id",
         clean_id("product_id").alias("product_id"),
         "transaction_date",
@@ -231,7 +230,11 @@ def silver_transactions(txns: DataFrame, products: DataFrame, discounts: DataFra
         F.coalesce("outflow_qty", F.lit(0)).alias("outflow_qty"),
         "recorded_at",
     )
-    priced = transaction_financials(clean, products, discounts)
+
+
+def silver_transactions(txns: DataFrame, products: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Latest versions, cleaned (ids trimmed and upper case, null quantities 0) and priced."""
+    priced = transaction_financials(clean_transactions(latest_versions(txns)), products, discounts)
     return priced.select(*TXN_COLUMNS, "revenue", "cost", "gross_profit")
 
 

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import abc as A
+from shelfwise.operators import demand_model as DM
 from shelfwise.operators import forecast as FC
 from shelfwise.operators import promotions as P
 from shelfwise.operators import quality as Q
@@ -413,3 +414,8 @@ def approx_distinct_products_per_warehouse(spark, folder):
 
 def approx_top_products(spark, folder):
     return SK.approx_top_products(warehouse(spark, folder).fact, phi=0.01, eps=0.002)
+
+
+def demand_model_forecast(spark, folder):
+    w = warehouse(spark, folder)
+    return DM.demand_model_forecast(_plan(spark, folder).master, w.dim_date, DEFAULT_AS_OF)

@@ -49,3 +49,37 @@ def shared_dir(spark: SparkSession) -> str:
         d = tempfile.mkdtemp(prefix="shelfwise-")
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the shelfwise package importable by Python workers (once per context).
+
+    Pandas UDFs and stateful stream functions defined in the package are
+    pickled by reference, so executors need the package itself, as
+    `spark-submit --py-files` would provide it. The zip is written under the
+    shared folder and distributed with SparkContext.addPyFile.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    import os
+    import uuid
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = f"{shared_dir(spark)}/shelfwise-py/{uuid.uuid4().hex}"
+    if out_dir.startswith("file:"):
+        out_dir = out_dir[len("file:"):]
+    os.makedirs(out_dir, exist_ok=True)
+    zpath = os.path.join(out_dir, "shelfwise.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _shipped.add(id(sc))
