@@ -35,8 +35,12 @@ def clean_id(c) -> Column:
 
 
 def idiv(n, d) -> Column:
-    """Integer division truncating toward zero; null when d is 0 or null."""
-    return F.call_function("div", _col(n), _col(d))
+    """Integer division truncating toward zero; null when d is 0 or null.
+
+    The guard matters: with ANSI mode on, Spark's div raises on a zero divisor.
+    """
+    n, d = _col(n), _col(d)
+    return F.when(d != 0, F.call_function("div", n, d))
 
 
 def _unscaled(c: Column, scale: int) -> Column:
