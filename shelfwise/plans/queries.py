@@ -32,10 +32,14 @@ _warehouses: dict[tuple, Warehouse] = {}
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The lazily assembled warehouse of a raw folder (one per session and folder)."""
+    """The assembled warehouse of a raw folder (one per session and folder).
+
+    Silver transactions and the fact are checkpointed on first use, so the
+    queries of one application share one deduplication and pricing pass.
+    """
     key = (id(spark), folder.rstrip("/"))
     if key not in _warehouses:
-        _warehouses[key] = Warehouse.from_folder(spark, folder)
+        _warehouses[key] = Warehouse.from_folder(spark, folder, materialize=True)
     return _warehouses[key]
 
 
@@ -336,8 +340,14 @@ def warehouse_daily_flow(spark, folder):
 
 # ----------------------------------------------------------------- forecast
 
+_plans: dict[tuple, Replenishment] = {}
+
+
 def _plan(spark, folder) -> Replenishment:
-    return Replenishment(warehouse(spark, folder), DEFAULT_AS_OF)
+    key = (id(spark), folder.rstrip("/"))
+    if key not in _plans:
+        _plans[key] = Replenishment(warehouse(spark, folder), DEFAULT_AS_OF)
+    return _plans[key]
 
 
 def daily_master(spark, folder):

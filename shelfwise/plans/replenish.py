@@ -28,7 +28,9 @@ class Replenishment:
     @cached_property
     def master(self) -> DataFrame:
         g = self.gold
-        return FC.daily_master(g.fact, g.dim_product, g.dim_date, self.as_of)
+        m = FC.daily_master(g.fact, g.dim_product, g.dim_date, self.as_of)
+        # the dense series feeds every index, the trailing stats and the forecast
+        return g._kept(m) if hasattr(g, "_kept") else m
 
     @cached_property
     def trailing(self) -> DataFrame:

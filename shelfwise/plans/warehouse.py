@@ -14,19 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import gold as G
 from shelfwise.operators import silver as S
+from shelfwise.session import shared_dir
 from shelfwise.sources.raw import read_raw_folder
 
 
 class Warehouse:
     """Silver and gold tables derived from a dict of raw DataFrames."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], materialize: bool = False):
         self.spark = spark
         self.raw = raw
+        self.materialize = materialize
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        return cls(spark, read_raw_folder(spark, folder))
+    def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = False) -> "Warehouse":
+        return cls(spark, read_raw_folder(spark, folder), materialize)
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        """With materialize=True, write df once to the checkpoint folder and read it from there.
+
+        Used for the two movement-sized tables that many queries share, so
+        deduplication and pricing run once per application, and lineage is
+        cut on shared storage that survives executor loss.
+        """
+        if not self.materialize:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # silver
     @cached_property
@@ -59,8 +73,8 @@ class Warehouse:
 
     @cached_property
     def silver_transactions(self) -> DataFrame:
-        return S.silver_transactions(self.raw["inventory_transactions"], self.silver_products,
-                                     self.silver_discounts)
+        return self._kept(S.silver_transactions(self.raw["inventory_transactions"], self.silver_products,
+                                                self.silver_discounts))
 
     def silver_tables(self) -> dict[str, DataFrame]:
         return {
@@ -96,8 +110,8 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return G.fact_inventory(self.silver_transactions, self.dim_product, self.dim_date,
-                                self.dim_time, self.silver_discounts)
+        return self._kept(G.fact_inventory(self.silver_transactions, self.dim_product, self.dim_date,
+                                           self.dim_time, self.silver_discounts))
 
     @cached_property
     def fact_undated(self) -> DataFrame:
