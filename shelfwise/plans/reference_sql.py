@@ -227,6 +227,47 @@ net AS (SELECT product_key, sum(inflow_qty - outflow_qty) AS n FROM fact WHERE d
 SELECT p.product_key, CAST(coalesce(o.opening_stock, 0) + coalesce(net.n, 0) AS BIGINT) AS current_stock
 FROM dim_product p LEFT JOIN opening o USING (product_key) LEFT JOIN net USING (product_key)"""
 
+SUPPLIER_SCORECARD_SQL = f"""WITH {LAYERS},
+s AS (SELECT f.supplier_key, count(DISTINCT f.product_key) AS total_products_supplied,
+             CAST(sum(inflow_qty) AS BIGINT) AS total_units_supplied,
+             CAST(sum(outflow_qty) AS BIGINT) AS total_units_sold,
+             CAST(sum(revenue) AS DECIMAL(28,2)) AS total_revenue_generated,
+             CAST(sum(cost) AS DECIMAL(28,2)) AS total_cost_incurred,
+             CAST(sum(gross_profit) AS DECIMAL(28,2)) AS total_gross_profit,
+             sum(CAST(p.margin_percentage * 100 AS HUGEINT)) AS m, count(p.margin_percentage) AS mn
+      FROM fact f JOIN dim_product p USING (product_key) GROUP BY 1)
+SELECT s.supplier_key, d.supplier_id, d.supplier_name, d.lead_time_days, d.reliability_flag,
+       s.total_products_supplied, s.total_units_supplied, s.total_units_sold, s.total_revenue_generated,
+       s.total_cost_incurred, s.total_gross_profit,
+       CAST({_hundredths(_cents('s.total_gross_profit'), _cents('s.total_cost_incurred'), 100)} AS DECIMAL(10,2))
+         AS profit_per_rupee_spent_pct,
+       CAST(CASE WHEN s.mn = 0 THEN NULL ELSE (CASE WHEN s.m < 0 THEN -1 ELSE 1 END)
+            * ((20000 * abs(s.m) + s.mn) // (2 * s.mn)) * 0.000001 END AS DECIMAL(9,6)) AS avg_product_margin_pct
+FROM s JOIN dim_supplier d USING (supplier_key)"""
+
+DISCOUNT_LEAKAGE_SQL = f"""WITH {LAYERS},
+s AS (SELECT product_key, max(discount_pct) AS discount_pct,
+             count(*) FILTER (WHERE discount_pct > 0) AS np, count(*) FILTER (WHERE discount_pct = 0) AS nn,
+             CAST(sum(daily_units) FILTER (WHERE discount_pct > 0) AS BIGINT) AS up,
+             CAST(sum(daily_units) FILTER (WHERE discount_pct = 0) AS BIGINT) AS un,
+             CAST(sum(daily_revenue) FILTER (WHERE discount_pct > 0) AS DECIMAL(28,2)) AS total_promo_revenue,
+             CAST(sum(daily_cost) FILTER (WHERE discount_pct > 0) AS DECIMAL(28,2)) AS total_promo_cost,
+             CAST(sum(daily_profit) FILTER (WHERE discount_pct > 0) AS DECIMAL(28,2)) AS total_promo_profit
+      FROM daily GROUP BY 1 HAVING np > 0 AND nn > 0),
+l AS (SELECT s.*, up // np AS avg_p, un // nn AS avg_n,
+             CASE WHEN un // nn = 0 THEN NULL ELSE (up // np) // (un // nn) END AS lift FROM s)
+SELECT l.product_key, p.product_name, p.category, l.discount_pct, CAST(l.avg_p AS BIGINT) AS avg_daily_units_promo,
+       CAST(l.avg_n AS BIGINT) AS avg_daily_units_normal, CAST(l.lift AS DECIMAL(10,2)) AS sales_lift_ratio,
+       l.total_promo_revenue, l.total_promo_cost, l.total_promo_profit,
+       CAST({_hundredths(_cents('l.total_promo_profit'), _cents('l.total_promo_cost'), 100)} AS DECIMAL(10,2))
+         AS promo_profit_margin_pct,
+       CASE WHEN l.total_promo_profit < 0 THEN 'Loss-Making Promo'
+            WHEN l.discount_pct >= 25 AND l.lift < 1.20 THEN 'Deep Discount, Weak Lift'
+            WHEN p.margin_percentage < 20 AND l.discount_pct > 10 THEN 'Low Margin Product Discounted'
+            WHEN l.lift >= 1.20 AND l.total_promo_profit > 0 THEN 'Effective Promotion'
+            ELSE 'Monitor' END AS leakage_flag
+FROM l JOIN dim_product p USING (product_key)"""
+
 ORACLE_SQL = {
     "fact_inventory_daily": FACT_INVENTORY_DAILY_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -246,4 +287,6 @@ ORACLE_SQL = {
     "promotion_impact": PROMOTION_IMPACT_SQL,
     "monthly_turnover": MONTHLY_TURNOVER_SQL,
     "current_stock": CURRENT_STOCK_SQL,
+    "supplier_scorecard": SUPPLIER_SCORECARD_SQL,
+    "discount_leakage": DISCOUNT_LEAKAGE_SQL,
 }
