@@ -18,7 +18,7 @@ _counts: dict[tuple, int] = {}
 
 def row_count(df: DataFrame) -> int:
     """Row count of df, remembered for the same plan within this process."""
-    key = (id(df.sparkSession), df.semanticHash())
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     if key not in _counts:
         _counts[key] = df.count()
     return _counts[key]

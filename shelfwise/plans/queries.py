@@ -37,7 +37,7 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     Silver transactions and the fact are checkpointed on first use, so the
     queries of one application share one deduplication and pricing pass.
     """
-    key = (id(spark), folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     if key not in _warehouses:
         _warehouses[key] = Warehouse.from_folder(spark, folder, materialize=True)
     return _warehouses[key]
@@ -344,7 +344,7 @@ _plans: dict[tuple, Replenishment] = {}
 
 
 def _plan(spark, folder) -> Replenishment:
-    key = (id(spark), folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     if key not in _plans:
         _plans[key] = Replenishment(warehouse(spark, folder), DEFAULT_AS_OF)
     return _plans[key]

@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-_shipped: set[int] = set()
+_shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -63,7 +63,7 @@ def ship_package(spark: SparkSession) -> None:
     shared folder and distributed with SparkContext.addPyFile.
     """
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if sc.applicationId in _shipped:
         return
     import os
     import uuid
@@ -82,4 +82,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zpath)
-    _shipped.add(id(sc))
+    _shipped.add(sc.applicationId)
