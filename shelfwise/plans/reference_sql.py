@@ -268,6 +268,176 @@ SELECT l.product_key, p.product_name, p.category, l.discount_pct, CAST(l.avg_p A
             ELSE 'Monitor' END AS leakage_flag
 FROM l JOIN dim_product p USING (product_key)"""
 
+# Dense daily demand up to 2025-12-31 and the replenishment chain on top of it.
+FORECAST = f"""{LAYERS},
+master AS (
+  SELECT p.product_key, d.date_value, d.month_number, d.is_weekend, d.is_festival, p.supplier_key, p.category,
+         CAST(coalesce(x.dem, 0) AS BIGINT) AS demand
+  FROM dim_product p CROSS JOIN (SELECT * FROM dim_date WHERE date_value <= DATE '2025-12-31') d
+  LEFT JOIN (SELECT product_key, date_key, sum(outflow_qty) AS dem FROM fact GROUP BY 1, 2) x
+    ON x.product_key = p.product_key AND x.date_key = d.date_key),
+seas AS (
+  SELECT product_key, month_number,
+         CASE WHEN sum(sum(demand)) OVER w = 0 THEN 1.0
+              ELSE CAST(sum(demand) * sum(count(*)) OVER w AS DOUBLE) / CAST(count(*) * sum(sum(demand)) OVER w AS DOUBLE)
+         END AS seasonality_index
+  FROM master GROUP BY 1, 2 WINDOW w AS (PARTITION BY product_key)),
+fest AS (
+  SELECT product_key, is_festival,
+         CASE WHEN sum(sum(demand)) OVER w = 0 THEN 1.0
+              ELSE CAST(sum(demand) * sum(count(*)) OVER w AS DOUBLE) / CAST(count(*) * sum(sum(demand)) OVER w AS DOUBLE)
+         END AS festival_index
+  FROM master GROUP BY 1, 2 WINDOW w AS (PARTITION BY product_key)),
+wknd AS (
+  SELECT product_key, is_weekend,
+         CASE WHEN sum(sum(demand)) OVER w = 0 THEN 1.0
+              ELSE CAST(sum(demand) * sum(count(*)) OVER w AS DOUBLE) / CAST(count(*) * sum(sum(demand)) OVER w AS DOUBLE)
+         END AS weekend_index
+  FROM master GROUP BY 1, 2 WINDOW w AS (PARTITION BY product_key)),
+trail AS (
+  SELECT product_key, date_value,
+         avg(CAST(demand AS DOUBLE)) OVER t AS moving_avg_demand,
+         coalesce(stddev_samp(CAST(demand AS DOUBLE)) OVER t, 0.0) AS demand_std
+  FROM master
+  WINDOW t AS (PARTITION BY product_key ORDER BY date_value
+               RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)),
+base AS (SELECT product_key, moving_avg_demand AS base_demand, demand_std FROM trail
+         WHERE date_value = DATE '2025-12-31'),
+forecast AS (
+  SELECT b.product_key, h.date_value,
+         b.base_demand
+         * (CASE WHEN s.seasonality_index IS NULL OR s0.seasonality_index IS NULL OR s0.seasonality_index = 0
+                 THEN 1.0 ELSE s.seasonality_index / s0.seasonality_index END)
+         * coalesce(f.festival_index, 1.0) * coalesce(w.weekend_index, 1.0) AS forecast_demand
+  FROM base b CROSS JOIN (SELECT * FROM dim_date WHERE date_value > DATE '2025-12-31') h
+  LEFT JOIN seas s ON s.product_key = b.product_key AND s.month_number = h.month_number
+  LEFT JOIN seas s0 ON s0.product_key = b.product_key AND s0.month_number = 12
+  LEFT JOIN fest f ON f.product_key = b.product_key AND f.is_festival = h.is_festival
+  LEFT JOIN wknd w ON w.product_key = b.product_key AND w.is_weekend = h.is_weekend),
+cadence AS (
+  SELECT product_key, base_demand,
+         CASE WHEN round(base_demand, 6) >= 16 THEN 'Fast-moving' WHEN round(base_demand, 6) < 12 THEN 'Slow-moving'
+              ELSE 'Weekly' END AS cadence,
+         CASE WHEN round(base_demand, 6) >= 16 THEN 3 WHEN round(base_demand, 6) < 12 THEN 30 ELSE 7 END AS cadence_days
+  FROM base),
+adjusted AS (
+  SELECT p.product_key, fc.forecast_demand, s.lead_time_days, c.cadence_days,
+         CAST(s.lead_time_days + c.cadence_days AS INTEGER) AS cover_days,
+         CAST(CASE upper(trim(s.reliability_flag, {PAD})) WHEN 'HIGH' THEN 1.00 WHEN 'MEDIUM' THEN 1.10 ELSE 1.25 END
+              AS DOUBLE) AS reliability_factor
+  FROM dim_product p
+  LEFT JOIN dim_supplier s USING (supplier_key)
+  LEFT JOIN (SELECT product_key, avg(forecast_demand) AS forecast_demand FROM forecast GROUP BY 1) fc USING (product_key)
+  LEFT JOIN cadence c USING (product_key)),
+abc AS (
+  SELECT product_key,
+         CASE WHEN t = 0 THEN 'C' WHEN 100 * c <= 70 * t THEN 'A' WHEN 100 * c <= 90 * t THEN 'B' ELSE 'C' END AS cls
+  FROM (SELECT product_key, sum(r) OVER (ORDER BY r DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+               sum(r) OVER () AS t
+        FROM (SELECT product_key, coalesce(sum(revenue), 0) AS r FROM fact GROUP BY 1))),
+priority AS (
+  SELECT p.product_key, coalesce(a.cls, 'C') AS abc_category,
+         CASE coalesce(a.cls, 'C') WHEN 'A' THEN 1 WHEN 'B' THEN 2 ELSE 3 END AS priority,
+         CAST(CASE coalesce(a.cls, 'C') WHEN 'A' THEN 2.05 WHEN 'B' THEN 1.65 ELSE 1.28 END AS DOUBLE) AS service_z
+  FROM dim_product p LEFT JOIN abc a USING (product_key)),
+stock_now AS (
+  SELECT p.product_key, CAST(coalesce(o.opening_stock, 0) + coalesce(n.n, 0) AS BIGINT) AS current_stock
+  FROM dim_product p LEFT JOIN opening o USING (product_key)
+  LEFT JOIN (SELECT product_key, sum(inflow_qty - outflow_qty) AS n FROM fact WHERE date_key <= 20251231 GROUP BY 1) n
+    USING (product_key)),
+plan AS (
+  SELECT a.product_key, a.forecast_demand,
+         a.forecast_demand * a.cover_days * a.reliability_factor AS adjusted_demand,
+         st.current_stock, pr.service_z * b.demand_std * sqrt(a.cover_days) AS safety_stock
+  FROM adjusted a JOIN stock_now st USING (product_key) JOIN base b USING (product_key) JOIN priority pr USING (product_key))
+"""
+
+DAILY_MASTER_SQL = f"WITH {FORECAST} SELECT * FROM master"
+SEASONALITY_INDEX_SQL = f"WITH {FORECAST} SELECT * FROM seas"
+FESTIVAL_MULTIPLIER_SQL = f"WITH {FORECAST} SELECT * FROM fest"
+WEEKEND_MULTIPLIER_SQL = f"WITH {FORECAST} SELECT * FROM wknd"
+MOVING_AVERAGE_DEMAND_SQL = f"WITH {FORECAST} SELECT product_key, date_value, moving_avg_demand FROM trail"
+DEMAND_VARIABILITY_SQL = f"WITH {FORECAST} SELECT product_key, date_value, demand_std FROM trail"
+DEMAND_FORECAST_SQL = f"WITH {FORECAST} SELECT * FROM forecast"
+REORDER_CADENCE_SQL = f"WITH {FORECAST} SELECT * FROM cadence"
+ABC_PRIORITY_SQL = f"WITH {FORECAST} SELECT * FROM priority"
+ADJUSTED_DEMAND_SQL = f"""WITH {FORECAST}
+SELECT product_key, forecast_demand, lead_time_days, cadence_days, cover_days, reliability_factor,
+       forecast_demand * cover_days * reliability_factor AS adjusted_demand FROM adjusted"""
+REORDER_PLAN_SQL = f"""WITH {FORECAST}
+SELECT product_key, forecast_demand, adjusted_demand, current_stock, safety_stock,
+       CAST(coalesce(greatest(0, ceil(round(adjusted_demand + safety_stock - current_stock, 6))), 0) AS BIGINT)
+         AS order_qty,
+       CASE WHEN coalesce(greatest(0, ceil(round(adjusted_demand + safety_stock - current_stock, 6))), 0) > 0
+            THEN 'YES' ELSE 'NO' END AS reorder
+FROM plan"""
+DAYS_OF_COVER_SQL = f"""WITH {FORECAST}
+SELECT s.product_key, s.current_stock, coalesce(b.base_demand, 0.0) AS base_demand,
+       CASE WHEN coalesce(b.base_demand, 0.0) = 0 THEN NULL ELSE s.current_stock / b.base_demand END AS days_of_cover
+FROM stock_now s LEFT JOIN base b USING (product_key)"""
+FESTIVAL_UPLIFT_BY_CATEGORY_SQL = f"""WITH {FORECAST}
+SELECT category, avg(demand) FILTER (WHERE is_festival) AS festival_mean,
+       avg(demand) FILTER (WHERE NOT is_festival) AS normal_mean,
+       CASE WHEN avg(demand) FILTER (WHERE NOT is_festival) = 0 THEN NULL
+            ELSE avg(demand) FILTER (WHERE is_festival) / avg(demand) FILTER (WHERE NOT is_festival) END AS uplift
+FROM master GROUP BY 1"""
+
+RUNNING_STOCK_SQL = f"""WITH {LAYERS}
+SELECT r.product_key, p.product_name, d.year, d.month_number, d.month_name, r.date_key, r.outflow_qty, r.inflow_qty,
+       CAST(r.raw_running_stock AS BIGINT) AS raw_running_stock
+FROM running r JOIN dim_product p USING (product_key) JOIN dim_date d USING (date_key)"""
+ADJUSTED_STOCK_SQL = f"""WITH {LAYERS}
+SELECT r.product_key, p.product_name, d.year, d.month_number, d.month_name, r.date_key, r.outflow_qty, r.inflow_qty,
+       o.opening_stock, CAST(r.raw_running_stock + o.opening_stock AS BIGINT) AS adjusted_running_stock
+FROM running r JOIN opening o USING (product_key) JOIN dim_product p USING (product_key)
+JOIN dim_date d USING (date_key)"""
+SNAPSHOT = f"""{LAYERS},
+first_day AS (SELECT f.product_key, min(d.date_value) AS first_day FROM fact f JOIN dim_date d USING (date_key)
+              WHERE f.date_key <= 20251231 GROUP BY 1),
+flows AS (SELECT product_key, date_key, sum(inflow_qty - outflow_qty) AS net FROM fact GROUP BY 1, 2),
+snapshot AS (
+  SELECT g.product_key, d.date_value, CAST(coalesce(fl.net, 0) AS BIGINT) AS net_flow,
+         CAST(o.opening_stock + sum(coalesce(fl.net, 0)) OVER (PARTITION BY g.product_key ORDER BY d.date_value
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS closing_stock
+  FROM first_day g JOIN dim_date d ON d.date_value BETWEEN g.first_day AND DATE '2025-12-31'
+  JOIN opening o ON o.product_key = g.product_key
+  LEFT JOIN flows fl ON fl.product_key = g.product_key AND fl.date_key = d.date_key)
+"""
+DAILY_STOCK_SNAPSHOT_SQL = f"WITH {SNAPSHOT} SELECT * FROM snapshot"
+STOCKOUT_DAYS_SQL = f"""WITH {SNAPSHOT}
+SELECT product_key, CAST(year(date_value) AS INTEGER) AS year, CAST(month(date_value) AS INTEGER) AS month_number,
+       count(*) AS snapshot_days, count(*) FILTER (WHERE closing_stock <= 0) AS stockout_days
+FROM snapshot GROUP BY 1, 2, 3"""
+STOCK_AT = f"""{LAYERS},
+stock_at AS (
+  SELECT f.product_key, CAST(max(o.opening_stock) + sum(f.inflow_qty - f.outflow_qty) FILTER (WHERE f.date_key <= 20251231)
+           AS BIGINT) AS cs_upto,
+         max(d.date_value) FILTER (WHERE f.date_key <= 20251231 AND f.outflow_qty > 0) AS last_sale_date,
+         count(*) FILTER (WHERE f.date_key <= 20251231) AS rows_upto
+  FROM fact f JOIN opening o USING (product_key) JOIN dim_date d USING (date_key) GROUP BY 1)
+"""
+DEAD_STOCK_SQL = f"""WITH {STOCK_AT}
+SELECT s.product_key, p.product_name, s.cs_upto AS current_stock, s.last_sale_date
+FROM stock_at s JOIN dim_product p USING (product_key)
+WHERE s.rows_upto > 0 AND s.cs_upto > 0 AND (s.last_sale_date IS NULL OR s.last_sale_date <= DATE '2025-10-02')"""
+STOCK_VALUE_AT_COST_SQL = f"""WITH {STOCK_AT}
+SELECT s.product_key, p.supplier_key,
+       CAST(coalesce(s.cs_upto, o.opening_stock) AS BIGINT) AS current_stock, p.purchase_price,
+       CAST(coalesce(s.cs_upto, o.opening_stock) * p.purchase_price AS DECIMAL(28,2)) AS stock_value
+FROM stock_at s JOIN opening o USING (product_key) JOIN dim_product p USING (product_key)"""
+RUNNING_STOCK_BY_WAREHOUSE_SQL = f"""WITH {LAYERS}
+SELECT product_key, warehouse_id, date_value, day_inflow, day_outflow, day_inflow - day_outflow AS net_flow,
+       CAST(sum(day_inflow - day_outflow) OVER (PARTITION BY product_key, warehouse_id ORDER BY date_value
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_net_flow
+FROM (SELECT f.product_key, f.warehouse_id, d.date_value, CAST(sum(inflow_qty) AS BIGINT) AS day_inflow,
+             CAST(sum(outflow_qty) AS BIGINT) AS day_outflow
+      FROM fact f JOIN dim_date d USING (date_key) GROUP BY 1, 2, 3)"""
+WAREHOUSE_DAILY_FLOW_SQL = f"""WITH {LAYERS}
+SELECT f.warehouse_id, d.date_value, CAST(sum(inflow_qty) AS BIGINT) AS total_inflow,
+       CAST(sum(outflow_qty) AS BIGINT) AS total_outflow, CAST(sum(inflow_qty) - sum(outflow_qty) AS BIGINT) AS net_flow,
+       count(DISTINCT product_key) AS products_moved, count(*) AS movements
+FROM fact f JOIN dim_date d USING (date_key) GROUP BY 1, 2"""
+
 ORACLE_SQL = {
     "fact_inventory_daily": FACT_INVENTORY_DAILY_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -289,4 +459,25 @@ ORACLE_SQL = {
     "current_stock": CURRENT_STOCK_SQL,
     "supplier_scorecard": SUPPLIER_SCORECARD_SQL,
     "discount_leakage": DISCOUNT_LEAKAGE_SQL,
+    "daily_master": DAILY_MASTER_SQL,
+    "seasonality_index": SEASONALITY_INDEX_SQL,
+    "festival_multiplier": FESTIVAL_MULTIPLIER_SQL,
+    "weekend_multiplier": WEEKEND_MULTIPLIER_SQL,
+    "moving_average_demand": MOVING_AVERAGE_DEMAND_SQL,
+    "demand_variability": DEMAND_VARIABILITY_SQL,
+    "demand_forecast": DEMAND_FORECAST_SQL,
+    "reorder_cadence": REORDER_CADENCE_SQL,
+    "abc_priority": ABC_PRIORITY_SQL,
+    "adjusted_demand": ADJUSTED_DEMAND_SQL,
+    "reorder_plan": REORDER_PLAN_SQL,
+    "days_of_cover": DAYS_OF_COVER_SQL,
+    "festival_uplift_by_category": FESTIVAL_UPLIFT_BY_CATEGORY_SQL,
+    "running_stock": RUNNING_STOCK_SQL,
+    "adjusted_stock": ADJUSTED_STOCK_SQL,
+    "daily_stock_snapshot": DAILY_STOCK_SNAPSHOT_SQL,
+    "stockout_days": STOCKOUT_DAYS_SQL,
+    "dead_stock": DEAD_STOCK_SQL,
+    "stock_value_at_cost": STOCK_VALUE_AT_COST_SQL,
+    "running_stock_by_warehouse": RUNNING_STOCK_BY_WAREHOUSE_SQL,
+    "warehouse_daily_flow": WAREHOUSE_DAILY_FLOW_SQL,
 }

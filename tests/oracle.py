@@ -23,7 +23,7 @@ def duck_rows(folder: str, sql: str, columns: list[str]):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if isinstance(v, dt.datetime):
