@@ -438,6 +438,217 @@ SELECT f.warehouse_id, d.date_value, CAST(sum(inflow_qty) AS BIGINT) AS total_in
        count(DISTINCT product_key) AS products_moved, count(*) AS movements
 FROM fact f JOIN dim_date d USING (date_key) GROUP BY 1, 2"""
 
+CATEGORY_MONTHLY_REVENUE_SQL = f"""WITH {LAYERS},
+g AS (SELECT p.category, d.year, d.month_number, CAST(sum(f.revenue) AS DECIMAL(28,2)) AS revenue,
+             CAST(sum(f.cost) AS DECIMAL(28,2)) AS cost, CAST(sum(f.gross_profit) AS DECIMAL(28,2)) AS gross_profit,
+             CAST(sum(f.outflow_qty) AS BIGINT) AS units_sold, count(DISTINCT f.product_key) AS products
+      FROM fact f JOIN dim_product p USING (product_key) JOIN dim_date d USING (date_key) GROUP BY 1, 2, 3)
+SELECT *, CAST({_hundredths(_cents('gross_profit'), _cents('revenue'), 100)} AS DECIMAL(10,2)) AS margin_pct FROM g"""
+
+REVENUE_CUBE_SQL = f"""WITH {LAYERS}
+SELECT p.category, f.supplier_key, d.month_number,
+       CAST(4 * grouping(p.category) + 2 * grouping(f.supplier_key) + grouping(d.month_number) AS INTEGER) AS grouping_id,
+       CAST(sum(f.revenue) AS DECIMAL(28,2)) AS revenue, CAST(sum(f.outflow_qty) AS BIGINT) AS units_sold
+FROM fact f JOIN dim_product p USING (product_key) JOIN dim_date d USING (date_key)
+GROUP BY CUBE (p.category, f.supplier_key, d.month_number)"""
+
+TIME_SLOT_MIX_SQL = f"""WITH {LAYERS},
+g AS (SELECT p.category, t.time_slot, CAST(sum(f.outflow_qty) AS BIGINT) AS units_sold
+      FROM fact f JOIN dim_product p USING (product_key) JOIN dim_time t USING (time_key) GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(units_sold) OVER (PARTITION BY category) = 0 THEN NULL
+               ELSE units_sold / sum(units_sold) OVER (PARTITION BY category) END AS slot_share FROM g"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""WITH {LAYERS},
+r AS (SELECT p.category, f.product_key, CAST(coalesce(sum(f.revenue), 0) AS DECIMAL(28,2)) AS total_revenue
+      FROM fact f JOIN dim_product p USING (product_key) GROUP BY 1, 2)
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank
+               FROM r) WHERE revenue_rank <= 10"""
+
+ABC_BY_CATEGORY_SQL = f"""WITH {LAYERS},
+r AS (SELECT p.category, f.product_key, CAST(coalesce(sum(f.revenue), 0) AS DECIMAL(28,2)) AS total_revenue
+      FROM fact f JOIN dim_product p USING (product_key) GROUP BY 1, 2),
+c AS (SELECT r.*, sum(total_revenue) OVER (PARTITION BY category ORDER BY total_revenue DESC
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cu,
+             sum(total_revenue) OVER (PARTITION BY category) AS t FROM r)
+SELECT category, product_key, total_revenue,
+       CAST({_hundredths(_cents('cu'), _cents('t'), 100)} AS DECIMAL(6,2)) AS cumulative_percentage,
+       CASE WHEN t = 0 THEN 'C' WHEN 100 * cu <= 70 * t THEN 'A' WHEN 100 * cu <= 90 * t THEN 'B' ELSE 'C' END
+         AS abc_category
+FROM c"""
+
+PROMOTION_PERFORMANCE_BY_PROMO_SQL = f"""WITH {LAYERS},
+p AS (SELECT product_key, discount_pct, discount_start_date, discount_end_date,
+             CAST(sum(outflow_qty) AS BIGINT) AS promo_units, CAST(sum(revenue) AS DECIMAL(28,2)) AS promo_revenue,
+             CAST(sum(gross_profit) AS DECIMAL(28,2)) AS promo_profit, max(discount_duration_days) AS days
+      FROM fact WHERE discount_start_date IS NOT NULL GROUP BY 1, 2, 3, 4),
+b AS (SELECT product_key, avg(daily_units) AS baseline_daily_units FROM daily WHERE discount_pct = 0 GROUP BY 1)
+SELECT p.product_key, p.discount_pct, p.discount_start_date, p.discount_end_date, p.promo_units, p.promo_revenue,
+       p.promo_profit, p.promo_units / p.days AS promo_daily_units, b.baseline_daily_units,
+       CASE WHEN b.baseline_daily_units = 0 THEN NULL ELSE (p.promo_units / p.days) / b.baseline_daily_units END AS lift
+FROM p LEFT JOIN b USING (product_key)"""
+
+DISCOUNT_REVENUE_FORGONE_SQL = f"""WITH {LAYERS}
+SELECT f.product_key, d.year, d.month_number,
+       CAST(sum(f.outflow_qty * p.sell_price) AS DECIMAL(28,2)) AS list_revenue,
+       CAST(sum(f.revenue) AS DECIMAL(28,2)) AS net_revenue,
+       CAST(sum(f.outflow_qty * p.sell_price) - sum(f.revenue) AS DECIMAL(28,2)) AS forgone_revenue
+FROM fact f JOIN dim_product p USING (product_key) JOIN dim_date d USING (date_key)
+WHERE f.discount_pct > 0 AND f.revenue IS NOT NULL GROUP BY 1, 2, 3"""
+
+SUPPLIER_MONTHLY_PERFORMANCE_SQL = f"""WITH {LAYERS},
+g AS (SELECT f.supplier_key, d.year, d.month_number, CAST(sum(f.revenue) AS DECIMAL(28,2)) AS revenue,
+             CAST(sum(f.gross_profit) AS DECIMAL(28,2)) AS gross_profit, CAST(sum(f.outflow_qty) AS BIGINT) AS units_sold,
+             CAST(sum(f.inflow_qty) AS BIGINT) AS units_received, count(DISTINCT f.product_key) AS products
+      FROM fact f JOIN dim_date d USING (date_key) GROUP BY 1, 2, 3)
+SELECT *, CAST({_hundredths(_cents('gross_profit'), _cents('revenue'), 100)} AS DECIMAL(10,2)) AS margin_pct FROM g"""
+
+LATE_TRANSACTIONS_SQL = f"""WITH {LAYERS}
+SELECT txn_id, upper(trim(product_id, {PAD})) AS product_id, transaction_date, recorded_at,
+       CAST(date_diff('day', transaction_date, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days_late
+FROM latest WHERE date_diff('day', transaction_date, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE)) > 1"""
+
+TRANSACTION_CORRECTIONS_SQL = """
+SELECT txn_id, count(DISTINCT recorded_at) AS versions, min(recorded_at) AS first_recorded_at,
+       max(recorded_at) AS last_recorded_at, arg_min_null(outflow_qty, recorded_at) AS first_outflow_qty,
+       arg_max_null(outflow_qty, recorded_at) AS last_outflow_qty,
+       arg_max_null(outflow_qty, recorded_at) - arg_min_null(outflow_qty, recorded_at) AS outflow_change
+FROM inventory_transactions GROUP BY 1 HAVING count(DISTINCT recorded_at) >= 2"""
+
+RAW_DUPLICATE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"
+    for t in ["inventory_transactions", "products_bronze", "suppliers_bronze", "discounts_bronze", "date_dim",
+              "festivals", "category_map"])
+
+ID_CONFLICTS_SQL = f"""WITH {LAYERS}
+SELECT 'product' AS entity, product_id AS natural_id, count(*) AS versions,
+       CAST(min(sell_price) AS DECIMAL(10,2)) AS min_value, CAST(max(sell_price) AS DECIMAL(10,2)) AS max_value
+FROM silver_products GROUP BY product_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'supplier', supplier_id, count(*), CAST(min(lead_time_days) AS DECIMAL(10,2)),
+       CAST(max(lead_time_days) AS DECIMAL(10,2))
+FROM silver_suppliers GROUP BY supplier_id HAVING count(*) >= 2"""
+
+OVERLAPPING_PROMOTIONS_SQL = f"""WITH {LAYERS}
+SELECT a.product_id, a.discount_start_date AS first_start, a.discount_end_date AS first_end, a.discount_pct AS first_pct,
+       b.discount_start_date AS second_start, b.discount_end_date AS second_end, b.discount_pct AS second_pct,
+       CAST(date_diff('day', greatest(a.discount_start_date, b.discount_start_date),
+                      least(a.discount_end_date, b.discount_end_date)) + 1 AS INTEGER) AS overlap_days
+FROM silver_discounts a JOIN silver_discounts b
+  ON a.product_id = b.product_id
+ AND (a.discount_start_date, a.discount_end_date, a.discount_pct) < (b.discount_start_date, b.discount_end_date, b.discount_pct)
+ AND a.discount_start_date <= b.discount_end_date AND b.discount_start_date <= a.discount_end_date"""
+
+CHECK_FOREIGN_KEYS_SQL = f"""WITH {LAYERS}
+SELECT 'dim_product.supplier_key' AS fk_name, count(*) AS orphan_rows FROM dim_product c
+  WHERE c.supplier_key IS NOT NULL AND c.supplier_key NOT IN (SELECT supplier_key FROM dim_supplier)
+UNION ALL SELECT 'fact.product_key', count(*) FROM fact c
+  WHERE c.product_key IS NOT NULL AND c.product_key NOT IN (SELECT product_key FROM dim_product)
+UNION ALL SELECT 'fact.supplier_key', count(*) FROM fact c
+  WHERE c.supplier_key IS NOT NULL AND c.supplier_key NOT IN (SELECT supplier_key FROM dim_supplier)
+UNION ALL SELECT 'fact.date_key', count(*) FROM fact c
+  WHERE c.date_key IS NOT NULL AND c.date_key NOT IN (SELECT date_key FROM dim_date)
+UNION ALL SELECT 'fact.time_key', count(*) FROM fact c
+  WHERE c.time_key IS NOT NULL AND c.time_key NOT IN (SELECT time_key FROM dim_time)"""
+
+FACT_INVENTORY_UNDATED_SQL = f"""WITH {LAYERS}
+SELECT p.product_key, p.supplier_key, d.date_key, tm.time_key, t.warehouse_id, t.inflow_qty, t.outflow_qty,
+       t.revenue, t.cost, t.gross_profit, coalesce(sd.discount_pct, 0) AS discount_pct
+FROM silver_transactions t
+JOIN dim_product p ON p.product_id = t.product_id
+JOIN dim_date d ON d.date_value = t.transaction_date
+JOIN dim_time tm ON tm.time_slot = t.time_slot
+LEFT JOIN silver_discounts sd ON sd.product_id = t.product_id"""
+
+FACT_LOAD_REJECTS_SQL = f"""WITH {LAYERS}
+SELECT * FROM (
+  SELECT t.txn_id, t.product_id, t.transaction_date, t.time_slot, t.warehouse_id, t.outflow_qty,
+         CASE WHEN t.product_id IS NULL OR t.product_id NOT IN (SELECT product_id FROM dim_product) THEN 'UNKNOWN_PRODUCT'
+              WHEN t.transaction_date NOT IN (SELECT date_value FROM dim_date) THEN 'DATE_OUTSIDE_CALENDAR'
+              WHEN t.time_slot IS NULL OR t.time_slot NOT IN (SELECT time_slot FROM dim_time) THEN 'NULL_TIME_SLOT'
+         END AS reason
+  FROM silver_transactions t) WHERE reason IS NOT NULL"""
+
+DISCOUNT_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT upper(trim(product_id, {PAD})) AS product_id, discount_pct, discount_start_date, discount_end_date,
+         CASE WHEN discount_pct IS NULL THEN 'NULL_PCT' WHEN discount_pct < 0 OR discount_pct > 100 THEN 'PCT_OUT_OF_RANGE'
+              WHEN discount_start_date IS NULL OR discount_end_date IS NULL THEN 'MISSING_DATE'
+              WHEN discount_start_date > discount_end_date THEN 'REVERSED_DATES' END AS reject_reason
+  FROM discounts_bronze) WHERE reject_reason IS NOT NULL"""
+
+SUPPLIER_REJECTS_SQL = f"""
+SELECT upper(trim(supplier_id, {PAD})) AS supplier_id, trim(supplier_name, {PAD}) AS supplier_name, lead_time_days,
+       upper(trim(reliability_flag, {PAD})) AS reliability_flag,
+       CASE WHEN lead_time_days IS NULL THEN 'NULL_LEAD_TIME' ELSE 'LEAD_TIME_OUT_OF_RANGE' END AS reject_reason
+FROM suppliers_bronze WHERE lead_time_days IS NULL OR lead_time_days NOT BETWEEN 0 AND 365"""
+
+DIM_WAREHOUSE_SQL = f"""WITH {LAYERS}
+SELECT CAST(row_number() OVER (ORDER BY warehouse_id) AS INTEGER) AS warehouse_key, warehouse_id
+FROM (SELECT DISTINCT warehouse_id FROM silver_transactions WHERE warehouse_id IS NOT NULL)"""
+
+TRANSACTION_LATEST_VERSION_SQL = f"WITH {LAYERS} SELECT * FROM latest"
+
+PRODUCT_MONTH_FLOW_SQL = f"""WITH {LAYERS}
+SELECT CAST(sum(f.inflow_qty) AS BIGINT) AS total_inflow, CAST(sum(f.outflow_qty) AS BIGINT) AS total_outflow
+FROM fact f JOIN dim_product p USING (product_key) JOIN dim_date d USING (date_key)
+WHERE p.product_name = 'Hollow Oak AA Batteries 500g' AND d.year = 2025 AND d.month_name = 'June'"""
+
+SUPPLIER_RISK_EXACT_SQL = f"""WITH {LAYERS},
+s AS (SELECT supplier_key, CAST(sum(revenue) AS DECIMAL(28,2)) AS total_revenue,
+             CAST(sum(gross_profit) AS DECIMAL(28,2)) AS total_gross_profit,
+             CAST(sum(outflow_qty) AS BIGINT) AS total_outflow,
+             CAST(sum(inflow_qty - outflow_qty) AS HUGEINT) AS net, count(inflow_qty - outflow_qty) AS n
+      FROM fact GROUP BY 1)
+SELECT s.supplier_key, d.supplier_name, d.lead_time_days, d.reliability_flag, s.total_revenue, s.total_gross_profit,
+       CAST(CASE WHEN s.total_revenue = 0 THEN 0 ELSE
+            {_hundredths(_cents('s.total_gross_profit'), _cents('s.total_revenue'), 100)} END AS DECIMAL(6,2))
+         AS profit_margin_pct,
+       s.total_outflow, CAST({_hundredths('s.net', 's.n')} AS DECIMAL(18,2)) AS avg_inventory_proxy,
+       CAST(CASE WHEN s.net = 0 THEN 0 ELSE {_hundredths('s.total_outflow * s.n', 's.net')} END AS DECIMAL(10,2))
+         AS turnover_proxy,
+       CASE WHEN d.lead_time_days > 10 AND upper(trim(d.reliability_flag, {PAD})) = 'LOW' THEN 'High Supply Risk'
+            WHEN d.lead_time_days > 7 THEN 'Moderate Lead Time Risk'
+            WHEN upper(trim(d.reliability_flag, {PAD})) = 'LOW' THEN 'Reliability Risk'
+            ELSE 'Stable Supplier' END AS supplier_risk_category
+FROM s JOIN dim_supplier d USING (supplier_key)"""
+
+PROMO_SPLIT = """s AS (SELECT product_key, max(discount_pct) AS discount_pct,
+             count(*) FILTER (WHERE discount_pct > 0) AS np, count(*) FILTER (WHERE discount_pct = 0) AS nn,
+             CAST(sum(daily_units) FILTER (WHERE discount_pct > 0) AS BIGINT) AS up,
+             CAST(sum(daily_units) FILTER (WHERE discount_pct = 0) AS BIGINT) AS un,
+             CAST(sum(daily_revenue) FILTER (WHERE discount_pct > 0) AS DECIMAL(28,2)) AS pr,
+             CAST(sum(daily_cost) FILTER (WHERE discount_pct > 0) AS DECIMAL(28,2)) AS pc,
+             CAST(sum(daily_profit) FILTER (WHERE discount_pct > 0) AS DECIMAL(28,2)) AS pp
+      FROM daily GROUP BY 1 HAVING np > 0 AND nn > 0)"""
+
+DISCOUNT_LEAKAGE_EXACT_SQL = f"""WITH {LAYERS}, {PROMO_SPLIT}
+SELECT s.product_key, p.product_name, p.category, s.discount_pct,
+       CAST({_hundredths('s.up', 's.np')} AS DECIMAL(18,2)) AS avg_daily_units_promo,
+       CAST({_hundredths('s.un', 's.nn')} AS DECIMAL(18,2)) AS avg_daily_units_normal,
+       CAST({_hundredths('s.up * s.nn', 's.np * s.un')} AS DECIMAL(10,2)) AS sales_lift_ratio,
+       s.pr AS total_promo_revenue, s.pc AS total_promo_cost, s.pp AS total_promo_profit,
+       CAST({_hundredths(_cents('s.pp'), _cents('s.pc'), 100)} AS DECIMAL(10,2)) AS promo_profit_margin_pct,
+       CASE WHEN s.pp < 0 THEN 'Loss-Making Promo'
+            WHEN s.discount_pct >= 25 AND s.un <> 0 AND 100 * s.up * s.nn < 120 * s.np * s.un THEN 'Deep Discount, Weak Lift'
+            WHEN p.margin_percentage < 20 AND s.discount_pct > 10 THEN 'Low Margin Product Discounted'
+            WHEN s.un <> 0 AND 100 * s.up * s.nn >= 120 * s.np * s.un AND s.pp > 0 THEN 'Effective Promotion'
+            ELSE 'Monitor' END AS leakage_flag
+FROM s JOIN dim_product p USING (product_key)"""
+
+PROMOTION_IMPACT_EXACT_SQL = f"""WITH {LAYERS}, {PROMO_SPLIT}
+SELECT s.product_key, p.product_name, p.category, s.discount_pct, s.up AS units_sold_promo, s.pr AS promo_revenue,
+       s.pc AS promo_cost, s.pp AS promo_profit,
+       CAST({_hundredths('s.un', 's.nn')} AS DECIMAL(18,2)) AS avg_daily_units_normal,
+       CAST({_hundredths('s.up * s.nn', 's.np * s.un')} AS DECIMAL(10,2)) AS sales_lift_ratio,
+       CASE WHEN s.pp < 0 THEN 'Loss-Making Promotion'
+            WHEN s.un <> 0 AND 100 * s.up * s.nn < 105 * s.np * s.un THEN 'Weak Promotion'
+            WHEN s.un <> 0 AND 100 * s.up * s.nn >= 105 * s.np * s.un AND 100 * s.up * s.nn <= 120 * s.np * s.un
+              THEN 'Moderate Impact'
+            ELSE 'High Impact Promotion' END AS promotion_flag
+FROM s JOIN dim_product p USING (product_key)"""
+
 ORACLE_SQL = {
     "fact_inventory_daily": FACT_INVENTORY_DAILY_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -480,4 +691,28 @@ ORACLE_SQL = {
     "stock_value_at_cost": STOCK_VALUE_AT_COST_SQL,
     "running_stock_by_warehouse": RUNNING_STOCK_BY_WAREHOUSE_SQL,
     "warehouse_daily_flow": WAREHOUSE_DAILY_FLOW_SQL,
+    "category_monthly_revenue": CATEGORY_MONTHLY_REVENUE_SQL,
+    "revenue_cube": REVENUE_CUBE_SQL,
+    "time_slot_mix": TIME_SLOT_MIX_SQL,
+    "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "abc_by_category": ABC_BY_CATEGORY_SQL,
+    "promotion_performance_by_promo": PROMOTION_PERFORMANCE_BY_PROMO_SQL,
+    "discount_revenue_forgone": DISCOUNT_REVENUE_FORGONE_SQL,
+    "supplier_monthly_performance": SUPPLIER_MONTHLY_PERFORMANCE_SQL,
+    "late_transactions": LATE_TRANSACTIONS_SQL,
+    "transaction_corrections": TRANSACTION_CORRECTIONS_SQL,
+    "raw_duplicate_report": RAW_DUPLICATE_REPORT_SQL,
+    "id_conflicts": ID_CONFLICTS_SQL,
+    "overlapping_promotions": OVERLAPPING_PROMOTIONS_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "fact_inventory_undated": FACT_INVENTORY_UNDATED_SQL,
+    "fact_load_rejects": FACT_LOAD_REJECTS_SQL,
+    "discount_rejects": DISCOUNT_REJECTS_SQL,
+    "supplier_rejects": SUPPLIER_REJECTS_SQL,
+    "dim_warehouse": DIM_WAREHOUSE_SQL,
+    "transaction_latest_version": TRANSACTION_LATEST_VERSION_SQL,
+    "product_month_flow": PRODUCT_MONTH_FLOW_SQL,
+    "supplier_risk_exact": SUPPLIER_RISK_EXACT_SQL,
+    "discount_leakage_exact": DISCOUNT_LEAKAGE_EXACT_SQL,
+    "promotion_impact_exact": PROMOTION_IMPACT_EXACT_SQL,
 }
