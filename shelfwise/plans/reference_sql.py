@@ -649,6 +649,58 @@ SELECT s.product_key, p.product_name, p.category, s.discount_pct, s.up AS units_
             ELSE 'High Impact Promotion' END AS promotion_flag
 FROM s JOIN dim_product p USING (product_key)"""
 
+RAW_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ["inventory_transactions", "products_bronze", "suppliers_bronze", "discounts_bronze", "date_dim",
+              "festivals", "category_map"])
+
+SILVER_REFRESH_SQL = f"""WITH {LAYERS}
+SELECT 'suppliers' AS table_name, count(*) AS row_count FROM silver_suppliers
+UNION ALL SELECT 'supplier_rejects', count(*) FROM suppliers_bronze
+  WHERE lead_time_days IS NULL OR lead_time_days NOT BETWEEN 0 AND 365
+UNION ALL SELECT 'products', count(*) FROM silver_products
+UNION ALL SELECT 'discounts', count(*) FROM silver_discounts
+UNION ALL SELECT 'discount_rejects', count(*) FROM discounts_bronze
+  WHERE NOT coalesce(discount_pct BETWEEN 0 AND 100 AND discount_start_date IS NOT NULL
+                     AND discount_end_date IS NOT NULL AND discount_start_date <= discount_end_date, FALSE)
+UNION ALL SELECT 'calendar', count(*) FROM silver_calendar
+UNION ALL SELECT 'transactions', count(*) FROM silver_transactions"""
+
+GOLD_REFRESH_SQL = f"""WITH {LAYERS}
+SELECT 'silver_transactions' AS count_name, count(*) AS row_count FROM silver_transactions
+UNION ALL SELECT 'gold_fact_rows', count(*) FROM fact
+UNION ALL SELECT 'dim_products', count(*) FROM dim_product
+UNION ALL SELECT 'dim_suppliers', count(*) FROM dim_supplier
+UNION ALL SELECT 'dim_dates', count(*) FROM dim_date
+UNION ALL SELECT 'dim_times', count(*) FROM dim_time"""
+
+CHECK_PRIMARY_KEYS_SQL = f"""WITH {LAYERS},
+dim_warehouse AS (SELECT row_number() OVER (ORDER BY warehouse_id) AS warehouse_key, warehouse_id
+                  FROM (SELECT DISTINCT warehouse_id FROM silver_transactions WHERE warehouse_id IS NOT NULL)),
+vals AS (
+  SELECT 'dim_supplier' AS table_name, 'supplier_key' AS key_column, CAST(supplier_key AS VARCHAR) AS v FROM dim_supplier
+  UNION ALL SELECT 'dim_supplier', 'supplier_id', supplier_id FROM dim_supplier
+  UNION ALL SELECT 'dim_product', 'product_key', CAST(product_key AS VARCHAR) FROM dim_product
+  UNION ALL SELECT 'dim_product', 'product_id', product_id FROM dim_product
+  UNION ALL SELECT 'dim_date', 'date_key', CAST(date_key AS VARCHAR) FROM dim_date
+  UNION ALL SELECT 'dim_date', 'date_value', strftime(date_value, '%Y-%m-%d') FROM dim_date
+  UNION ALL SELECT 'dim_time', 'time_key', CAST(time_key AS VARCHAR) FROM dim_time
+  UNION ALL SELECT 'dim_time', 'time_slot', time_slot FROM dim_time
+  UNION ALL SELECT 'dim_warehouse', 'warehouse_key', CAST(warehouse_key AS VARCHAR) FROM dim_warehouse
+  UNION ALL SELECT 'dim_warehouse', 'warehouse_id', warehouse_id FROM dim_warehouse)
+SELECT table_name, key_column, v AS key_value, CASE WHEN v IS NULL THEN 'NULL' ELSE 'DUPLICATE' END AS problem,
+       count(*) AS row_count
+FROM vals GROUP BY 1, 2, 3 HAVING v IS NULL OR count(*) >= 2"""
+
+REORDER_PLAN_PUBLISH_SQL = f"""WITH {FORECAST}
+SELECT product_key, forecast_demand, adjusted_demand, current_stock, safety_stock,
+       CAST(coalesce(greatest(0, ceil(round(adjusted_demand + safety_stock - current_stock, 6))), 0) AS BIGINT)
+         AS order_qty,
+       CASE WHEN coalesce(greatest(0, ceil(round(adjusted_demand + safety_stock - current_stock, 6))), 0) > 0
+            THEN 'YES' ELSE 'NO' END AS reorder,
+       '2026-01' AS period
+FROM plan"""
+
 ORACLE_SQL = {
     "fact_inventory_daily": FACT_INVENTORY_DAILY_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -715,4 +767,9 @@ ORACLE_SQL = {
     "supplier_risk_exact": SUPPLIER_RISK_EXACT_SQL,
     "discount_leakage_exact": DISCOUNT_LEAKAGE_EXACT_SQL,
     "promotion_impact_exact": PROMOTION_IMPACT_EXACT_SQL,
+    "raw_ingest": RAW_INGEST_SQL,
+    "silver_refresh": SILVER_REFRESH_SQL,
+    "gold_refresh": GOLD_REFRESH_SQL,
+    "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,
+    "reorder_plan_publish": REORDER_PLAN_PUBLISH_SQL,
 }
