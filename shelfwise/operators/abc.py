@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import frac_cmp, ratio_round
 from shelfwise.operators.joins import join_small
+from shelfwise.operators.ordering import running_total_desc
 
 
 def product_revenue(fact: DataFrame) -> DataFrame:
@@ -20,13 +21,12 @@ def _classify(rev: DataFrame, partition: list[str], a: float, b: float) -> DataF
 
     A RANGE frame over revenue descending gives equal revenues one value.
     """
-    order = Window.partitionBy(*partition).orderBy(F.desc("total_revenue"))
-    running = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*partition)
-    r = rev.withColumns({
-        "_cum": F.sum("total_revenue").over(running),
-        "_tot": F.sum("total_revenue").over(whole),
-    })
+    r = running_total_desc(rev, "total_revenue", partition)
+    if partition:
+        r = r.withColumn("_tot", F.sum("total_revenue").over(Window.partitionBy(*partition)))
+    else:
+        total = rev.agg(F.sum("total_revenue")).first()[0]
+        r = r.withColumn("_tot", F.lit(total).cast("decimal(28,2)"))
     share = ratio_round("_cum", "_tot", out_scale=2, times=100).cast("decimal(6,2)")
     cls = (F.when(frac_cmp(F.col("_cum") * 100, "_tot", "<=", a), "A")
            .when(frac_cmp(F.col("_cum") * 100, "_tot", "<=", b), "B")
@@ -38,8 +38,8 @@ def abc_classification(fact: DataFrame, dim_product: DataFrame, a: float = 70, b
     """Class A up to a% cumulative revenue share, B up to b%, C beyond.
 
     Ties share a class; a zero grand total gives a null share and class C.
-    The share needs an order over all products, so it runs on one partition
-    of the per-product totals (one row per product, never per movement).
+    The running share is over one row per product; large catalogs take the
+    range-partitioned path of ordering.running_total_desc.
     """
     rev = product_revenue(fact)
     out = _classify(rev, [], a, b)

@@ -6,21 +6,21 @@ natural columns, so a rebuild on the same silver data gives the same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import bounded, join_small
+from shelfwise.operators.ordering import number_rows
 from shelfwise.operators.silver import promotion_days
 
 
 def surrogate_keys(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
     """Number rows 1, 2, 3, ... in the given total order.
 
-    The numbering needs one global order, so it runs on one partition; use it
-    on dimension-sized input only.
+    Dimension-sized input is numbered in one task; larger input is range
+    partitioned and numbered with per-partition offsets (see ordering.py).
     """
-    w = Window.orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w).cast("int"))
+    return number_rows(df, order_by, name)
 
 
 def dim_supplier(silver_suppliers: DataFrame) -> DataFrame:
