@@ -32,13 +32,16 @@ def _normalised_suppliers(raw: DataFrame) -> DataFrame:
     )
 
 
-def _lead_time_ok(lo: int, hi: int):
-    return F.col("lead_time_days").isNotNull() & F.col("lead_time_days").between(lo, hi)
+def validate_lead_time(suppliers: DataFrame, lo: int = LEAD_TIME_MIN, hi: int = LEAD_TIME_MAX) -> DataFrame:
+    """Add reject_reason: NULL_LEAD_TIME, LEAD_TIME_OUT_OF_RANGE, or null for a valid lead time."""
+    reason = (F.when(F.col("lead_time_days").isNull(), "NULL_LEAD_TIME")
+              .when(~F.col("lead_time_days").between(lo, hi), "LEAD_TIME_OUT_OF_RANGE"))
+    return suppliers.withColumn("reject_reason", reason)
 
 
 def silver_suppliers(raw: DataFrame, lo: int = LEAD_TIME_MIN, hi: int = LEAD_TIME_MAX) -> DataFrame:
     """Distinct cleaned suppliers with a lead time in [lo, hi]; null name or flag become UNKNOWN."""
-    s = _normalised_suppliers(raw).filter(_lead_time_ok(lo, hi))
+    s = validate_lead_time(_normalised_suppliers(raw), lo, hi).filter(F.col("reject_reason").isNull())
     return s.select(
         "supplier_id",
         F.coalesce("supplier_name", F.lit(UNKNOWN)).alias("supplier_name"),
@@ -49,9 +52,7 @@ def silver_suppliers(raw: DataFrame, lo: int = LEAD_TIME_MIN, hi: int = LEAD_TIM
 
 def supplier_rejects(raw: DataFrame, lo: int = LEAD_TIME_MIN, hi: int = LEAD_TIME_MAX) -> DataFrame:
     """Raw supplier rows with a missing or out-of-range lead time, with the reason."""
-    s = _normalised_suppliers(raw).filter(~F.coalesce(_lead_time_ok(lo, hi), F.lit(False)))
-    reason = F.when(F.col("lead_time_days").isNull(), "NULL_LEAD_TIME").otherwise("LEAD_TIME_OUT_OF_RANGE")
-    return s.withColumn("reject_reason", reason)
+    return validate_lead_time(_normalised_suppliers(raw), lo, hi).filter(F.col("reject_reason").isNotNull())
 
 
 # ----------------------------------------------------------------- products
@@ -113,18 +114,28 @@ def _discount_reason(lo: int, hi: int):
             .when(s > e, "REVERSED_DATES"))
 
 
-def silver_discounts(raw: DataFrame, lo: int = DISCOUNT_MIN, hi: int = DISCOUNT_MAX) -> DataFrame:
-    """Valid promotions, distinct, with their inclusive length in days."""
-    d = _normalised_discounts(raw).filter(_discount_reason(lo, hi).isNull()).distinct()
-    return d.withColumn(
+def validate_discounts(discounts: DataFrame, lo: int = DISCOUNT_MIN, hi: int = DISCOUNT_MAX) -> DataFrame:
+    """Add reject_reason: the first failing test, or null for a valid promotion."""
+    return discounts.withColumn("reject_reason", _discount_reason(lo, hi))
+
+
+def discount_duration(discounts: DataFrame) -> DataFrame:
+    """Days a promotion covers, both ends included, in line with the inclusive date match."""
+    return discounts.withColumn(
         "discount_duration_days",
         (F.datediff("discount_end_date", "discount_start_date") + 1).cast("int"))
 
 
+def silver_discounts(raw: DataFrame, lo: int = DISCOUNT_MIN, hi: int = DISCOUNT_MAX) -> DataFrame:
+    """Valid promotions, distinct, with their inclusive length in days."""
+    d = validate_discounts(_normalised_discounts(raw), lo, hi)
+    d = d.filter(F.col("reject_reason").isNull()).drop("reject_reason").distinct()
+    return discount_duration(d)
+
+
 def discount_rejects(raw: DataFrame, lo: int = DISCOUNT_MIN, hi: int = DISCOUNT_MAX) -> DataFrame:
     """Invalid promotions, one row per raw row, with the first failing reason."""
-    d = _normalised_discounts(raw).withColumn("reject_reason", _discount_reason(lo, hi))
-    return d.filter(F.col("reject_reason").isNotNull())
+    return validate_discounts(_normalised_discounts(raw), lo, hi).filter(F.col("reject_reason").isNotNull())
 
 
 def promotion_days(discounts: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ from shelfwise.operators import silver as S
 from shelfwise.operators import stock as ST
 from shelfwise.operators import suppliers as SU
 from shelfwise.plans.warehouse import GoldTables, Warehouse
-from shelfwise.sources.catalog import publish, read_table
+from shelfwise.sources.catalog import publish, read_table, refresh_layer
 from shelfwise.sources.raw import RAW_TABLES, read_raw_folder
 
 
 def raw_ingest(spark: SparkSession, folder: str, root: str, namespace: str = "raw") -> DataFrame:
     """Store every raw input unchanged under `namespace` and report row counts."""
     raw = read_raw_folder(spark, folder)
-    stored = {t: publish(spark, raw[t], namespace, t, root) for t in RAW_TABLES}
+    stored = refresh_layer(spark, namespace, {t: raw[t] for t in RAW_TABLES}, root)
     return Q.load_counts(stored, name_col="table_name")
 
 
@@ -35,8 +35,7 @@ def stored_raw(spark: SparkSession, namespace: str = "raw") -> dict[str, DataFra
 def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
                    namespace: str = "silver") -> DataFrame:
     """Rebuild all silver tables (and reject tables) and report their row counts."""
-    w = Warehouse(spark, raw)
-    stored = {name: publish(spark, df, namespace, name, root) for name, df in w.silver_tables().items()}
+    stored = refresh_layer(spark, namespace, Warehouse(spark, raw).silver_tables(), root)
     return Q.load_counts(stored, name_col="table_name")
 
 

@@ -41,3 +41,9 @@ def publish(spark: SparkSession, df: DataFrame, namespace: str, table: str, root
 
 def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     return spark.table(f"`{namespace}`.`{table}`")
+
+
+def refresh_layer(spark: SparkSession, namespace: str, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Create the namespace if missing, replace each table, and return scans of the published tables."""
+    ensure_namespace(spark, namespace, root)
+    return {name: publish(spark, df, namespace, name, root) for name, df in tables.items()}

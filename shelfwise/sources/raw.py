@@ -93,6 +93,11 @@ def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -
     raise ValueError(f"unsupported raw format {fmt!r}")
 
 
+def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Load a headed CSV export of a raw table unchanged, with its declared schema."""
+    return read_raw(spark, path, table, fmt="csv")
+
+
 def raw_path(folder: str, table: str) -> str:
     """Location of a raw table's Parquet file inside a delivery folder."""
     return f"{folder.rstrip('/')}/{table}.parquet"
