@@ -6,6 +6,8 @@ the previous tables readable and a rerun gives the same tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from shelfwise.operators import silver as S
 from shelfwise.operators import stock as ST
 from shelfwise.operators import suppliers as SU
 from shelfwise.plans.warehouse import GoldTables, Warehouse
-from shelfwise.sources.catalog import publish, read_table, refresh_layer
-from shelfwise.sources.raw import RAW_TABLES, read_raw_folder
+from shelfwise.sources.catalog import ensure_namespace, publish, read_table, refresh_layer
+from shelfwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, read_raw_folder
 
 
 def raw_ingest(spark: SparkSession, folder: str, root: str, namespace: str = "raw") -> DataFrame:
@@ -106,19 +108,46 @@ def analytics_views(spark: SparkSession, gold) -> DataFrame:
     return out
 
 
+# Hash buckets of the stored latest-version table; a merge rewrites only the buckets its batch touches.
+LATEST_BUCKETS = 64
+
+
 def merge_latest_versions(spark: SparkSession, batch: DataFrame, root: str, namespace: str = "raw",
-                          table: str = "transactions_latest") -> DataFrame:
+                          table: str = "transactions_latest", buckets: int = LATEST_BUCKETS) -> DataFrame:
     """Upsert a batch of raw transaction records into the latest-version table.
 
-    A stored row is replaced only by a version with a later recorded_at, and
-    replaying a batch changes nothing: the table is the latest version per
-    txn_id over every row seen so far.
+    The table is partitioned by a hash bucket of txn_id. A merge reads only
+    the buckets the batch touches, keeps the latest version per txn_id over
+    stored and new rows, writes those buckets to a fresh folder and points
+    each touched partition at it. A stored row is replaced only by a later
+    recorded_at; replaying a batch, or merging batches in any order, gives
+    the same table. Each record lives in one bucket, so a reader never sees
+    half of a merge for any record.
     """
+    ensure_namespace(spark, namespace, root)
     name = f"`{namespace}`.`{table}`"
-    rows = batch.select(*S.TXN_COLUMNS)
-    if spark.catalog.tableExists(name.replace("`", "")):
-        rows = read_table(spark, namespace, table).select(*S.TXN_COLUMNS).unionByName(rows)
-    return publish(spark, S.latest_versions(rows), namespace, table, root)
+    bucket = F.pmod(F.xxhash64("txn_id"), F.lit(buckets)).cast("int").alias("bucket")
+    rows = S.latest_versions(batch.select(*S.TXN_COLUMNS))
+    version = f"{root}/{namespace}.db/{table}/v-{uuid.uuid4().hex}"
+    if not spark.catalog.tableExists(name.replace("`", "")):
+        rows.select(*S.TXN_COLUMNS, bucket).write.partitionBy("bucket").parquet(version)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMAS["inventory_transactions"])
+        spark.sql(f"CREATE TABLE {name} ({cols}, bucket int) USING parquet PARTITIONED BY (bucket) "
+                  f"LOCATION '{version}'")
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+        return read_table(spark, namespace, table).select(*S.TXN_COLUMNS)
+    # at most `buckets` values
+    touched = sorted(r.bucket for r in rows.select(bucket).distinct().collect())
+    if not touched:
+        return read_table(spark, namespace, table).select(*S.TXN_COLUMNS)
+    stored = read_table(spark, namespace, table).where(F.col("bucket").isin(touched)).select(*S.TXN_COLUMNS)
+    merged = S.latest_versions(stored.unionByName(rows))
+    merged.select(*S.TXN_COLUMNS, bucket).write.partitionBy("bucket").parquet(version)
+    for b in touched:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (bucket={b}) LOCATION '{version}/bucket={b}'")
+        spark.sql(f"ALTER TABLE {name} PARTITION (bucket={b}) SET LOCATION '{version}/bucket={b}'")
+    spark.sql(f"REFRESH TABLE {name}")
+    return read_table(spark, namespace, table).select(*S.TXN_COLUMNS)
 
 
 def publish_reorder_plan(plan: DataFrame, path: str, period: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from helpers import raw_tables, txn
 
 from shelfwise.operators import silver as S
@@ -96,3 +97,15 @@ def test_parquet_with_wrong_types_is_refused(spark):
                           "reliability_flag string").write.parquet(d)
     with pytest.raises(SchemaMismatch):
         read_raw(spark, d, "suppliers_bronze")
+
+
+def test_bucketed_merge_over_the_sample_equals_latest_versions(spark, data_dir):
+    src = read_raw_folder(spark, f"{data_dir}/sf0.001")["inventory_transactions"]
+    first = src.where(F.col("recorded_at") < F.lit("2025-07-01").cast("timestamp"))
+    second = src.where(~(F.col("recorded_at") < F.lit("2025-07-01").cast("timestamp")))
+    root = tempfile.mkdtemp(prefix="run-")
+    J.merge_latest_versions(spark, second, root, "raw_bucket_t", buckets=8)
+    J.merge_latest_versions(spark, first, root, "raw_bucket_t", buckets=8)
+    stored = J.merge_latest_versions(spark, second, root, "raw_bucket_t", buckets=8)
+    assert _same(stored, S.latest_versions(src))
+    assert stored.count() == src.select("txn_id").distinct().count()
