@@ -126,25 +126,30 @@ def id_conflicts(silver_products: DataFrame, silver_suppliers: DataFrame) -> Dat
 def overlapping_promotions(silver_discounts: DataFrame) -> DataFrame:
     """Pairs of promotions of one product sharing at least one day, with the shared day count.
 
-    Promotions are exploded to the days they cover and matched on
-    (product, day), so only overlapping pairs are ever formed; counting the
-    matches of a pair gives its overlap in days.
+    Two ranges overlap exactly when one starts on a day the other covers.
+    Each promotion's covered days are matched with the start days of the
+    product's promotions, an equi-join on (product, day) that forms each
+    overlapping pair once (twice when both start together, then deduplicated)
+    and never forms a pair that does not overlap.
     """
     cols = ["discount_start_date", "discount_end_date", "discount_pct"]
-    days = silver_discounts.select(
-        "product_id", F.struct(*cols).alias("promo"),
+    covered = silver_discounts.select(
+        "product_id", F.struct(*cols).alias("a"),
         F.explode(F.sequence("discount_start_date", "discount_end_date")).alias("day"))
-    a = days.select("product_id", "day", F.col("promo").alias("first"))
-    b = days.select("product_id", "day", F.col("promo").alias("second"))
-    pairs = a.join(b, on=["product_id", "day"]).where(F.col("first") < F.col("second"))
-    g = pairs.groupBy("product_id", "first", "second").agg(F.count(F.lit(1)).cast("int").alias("overlap_days"))
-    return g.select(
+    starts = silver_discounts.select("product_id", F.struct(*cols).alias("b"),
+                                     F.col("discount_start_date").alias("day"))
+    pairs = covered.join(starts, on=["product_id", "day"]).where(F.col("a") != F.col("b"))
+    pairs = pairs.select("product_id", F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
+    pairs = pairs.distinct()
+    overlap = F.datediff(F.least("first.discount_end_date", "second.discount_end_date"),
+                         F.col("second.discount_start_date")) + 1
+    return pairs.select(
         "product_id",
         F.col("first.discount_start_date").alias("first_start"), F.col("first.discount_end_date").alias("first_end"),
         F.col("first.discount_pct").alias("first_pct"),
         F.col("second.discount_start_date").alias("second_start"),
         F.col("second.discount_end_date").alias("second_end"),
-        F.col("second.discount_pct").alias("second_pct"), "overlap_days")
+        F.col("second.discount_pct").alias("second_pct"), overlap.cast("int").alias("overlap_days"))
 
 
 def late_transactions(latest: DataFrame, late_after_days: int = 1) -> DataFrame:

@@ -60,3 +60,18 @@ def test_date_key_and_time_keys(spark):
     assert w.dim_date.where("date_value = DATE'2025-03-07'").first().date_key == 20250307
     assert [(r.time_key, r.time_slot) for r in w.dim_time.orderBy("time_key").collect()] == [
         (1, "MORNING"), (2, "NIGHT")]
+
+
+def test_overlap_pairs_with_equal_starts_and_nesting(spark):
+    from shelfwise.operators.quality import overlapping_promotions
+    w = warehouse(spark, discounts_bronze=[
+        ("SKU1", D("10.00"), day("2025-03-10"), day("2025-03-17")),
+        ("SKU1", D("20.00"), day("2025-03-10"), day("2025-03-17")),
+        ("SKU1", D("5.00"), day("2025-03-12"), day("2025-03-13")),
+        ("SKU1", D("5.00"), day("2025-03-18"), day("2025-03-20")),
+        ("SKU2", D("5.00"), day("2025-03-12"), day("2025-03-13"))])
+    got = sorted((str(r.first_start), r.first_pct, str(r.second_start), r.second_pct, r.overlap_days)
+                 for r in overlapping_promotions(w.silver_discounts).collect())
+    assert got == [("2025-03-10", D("10.00"), "2025-03-10", D("20.00"), 8),
+                   ("2025-03-10", D("10.00"), "2025-03-12", D("5.00"), 2),
+                   ("2025-03-10", D("20.00"), "2025-03-12", D("5.00"), 2)]
