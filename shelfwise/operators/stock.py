@@ -2,10 +2,10 @@
 
 A product's movements are ordered by date, time slot, warehouse, inflow
 descending and outflow. The running balance is computed in two levels so a
-very busy product never lands in one task: a prefix sum within each
-product-day, plus an offset equal to the product's net movement on earlier
-days. The offsets come from a per-day table, one row per product and day.
-Month-level stock figures are derived from that table alone.
+very busy product never lands in one task: a prefix sum within each block
+(product, day, slot, warehouse), plus an offset equal to the product's net
+movement in earlier blocks. The offsets come from a per-block table, and
+day- and month-level stock figures are derived from it alone.
 """
 
 from __future__ import annotations
@@ -25,37 +25,58 @@ def date_key_of(day: dt.date | str) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
+BLOCK = ["product_key", "date_key", "time_key", "warehouse_id"]
+
+
 def movement_rows(fact: DataFrame) -> DataFrame:
-    """Fact movements with net flow and the running balance within their product-day."""
-    w = (Window.partitionBy("product_key", "date_key")
-         .orderBy(F.col("time_key").asc_nulls_first(), F.col("warehouse_id").asc_nulls_first(),
-                  F.col("inflow_qty").desc_nulls_last(), F.col("outflow_qty").asc_nulls_first())
+    """Fact movements with net flow and the running balance within their block.
+
+    A block is one product, day, time slot and warehouse: consecutive in the
+    movement order, so block prefixes plus block offsets give the balance.
+    """
+    w = (Window.partitionBy(*BLOCK)
+         .orderBy(F.col("inflow_qty").desc_nulls_last(), F.col("outflow_qty").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = fact.select("product_key", "date_key", "time_key", "warehouse_id", "inflow_qty", "outflow_qty")
     rows = rows.withColumn("net", (F.col("inflow_qty") - F.col("outflow_qty")).cast("bigint"))
-    return rows.withColumn("day_prefix", F.sum("net").over(w))
+    return rows.withColumn("block_prefix", F.sum("net").over(w))
 
 
-def stock_days(rows: DataFrame) -> DataFrame:
-    """One row per product-day with net flow, outflow, balance offset and opening stock.
+def stock_blocks(rows: DataFrame) -> DataFrame:
+    """One row per block with its net flow, balance offset, lowest and highest balance, and opening stock.
 
-    offset = net movement of all earlier days; the day's lowest and highest
-    running balance are offset + min/max prefix. opening_stock is the
-    smallest starting stock keeping every balance of the product >= 0.
+    offset = net movement of all earlier blocks of the product (in date,
+    slot, warehouse order); the block's lowest and highest running balance
+    are offset + min/max prefix. opening_stock is the smallest starting
+    stock keeping every balance of the product >= 0.
     """
-    days = rows.groupBy("product_key", "date_key").agg(
-        F.sum("net").alias("day_net"),
-        F.min("day_prefix").alias("min_prefix"),
-        F.max("day_prefix").alias("max_prefix"),
-        F.sum("outflow_qty").cast("bigint").alias("day_outflow"),
-        F.sum("inflow_qty").cast("bigint").alias("day_inflow"),
+    blocks = rows.groupBy(*BLOCK).agg(
+        F.sum("net").alias("block_net"),
+        F.min("block_prefix").alias("min_prefix"),
+        F.max("block_prefix").alias("max_prefix"),
+        F.sum("outflow_qty").cast("bigint").alias("block_outflow"),
+        F.sum("inflow_qty").cast("bigint").alias("block_inflow"),
         F.max("outflow_qty").alias("max_outflow"))
-    by_date = Window.partitionBy("product_key").orderBy("date_key")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("offset", F.coalesce(F.sum("day_net").over(earlier), F.lit(0)).cast("bigint"))
-    whole = Window.partitionBy("product_key")
-    lowest = F.min(F.col("offset") + F.col("min_prefix")).over(whole)
-    return days.withColumn("opening_stock", F.greatest(F.lit(0), -lowest).cast("bigint"))
+    order = Window.partitionBy("product_key").orderBy(
+        F.col("date_key"), F.col("time_key").asc_nulls_first(), F.col("warehouse_id").asc_nulls_first())
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("offset", F.coalesce(F.sum("block_net").over(earlier), F.lit(0)).cast("bigint"))
+    blocks = blocks.withColumns({"low": F.col("offset") + F.col("min_prefix"),
+                                 "high": F.col("offset") + F.col("max_prefix")})
+    lowest = F.min("low").over(Window.partitionBy("product_key"))
+    return blocks.withColumn("opening_stock", F.greatest(F.lit(0), -lowest).cast("bigint"))
+
+
+def stock_days(rows: DataFrame) -> DataFrame:
+    """One row per product-day: net flow, units in and out, lowest and highest raw balance, opening stock."""
+    return stock_blocks(rows).groupBy("product_key", "date_key").agg(
+        F.sum("block_net").alias("day_net"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.sum("block_outflow").cast("bigint").alias("day_outflow"),
+        F.sum("block_inflow").cast("bigint").alias("day_inflow"),
+        F.max("max_outflow").alias("max_outflow"),
+        F.max("opening_stock").alias("opening_stock"))
 
 
 def running_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
@@ -65,10 +86,12 @@ def running_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
     With adjusted=True the product's opening stock is added, giving a
     balance that is never negative.
     """
-    rows = movement_rows(fact)
-    days = stock_days(rows).select("product_key", "date_key", "offset", "opening_stock")
-    r = rows.join(days, on=["product_key", "date_key"])
-    r = r.withColumn("raw_running_stock", (F.col("day_prefix") + F.col("offset")).cast("bigint"))
+    rows = movement_rows(fact).alias("r")
+    blocks = stock_blocks(rows).select(*BLOCK, "offset", "opening_stock").alias("b")
+    same_block = [F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}")) for c in BLOCK]
+    r = rows.join(blocks, on=same_block).select(
+        "r.*", "b.offset", "b.opening_stock")
+    r = r.withColumn("raw_running_stock", (F.col("block_prefix") + F.col("offset")).cast("bigint"))
     r = join_small(r, dim_product.select("product_key", "product_name"), on="product_key")
     r = join_small(r, dim_date.select("date_key", "year", "month_number", "month_name"), on="date_key")
     cols = ["product_key", "product_name", "year", "month_number", "month_name", "date_key",
@@ -87,8 +110,7 @@ def adjusted_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame)
 def opening_stock(fact: DataFrame) -> DataFrame:
     """Per product: max(0, -lowest running balance)."""
     days = stock_days(movement_rows(fact))
-    lowest = F.min(F.col("offset") + F.col("min_prefix"))
-    return (days.groupBy("product_key").agg(lowest.alias("_low"))
+    return (days.groupBy("product_key").agg(F.min("low").alias("_low"))
             .select("product_key", F.greatest(F.lit(0), -F.col("_low")).cast("bigint").alias("opening_stock")))
 
 
@@ -100,11 +122,10 @@ def monthly_turnover(fact: DataFrame, dim_product: DataFrame, dim_date: DataFram
     """
     days = stock_days(movement_rows(fact))
     days = join_small(days, dim_date.select("date_key", "year", "month_number", "month_name"), on="date_key")
-    base = F.col("offset") + F.col("opening_stock")
     m = days.groupBy("product_key", "year", "month_number", "month_name").agg(
         F.sum("day_outflow").cast("bigint").alias("total_outflow"),
-        F.min(base + F.col("min_prefix")).cast("bigint").alias("month_opening_stock"),
-        F.max(base + F.col("max_prefix")).cast("bigint").alias("month_closing_stock"))
+        F.min(F.col("low") + F.col("opening_stock")).cast("bigint").alias("month_opening_stock"),
+        F.max(F.col("high") + F.col("opening_stock")).cast("bigint").alias("month_closing_stock"))
     both = F.col("month_opening_stock") + F.col("month_closing_stock")
     m = m.withColumns({
         "avg_inventory": (both.cast("decimal(20,0)") / F.lit(2)).cast("decimal(18,2)"),
