@@ -67,9 +67,15 @@ def stock_blocks(rows: DataFrame) -> DataFrame:
     return blocks.withColumn("opening_stock", F.greatest(F.lit(0), -lowest).cast("bigint"))
 
 
-def stock_days(rows: DataFrame) -> DataFrame:
+def blocks_of(fact: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """The per-block stock table of a fact, or the one already built for it."""
+    return blocks if blocks is not None else stock_blocks(movement_rows(fact))
+
+
+def stock_days(rows: DataFrame | None = None, blocks: DataFrame | None = None) -> DataFrame:
     """One row per product-day: net flow, units in and out, lowest and highest raw balance, opening stock."""
-    return stock_blocks(rows).groupBy("product_key", "date_key").agg(
+    blocks = blocks if blocks is not None else stock_blocks(rows)
+    return blocks.groupBy("product_key", "date_key").agg(
         F.sum("block_net").alias("day_net"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
@@ -80,14 +86,14 @@ def stock_days(rows: DataFrame) -> DataFrame:
 
 
 def running_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
-                  adjusted: bool = False) -> DataFrame:
+                  adjusted: bool = False, blocks: DataFrame | None = None) -> DataFrame:
     """Per fact row, the product's cumulative net movement (never reset).
 
     With adjusted=True the product's opening stock is added, giving a
     balance that is never negative.
     """
     rows = movement_rows(fact).alias("r")
-    blocks = stock_blocks(rows).select(*BLOCK, "offset", "opening_stock").alias("b")
+    blocks = blocks_of(fact, blocks).select(*BLOCK, "offset", "opening_stock").alias("b")
     same_block = [F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}")) for c in BLOCK]
     r = rows.join(blocks, on=same_block).select(
         "r.*", "b.offset", "b.opening_stock")
@@ -102,25 +108,26 @@ def running_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
     return r.select(*cols, "raw_running_stock")
 
 
-def adjusted_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+def adjusted_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
+                   blocks: DataFrame | None = None) -> DataFrame:
     """Running stock shifted by the product's opening stock."""
-    return running_stock(fact, dim_product, dim_date, adjusted=True)
+    return running_stock(fact, dim_product, dim_date, adjusted=True, blocks=blocks)
 
 
-def opening_stock(fact: DataFrame) -> DataFrame:
+def opening_stock(fact: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Per product: max(0, -lowest running balance)."""
-    days = stock_days(movement_rows(fact))
-    return (days.groupBy("product_key").agg(F.min("low").alias("_low"))
+    return (blocks_of(fact, blocks).groupBy("product_key").agg(F.min("low").alias("_low"))
             .select("product_key", F.greatest(F.lit(0), -F.col("_low")).cast("bigint").alias("opening_stock")))
 
 
-def monthly_turnover(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+def monthly_turnover(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
+                     blocks: DataFrame | None = None) -> DataFrame:
     """Outflow over the midpoint of the month's lowest and highest adjusted stock.
 
     "Opening" and "closing" stock are the month's minimum and maximum
     adjusted balance. Turnover is 0 when the midpoint is 0.
     """
-    days = stock_days(movement_rows(fact))
+    days = stock_days(blocks=blocks_of(fact, blocks))
     days = join_small(days, dim_date.select("date_key", "year", "month_number", "month_name"), on="date_key")
     m = days.groupBy("product_key", "year", "month_number", "month_name").agg(
         F.sum("day_outflow").cast("bigint").alias("total_outflow"),
@@ -153,9 +160,10 @@ def product_month_flow(fact: DataFrame, dim_product: DataFrame, dim_date: DataFr
                  F.sum("outflow_qty").cast("bigint").alias("total_outflow"))
 
 
-def current_stock(fact: DataFrame, dim_product: DataFrame, as_of: str) -> DataFrame:
+def current_stock(fact: DataFrame, dim_product: DataFrame, as_of: str,
+                  blocks: DataFrame | None = None) -> DataFrame:
     """Opening stock plus net movement up to as_of, per dim_product product (0 without movements)."""
-    days = stock_days(movement_rows(fact))
+    days = stock_days(blocks=blocks_of(fact, blocks))
     upto = F.col("date_key") <= date_key_of(as_of)
     s = days.groupBy("product_key").agg(
         (F.max("opening_stock") + F.coalesce(F.sum(F.when(upto, F.col("day_net"))), F.lit(0))).alias("cs"))
@@ -172,9 +180,9 @@ def _stock_at(days: DataFrame, as_of: str) -> DataFrame:
 
 
 def dead_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
-               as_of: str, idle_days: int = 90) -> DataFrame:
+               as_of: str, idle_days: int = 90, blocks: DataFrame | None = None) -> DataFrame:
     """Products with stock on hand at as_of and no sale in the idle_days before it."""
-    days = stock_days(movement_rows(fact))
+    days = stock_days(blocks=blocks_of(fact, blocks))
     s = _stock_at(days, as_of)
     cutoff = date_key_of(dt.date.fromisoformat(as_of) - dt.timedelta(days=idle_days))
     s = s.where((F.col("current_stock") > 0) &
@@ -185,9 +193,10 @@ def dead_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
     return s.select("product_key", "product_name", "current_stock", "last_sale_date")
 
 
-def stock_value_at_cost(fact: DataFrame, dim_product: DataFrame, as_of: str) -> DataFrame:
+def stock_value_at_cost(fact: DataFrame, dim_product: DataFrame, as_of: str,
+                        blocks: DataFrame | None = None) -> DataFrame:
     """Stock on hand at as_of valued at purchase price, per product with movements."""
-    days = stock_days(movement_rows(fact))
+    days = stock_days(blocks=blocks_of(fact, blocks))
     upto = F.col("date_key") <= date_key_of(as_of)
     s = days.groupBy("product_key").agg(
         (F.max("opening_stock") + F.coalesce(F.sum(F.when(upto, F.col("day_net"))), F.lit(0)))
@@ -197,9 +206,10 @@ def stock_value_at_cost(fact: DataFrame, dim_product: DataFrame, as_of: str) ->
     return s.select("product_key", "supplier_key", "current_stock", "purchase_price", value.alias("stock_value"))
 
 
-def daily_stock_snapshot(fact: DataFrame, dim_date: DataFrame, as_of: str) -> DataFrame:
+def daily_stock_snapshot(fact: DataFrame, dim_date: DataFrame, as_of: str,
+                         blocks: DataFrame | None = None) -> DataFrame:
     """End-of-day stock per product for every day from its first movement to as_of."""
-    days = stock_days(movement_rows(fact))
+    days = stock_days(blocks=blocks_of(fact, blocks))
     as_key = date_key_of(as_of)
     days = days.where(F.col("date_key") <= as_key)
     cal = dim_date.select("date_key", "date_value")

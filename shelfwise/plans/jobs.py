@@ -95,7 +95,9 @@ def register_views(gold) -> None:
     SU.supplier_scorecard(gold.fact, gold.dim_supplier, gold.dim_product).createOrReplaceTempView(
         "v_supplier_performance")
     P.promotion_impact(daily, gold.dim_product).createOrReplaceTempView("v_discount_leakage")
-    ST.monthly_turnover(gold.fact, gold.dim_product, gold.dim_date).createOrReplaceTempView("v_monthly_turnover")
+    blocks = getattr(gold, "stock_blocks", None)
+    ST.monthly_turnover(gold.fact, gold.dim_product, gold.dim_date, blocks=blocks).createOrReplaceTempView(
+        "v_monthly_turnover")
 
 
 def analytics_views(spark: SparkSession, gold) -> DataFrame:

@@ -278,21 +278,22 @@ def analytics_views(spark, folder):
 
 def running_stock(spark, folder):
     w = warehouse(spark, folder)
-    return ST.running_stock(w.fact, w.dim_product, w.dim_date)
+    return ST.running_stock(w.fact, w.dim_product, w.dim_date, blocks=w.stock_blocks)
 
 
 def opening_stock(spark, folder):
-    return ST.opening_stock(warehouse(spark, folder).fact)
+    w = warehouse(spark, folder)
+    return ST.opening_stock(w.fact, blocks=w.stock_blocks)
 
 
 def adjusted_stock(spark, folder):
     w = warehouse(spark, folder)
-    return ST.adjusted_stock(w.fact, w.dim_product, w.dim_date)
+    return ST.adjusted_stock(w.fact, w.dim_product, w.dim_date, blocks=w.stock_blocks)
 
 
 def monthly_turnover(spark, folder):
     w = warehouse(spark, folder)
-    return ST.monthly_turnover(w.fact, w.dim_product, w.dim_date)
+    return ST.monthly_turnover(w.fact, w.dim_product, w.dim_date, blocks=w.stock_blocks)
 
 
 # Spot-check parameters: the busiest product's catalog name and a summer month.
@@ -306,12 +307,12 @@ def product_month_flow(spark, folder):
 
 def current_stock(spark, folder):
     w = warehouse(spark, folder)
-    return ST.current_stock(w.fact, w.dim_product, DEFAULT_AS_OF)
+    return ST.current_stock(w.fact, w.dim_product, DEFAULT_AS_OF, blocks=w.stock_blocks)
 
 
 def daily_stock_snapshot(spark, folder):
     w = warehouse(spark, folder)
-    return ST.daily_stock_snapshot(w.fact, w.dim_date, DEFAULT_AS_OF)
+    return ST.daily_stock_snapshot(w.fact, w.dim_date, DEFAULT_AS_OF, blocks=w.stock_blocks)
 
 
 def stockout_days(spark, folder):
@@ -325,12 +326,12 @@ def running_stock_by_warehouse(spark, folder):
 
 def dead_stock(spark, folder):
     w = warehouse(spark, folder)
-    return ST.dead_stock(w.fact, w.dim_product, w.dim_date, DEFAULT_AS_OF, idle_days=90)
+    return ST.dead_stock(w.fact, w.dim_product, w.dim_date, DEFAULT_AS_OF, idle_days=90, blocks=w.stock_blocks)
 
 
 def stock_value_at_cost(spark, folder):
     w = warehouse(spark, folder)
-    return ST.stock_value_at_cost(w.fact, w.dim_product, DEFAULT_AS_OF)
+    return ST.stock_value_at_cost(w.fact, w.dim_product, DEFAULT_AS_OF, blocks=w.stock_blocks)
 
 
 def warehouse_daily_flow(spark, folder):

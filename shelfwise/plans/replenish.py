@@ -42,7 +42,8 @@ class Replenishment:
 
     @cached_property
     def current_stock(self) -> DataFrame:
-        return ST.current_stock(self.gold.fact, self.gold.dim_product, self.as_of)
+        g = self.gold
+        return ST.current_stock(g.fact, g.dim_product, self.as_of, blocks=getattr(g, "stock_blocks", None))
 
     @cached_property
     def cadence(self) -> DataFrame:

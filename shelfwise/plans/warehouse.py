@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import gold as G
 from shelfwise.operators import silver as S
+from shelfwise.operators import stock as ST
 from shelfwise.session import shared_dir
 from shelfwise.sources.raw import read_raw_folder
 
@@ -113,6 +114,11 @@ class Warehouse:
         return self._kept(G.fact_inventory(self.silver_transactions, self.dim_product, self.dim_date,
                                            self.dim_time, self.silver_discounts))
 
+    @cached_property
+    def stock_blocks(self) -> DataFrame:
+        """Per-block running-balance table shared by the stock reports."""
+        return self._kept(ST.stock_blocks(ST.movement_rows(self.fact)))
+
     @cached_property
     def fact_undated(self) -> DataFrame:
         return G.fact_inventory_undated(self.silver_transactions, self.dim_product, self.dim_date,
@@ -145,3 +151,4 @@ class GoldTables:
         self.dim_time = tables["dim_time"]
         self.dim_warehouse = tables["dim_warehouse"]
         self.fact = tables["fact_inventory_daily"]
+        self.stock_blocks = None
