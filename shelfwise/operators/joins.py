@@ -1,35 +1,65 @@
 """Joins of large tables to dimension-sized tables.
 
-A side is broadcast only after its row count has been measured and found
-under a bound; otherwise the join is left to a shuffle, where adaptive
-execution splits partitions of hot keys (spark.sql.adaptive.skewJoin).
+A side is broadcast only after its size has been measured: one small
+aggregate job counts its rows and sums the byte length of its strings
+(other columns count at their fixed width). Under both bounds the side is
+broadcast; otherwise the join is left to a shuffle, where adaptive execution
+splits partitions of hot keys (spark.sql.adaptive.skewJoin).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Upper bound on rows of a side that may be copied to every executor.
+# Upper bounds on a side that may be copied to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
-_counts: dict[tuple, int] = {}
+_sizes: dict[tuple, tuple[int, int]] = {}
 
 
-def row_count(df: DataFrame) -> int:
-    """Row count of df, remembered for the same plan within this process."""
+def _fixed_width(t: T.DataType) -> int:
+    if isinstance(t, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(t, (T.IntegerType, T.DateType, T.FloatType, T.ShortType)):
+        return 4
+    if isinstance(t, T.DecimalType):
+        return 16
+    return 8
+
+
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, approximate bytes) of df, measured once per plan within an application."""
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    if key not in _counts:
-        _counts[key] = df.count()
-    return _counts[key]
+    if key not in _sizes:
+        fields = df.schema.fields
+        strings = [f.name for f in fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+        fixed = sum(_fixed_width(f.dataType) for f in fields if f.name not in strings)
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        aggs += [F.coalesce(F.sum(F.octet_length(F.col(f"`{c}`"))), F.lit(0)).alias(f"s{i}")
+                 for i, c in enumerate(strings)]
+        row = df.agg(*aggs).first()
+        rows = row["rows"]
+        text = sum(row[f"s{i}"] for i in range(len(strings)))
+        _sizes[key] = (rows, rows * (fixed + 8 * len(strings)) + text)
+    return _sizes[key]
+
+
+def row_count(df: DataFrame) -> int:
+    """Row count of df, measured once per plan within an application."""
+    return table_size(df)[0]
 
 
-def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """df with a broadcast hint if its measured row count is at most max_rows."""
-    return F.broadcast(df) if row_count(df) <= max_rows else df
+def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+            max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """df with a broadcast hint if its measured rows and bytes are under the bounds."""
+    rows, size = table_size(df)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join big to a dimension-sized table, broadcasting it when its size allows."""
-    return big.join(bounded(small, max_rows), on=on, how=how)
+               max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Join big to a dimension-sized table, broadcasting it when its measured size allows."""
+    return big.join(bounded(small, max_rows, max_bytes), on=on, how=how)
