@@ -92,3 +92,27 @@ def test_revenue_totals_agree_across_reports(wh):
     abc = A.abc_classification(wh.fact, wh.dim_product).agg(F.sum("total_revenue")).first()[0]
     daily = P.daily_product_sales(wh.fact, wh.dim_date).agg(F.sum("daily_revenue")).first()[0]
     assert total == abc == daily
+
+
+def test_fact_rows_equal_resolved_transactions_times_matches(wh):
+    """Each resolvable transaction yields (product versions) x max(1, covering promotions) rows."""
+    t = wh.silver_transactions
+    versions = wh.dim_product.groupBy("product_id").agg(F.count(F.lit(1)).alias("nv"))
+    dates = wh.dim_date.select(F.col("date_value").alias("transaction_date"))
+    slots = wh.dim_time.select("time_slot")
+    ok = t.join(versions, "product_id").join(dates, "transaction_date").join(slots, "time_slot")
+    d = wh.silver_discounts
+    cover = ok.alias("t").join(
+        d.alias("d"), (F.col("t.product_id") == F.col("d.product_id"))
+        & F.col("t.transaction_date").between(F.col("d.discount_start_date"), F.col("d.discount_end_date")), "left")
+    per_txn = cover.groupBy("t.txn_id", "t.nv").agg(F.count("d.discount_pct").alias("np"))
+    expected = per_txn.agg(F.sum(F.col("nv") * F.greatest(F.col("np"), F.lit(1)))).first()[0]
+    assert wh.fact.count() == expected
+
+
+def test_stock_laws(wh):
+    adj = ST.adjusted_stock(wh.fact, wh.dim_product, wh.dim_date)
+    low = adj.groupBy("product_key", "opening_stock").agg(F.min("adjusted_running_stock").alias("m"))
+    assert low.where("opening_stock > 0 AND m <> 0").count() == 0
+    snap = ST.daily_stock_snapshot(wh.fact, wh.dim_date, "2025-12-31")
+    assert snap.where("closing_stock < 0").count() == 0
