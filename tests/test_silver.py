@@ -77,3 +77,14 @@ def test_revenue_net_of_deepest_active_discount(spark):
     assert rows[2].revenue == D("25.47")
     assert rows[3].revenue is None and rows[3].cost is None
     assert rows[4].outflow_qty == 0 and rows[4].inflow_qty == 0 and rows[4].revenue == D("0.00")
+
+
+def test_calendar_months_and_festivals(spark):
+    raw = raw_tables(spark, festivals=[(day("2025-02-14"), "Sweethearts Day"), (day("2025-02-14"), "Sweethearts Day"),
+                                       (day("2027-01-01"), "Outside")])
+    cal = {r.date_value: r for r in S.silver_calendar(raw["date_dim"], raw["festivals"]).collect()}
+    assert len(cal) == 365
+    r = cal[day("2025-02-14")]
+    assert (r.year, r.month_number, r.month_name, r.is_festival, r.festival_name) == (
+        2025, 2, "February", True, "Sweethearts Day")
+    assert cal[day("2025-02-15")].is_festival is False and cal[day("2025-02-15")].festival_name is None
