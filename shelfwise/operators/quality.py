@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import clean_id, utc_date
-from shelfwise.operators.joins import join_small
 
 
 def load_counts(counts: dict[str, DataFrame], name_col: str = "count_name") -> DataFrame:

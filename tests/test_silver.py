@@ -1,6 +1,6 @@
 from decimal import Decimal as D
 
-from helpers import day, product, raw_tables, supplier, ts, txn, warehouse
+from helpers import day, product, raw_tables, ts, txn, warehouse
 
 from shelfwise.operators import silver as S
 
