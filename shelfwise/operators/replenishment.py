@@ -87,3 +87,31 @@ def days_of_cover(stock: DataFrame, base: DataFrame) -> DataFrame:
     s = stock.join(b, "product_key", "left").withColumn("base_demand", F.coalesce("base_demand", F.lit(0.0)))
     cover = F.when(F.col("base_demand") != 0, F.col("current_stock") / F.col("base_demand"))
     return s.select("product_key", "current_stock", "base_demand", cover.alias("days_of_cover"))
+
+
+# Coefficient-of-variation bounds of the XYZ demand classes: steady, variable, erratic.
+XYZ_X_MAX = 0.5
+XYZ_Y_MAX = 1.0
+
+
+def abc_xyz_classification(master: DataFrame, priority: DataFrame,
+                           x_max: float = XYZ_X_MAX, y_max: float = XYZ_Y_MAX) -> DataFrame:
+    """Revenue class (ABC) crossed with demand variability class (XYZ) per product.
+
+    demand_cv = sample standard deviation / mean of daily demand over the
+    dense daily series. X: cv <= x_max (steady), Y: cv <= y_max (variable),
+    Z: more erratic, or no demand at all. The nine segments drive different
+    stocking policies (AX: tight automatic replenishment, CZ: order on demand).
+    """
+    d = F.col("demand").cast("double")
+    stats = master.groupBy("product_key").agg(
+        F.avg(d).alias("mean_daily_demand"),
+        F.coalesce(F.stddev_samp(d), F.lit(0.0)).alias("_sd"))
+    cv = F.when(F.col("mean_daily_demand") > 0, F.col("_sd") / F.col("mean_daily_demand"))
+    stats = stats.withColumn("demand_cv", cv)
+    xyz = (F.when(F.round("demand_cv", 6) <= x_max, "X")
+           .when(F.round("demand_cv", 6) <= y_max, "Y").otherwise("Z"))
+    out = priority.select("product_key", "abc_category").join(stats, "product_key", "left")
+    out = out.withColumn("xyz_category", xyz)
+    return out.select("product_key", "abc_category", "mean_daily_demand", "demand_cv", "xyz_category",
+                      F.concat("abc_category", "xyz_category").alias("segment"))

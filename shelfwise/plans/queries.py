@@ -430,3 +430,8 @@ def approx_top_products(spark, folder):
 def demand_model_forecast(spark, folder):
     w = warehouse(spark, folder)
     return DM.demand_model_forecast(_plan(spark, folder).master, w.dim_date, DEFAULT_AS_OF)
+
+
+def abc_xyz_classification(spark, folder):
+    p = _plan(spark, folder)
+    return R.abc_xyz_classification(p.master, p.priority)

@@ -701,6 +701,17 @@ SELECT product_key, forecast_demand, adjusted_demand, current_stock, safety_stoc
        '2026-01' AS period
 FROM plan"""
 
+ABC_XYZ_CLASSIFICATION_SQL = f"""WITH {FORECAST},
+st AS (SELECT product_key, avg(CAST(demand AS DOUBLE)) AS mean_daily_demand,
+              coalesce(stddev_samp(CAST(demand AS DOUBLE)), 0.0) AS sd FROM master GROUP BY 1),
+cv AS (SELECT *, CASE WHEN mean_daily_demand > 0 THEN sd / mean_daily_demand END AS demand_cv FROM st)
+SELECT p.product_key, p.abc_category, c.mean_daily_demand, c.demand_cv,
+       CASE WHEN round(c.demand_cv, 6) <= 0.5 THEN 'X' WHEN round(c.demand_cv, 6) <= 1.0 THEN 'Y' ELSE 'Z' END
+         AS xyz_category,
+       p.abc_category || CASE WHEN round(c.demand_cv, 6) <= 0.5 THEN 'X' WHEN round(c.demand_cv, 6) <= 1.0 THEN 'Y'
+                              ELSE 'Z' END AS segment
+FROM priority p LEFT JOIN cv c USING (product_key)"""
+
 ORACLE_SQL = {
     "fact_inventory_daily": FACT_INVENTORY_DAILY_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -772,4 +783,5 @@ ORACLE_SQL = {
     "gold_refresh": GOLD_REFRESH_SQL,
     "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,
     "reorder_plan_publish": REORDER_PLAN_PUBLISH_SQL,
+    "abc_xyz_classification": ABC_XYZ_CLASSIFICATION_SQL,
 }

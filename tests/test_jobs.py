@@ -109,3 +109,15 @@ def test_bucketed_merge_over_the_sample_equals_latest_versions(spark, data_dir):
     stored = J.merge_latest_versions(spark, second, root, "raw_bucket_t", buckets=8)
     assert _same(stored, S.latest_versions(src))
     assert stored.count() == src.select("txn_id").distinct().count()
+
+
+def test_failed_publish_leaves_previous_version_readable(spark):
+    from shelfwise.sources.catalog import publish
+    root = tempfile.mkdtemp(prefix="run-")
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    publish(spark, good, "publish_t", "t", root)
+    # a write that fails part-way (made up for the test: every row raises)
+    broken = good.select("k", F.when(F.col("k") > 0, F.raise_error(F.lit("stop"))).cast("string").alias("v"))
+    with pytest.raises(Exception):
+        publish(spark, broken, "publish_t", "t", root)
+    assert sorted(map(tuple, spark.table("publish_t.t").collect())) == [(1, "a"), (2, "b")]
