@@ -62,7 +62,9 @@ def gold_refresh(spark: SparkSession, silver: dict[str, DataFrame], root: str,
     dims["dim_warehouse"] = publish(spark, G.dim_warehouse(silver["transactions"]), namespace, "dim_warehouse", root)
     g = GoldTables(spark, {**dims, "fact_inventory_daily": None})
     fact = G.fact_inventory(silver["transactions"], g.dim_product, g.dim_date, g.dim_time, silver["discounts"])
-    fact = publish(spark, fact, namespace, "fact_inventory_daily", root)
+    # sorted by day within files, so date filters skip row groups by their min/max statistics
+    fact = publish(spark, fact.sortWithinPartitions("date_key", "product_key"), namespace,
+                   "fact_inventory_daily", root)
     rejects = G.fact_load_rejects(silver["transactions"], g.dim_product, g.dim_date, g.dim_time)
     publish(spark, rejects, namespace, "fact_load_rejects", root)
     publish(spark, Q.check_primary_keys(dims), namespace, "check_primary_keys", root)

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # checkpoint files of a run are removed once the run no longer references them
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
