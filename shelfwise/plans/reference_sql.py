@@ -712,6 +712,63 @@ SELECT p.product_key, p.abc_category, c.mean_daily_demand, c.demand_cv,
                               ELSE 'Z' END AS segment
 FROM priority p LEFT JOIN cv c USING (product_key)"""
 
+ANALYTICS_VIEWS_SQL = (
+    f"SELECT 'v_abc_product' AS view_name, count(*) AS row_count FROM ({ABC_CLASSIFICATION_SQL}) "
+    f"UNION ALL SELECT 'v_supplier_performance', count(*) FROM ({SUPPLIER_SCORECARD_SQL}) "
+    f"UNION ALL SELECT 'v_discount_leakage', count(*) FROM ({PROMOTION_IMPACT_SQL}) "
+    f"UNION ALL SELECT 'v_monthly_turnover', count(*) FROM ({MONTHLY_TURNOVER_SQL})")
+
+# Strict gold schema: (table, view in LAYERS, [(column, is_string, max_length, must_fill)]).
+_STRICT = [
+    ("dim_supplier", "dim_supplier", [("supplier_key", 0, None, 1), ("supplier_id", 1, 50, 1),
+                                      ("supplier_name", 1, 200, 1), ("lead_time_days", 0, None, 1),
+                                      ("reliability_flag", 1, 50, 1)]),
+    ("dim_product", "dim_product", [("product_key", 0, None, 1), ("product_id", 1, 50, 1), ("product_name", 1, 200, 1),
+                                    ("category", 1, 100, 1), ("status", 1, 50, 1), ("purchase_price", 0, None, 1),
+                                    ("sell_price", 0, None, 1), ("unit_margin", 0, None, 1),
+                                    ("margin_percentage", 0, None, 1), ("supplier_key", 0, None, 1)]),
+    ("dim_date", "dim_date", [("date_key", 0, None, 1), ("date_value", 0, None, 1), ("year", 0, None, 1),
+                              ("month_number", 0, None, 1), ("month_name", 1, 20, 1), ("day_of_week", 1, 20, 1),
+                              ("is_weekend", 0, None, 1), ("is_festival", 0, None, 1),
+                              ("festival_name", 1, 200, 0)]),
+    ("dim_time", "dim_time", [("time_key", 0, None, 1), ("time_slot", 1, 50, 1)]),
+    ("fact_inventory_daily", "fact", [("product_key", 0, None, 1), ("supplier_key", 0, None, 1),
+                                      ("date_key", 0, None, 1), ("time_key", 0, None, 1),
+                                      ("warehouse_id", 1, 50, 1), ("inflow_qty", 0, None, 1),
+                                      ("outflow_qty", 0, None, 1), ("revenue", 0, None, 1), ("cost", 0, None, 1),
+                                      ("gross_profit", 0, None, 1), ("discount_pct", 0, None, 1),
+                                      ("discount_start_date", 0, None, 0), ("discount_end_date", 0, None, 0),
+                                      ("discount_duration_days", 0, None, 0)]),
+]
+
+CHECK_COLUMNS_SQL = f"WITH {LAYERS} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {'TRUE' if fill else 'FALSE'} AS must_fill, "
+    f"CAST({ml if ml else 'NULL'} AS INTEGER) AS max_length, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    + (f"count(*) FILTER (WHERE length({c}) > {ml}) AS too_long_count " if is_str else "CAST(0 AS BIGINT) AS too_long_count ")
+    + f"FROM {view}"
+    for t, view, cols in _STRICT for c, is_str, ml, fill in cols)
+
+
+def forecast_ctes(as_of: str, horizon_end: str | None = None) -> str:
+    """The dense series, indexes, base demand and forecast for another as-of date."""
+    body = FORECAST.replace("DATE '2025-12-31'", f"DATE '{as_of}'")
+    body = body.replace("s0.month_number = 12", f"s0.month_number = {int(as_of[5:7])}")
+    if horizon_end:
+        body = body.replace(f"WHERE date_value > DATE '{as_of}') h",
+                            f"WHERE date_value > DATE '{as_of}' AND date_value <= DATE '{horizon_end}') h")
+    return body
+
+
+FORECAST_BACKTEST_SQL = f"""WITH {forecast_ctes("2025-11-30", "2025-12-31")},
+predicted AS (SELECT product_key, sum(forecast_demand) AS forecast_total FROM forecast GROUP BY 1),
+actual AS (SELECT f.product_key, CAST(sum(f.outflow_qty) AS BIGINT) AS actual_total FROM fact f
+           WHERE f.date_key BETWEEN 20251201 AND 20251231 GROUP BY 1)
+SELECT p.product_key, coalesce(pr.forecast_total, 0.0) AS forecast_total,
+       CAST(coalesce(a.actual_total, 0) AS BIGINT) AS actual_total,
+       abs(coalesce(pr.forecast_total, 0.0) - coalesce(a.actual_total, 0)) AS abs_error
+FROM dim_product p LEFT JOIN predicted pr USING (product_key) LEFT JOIN actual a USING (product_key)"""
+
 ORACLE_SQL = {
     "fact_inventory_daily": FACT_INVENTORY_DAILY_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
@@ -784,4 +841,7 @@ ORACLE_SQL = {
     "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,
     "reorder_plan_publish": REORDER_PLAN_PUBLISH_SQL,
     "abc_xyz_classification": ABC_XYZ_CLASSIFICATION_SQL,
+    "analytics_views": ANALYTICS_VIEWS_SQL,
+    "check_columns": CHECK_COLUMNS_SQL,
+    "forecast_backtest": FORECAST_BACKTEST_SQL,
 }
