@@ -33,7 +33,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     b = (SparkSession.builder.master(master).appName(app_name)
          .config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    conf = {**RECOMMENDED_CONF, **(extra or {})}
+    if "spark.checkpoint.dir" in conf and "spark.sql.warehouse.dir" not in conf:
+        conf["spark.sql.warehouse.dir"] = conf["spark.checkpoint.dir"].rstrip("/") + "/warehouse"
+    for k, v in conf.items():
         b = b.config(k, v)
     return b.getOrCreate()
 
