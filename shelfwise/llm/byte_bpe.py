@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
@@ -109,6 +110,12 @@ class ByteBpe:
         return b"".join(map(self.token.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def encoder(ranks: bytes, pattern: str) -> ByteBpe:
+    """The encoder of a vocabulary file; it lives as long as the Python process and keeps what it has encoded."""
+    return ByteBpe(read_ranks(ranks), pattern)
+
+
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
                      pattern: str = SPLIT) -> DataFrame:
     """Rows (id, ids): the token ids of every text, given the content of a .tiktoken file.
@@ -117,7 +124,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     are encoded like any other; other columns of docs are not read.
     """
     def start():
-        bpe = ByteBpe(read_ranks(ranks), pattern)
+        bpe = encoder(ranks, pattern)
         return lambda keys, texts: [keys, [bpe.encode(t) for t in texts.to_pylist()]]
 
     return map_batches(docs.select(id_col, text_or_empty(text_col).alias(text_col)), start,
@@ -132,7 +139,7 @@ def round_trip_digests(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", te
     rows are treated as in encode_documents.
     """
     def start():
-        bpe = ByteBpe(read_ranks(ranks), pattern)
+        bpe = encoder(ranks, pattern)
         decimal = {rank: str(rank) for rank in bpe.token}
 
         def digests(keys, texts):

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm.common import Memo, arrow_schema, read_table, text_or_empty, to_batch, tokenizer_file, type_of
-from shelfwise.llm.word_pieces import WordPieces, words_of
+from shelfwise.llm.common import arrow_schema, read_table, text_or_empty, to_batch, tokenizer_file, type_of
+from shelfwise.llm.word_pieces import id_encoder, words_of
 
 
 def cost(length: int, linear: float = 1.0, quadratic: float = 1 / 1024) -> float:
@@ -85,10 +85,7 @@ def pack(docs: DataFrame, spec: bytes, id_col: str = "doc_id", text_col: str = "
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = WordPieces(spec)
-        merged = Memo(lambda p: b"".join(i.to_bytes(4, "little") for i in pieces.merge(p)))
-        encoded = Memo(lambda word: b"".join(p.to_bytes(4, "little") if isinstance(p, int) else merged[p]
-                                             for p in pieces.pre_tokens(word)))
+        encoded = id_encoder(spec)
         next_id = TaskContext.get().partitionId() << 33
         keys: list = []
         ids: list[bytes] = []

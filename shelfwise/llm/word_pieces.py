@@ -8,9 +8,11 @@ repeat, so each is encoded once and remembered.
 from __future__ import annotations
 
 import unicodedata
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
+from shelfwise.llm.common import Memo
 
 # The pre-tokens of this family of tokenizers: contractions, letters, single digits, other signs.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -69,3 +71,16 @@ class WordPieces:
                     and self.pre_tokens(text) == [text] and len(self.merge(text)) == 1:
                 found.add(text)
         return frozenset(found)
+
+
+@lru_cache(maxsize=1)
+def id_encoder(spec: bytes) -> Memo:
+    """Words to their ids, as little-endian 32-bit numbers.
+
+    It lives as long as the Python process, so a worker's later tasks find the
+    words of its earlier ones.
+    """
+    pieces = WordPieces(spec)
+    merged = Memo(lambda p: b"".join(i.to_bytes(4, "little") for i in pieces.merge(p)), limit=500_000)
+    return Memo(lambda word: b"".join(p.to_bytes(4, "little") if isinstance(p, int) else merged[p]
+                                      for p in pieces.pre_tokens(word)), limit=700_000)
