@@ -11,13 +11,17 @@ import unicodedata
 from functools import lru_cache
 
 import regex
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 from shelfwise.llm.common import Memo
 
 # The pre-tokens of this family of tokenizers: contractions, letters, single digits, other signs.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
 
+# Byte-level vocabularies write visible Latin-1 characters as they are and number the other bytes from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
 
 def words_of(text: str) -> list[str]:
     """Parts of the text between blanks and line feeds; some may be empty."""
@@ -37,13 +41,15 @@ class WordPieces:
         self.vocabulary = tokenizer.get_vocab(with_added_tokens=False)
         self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         self._at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")" if self.special else "(?!)")
-        self._model = tokenizer.model
-        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenize = tokenizer.model.tokenize
 
     def pre_tokens(self, word: str) -> list[str | int]:
         """Normalised pre-tokens of a word; special strings inside it appear as their ids."""
         if "<" not in word:
-            return PRE_TOKEN.findall(normalise(word))
+            word = normalise(word)
+            if word.isalpha():
+                return [word]
+            return [word[:-1], word[-1]] if word[:-1].isalpha() and word[-1] in ",." else PRE_TOKEN.findall(word)
         out: list[str | int] = []
         for part in self._at_special.split(word):
             if part in self.special:
@@ -54,8 +60,8 @@ class WordPieces:
 
     def merge(self, pre_token: str) -> list[int]:
         """Ids of one pre-token by the tokenizer's merges."""
-        seen = pre_token if pre_token.isascii() and pre_token.isprintable() else self._bytes.pre_tokenize_str(pre_token)[0][0]
-        return [t.id for t in self._model.tokenize(seen)]
+        letters = pre_token.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self._tokenize(letters)]
 
     def whole_tokens(self) -> frozenset[str]:
         """Every string that encodes, as a pre-token of its own, to exactly one token.
@@ -63,14 +69,10 @@ class WordPieces:
         Each word-final entry of the vocabulary is tried: it counts if it is
         one pre-token, unchanged by normalisation, and its merges end in one token.
         """
-        letters = {self._bytes.pre_tokenize_str(chr(b))[0][0]: b for b in range(128) if chr(b).isprintable() and b != 32}
-        found = set()
-        for entry in self.vocabulary:
-            text = entry.removesuffix(WORD_END)
-            if entry.endswith(WORD_END) and text and all(c in letters for c in text) \
-                    and self.pre_tokens(text) == [text] and len(self.merge(text)) == 1:
-                found.add(text)
-        return frozenset(found)
+        byte_of = {letter: b for b, letter in BYTE_LETTERS.items()}
+        texts = [e.removesuffix(WORD_END).translate(byte_of).encode("latin-1").decode(errors="replace")
+                 for e in self.vocabulary if e.endswith(WORD_END)]
+        return frozenset(t for t in texts if self.pre_tokens(t) == [t] and len(self.merge(t)) == 1)
 
 
 @lru_cache(maxsize=1)
@@ -81,6 +83,6 @@ def id_encoder(spec: bytes) -> Memo:
     words of its earlier ones.
     """
     pieces = WordPieces(spec)
-    merged = Memo(lambda p: b"".join(i.to_bytes(4, "little") for i in pieces.merge(p)), limit=500_000)
+    merged = Memo(lambda p: b"".join(i.to_bytes(4, "little") for i in pieces.merge(p)), limit=800_000)
     return Memo(lambda word: b"".join(p.to_bytes(4, "little") if isinstance(p, int) else merged[p]
-                                      for p in pieces.pre_tokens(word)), limit=700_000)
+                                      for p in pieces.pre_tokens(word)), limit=1_500_000)
