@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,14 +41,36 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def _location(spark: SparkSession, path: str):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """df written once to the shared checkpoint folder and read from there.
+    """df written once, as a table in the shared checkpoint folder, and read from there.
 
-    It cuts the lineage on storage that survives lost executors and fixes the
-    rows that later steps see.
+    It cuts the lineage on storage that survives lost executors, fixes the rows
+    that later steps see and gives the planner their true size. The table goes
+    when the application ends, or earlier by discard().
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/text-{uuid4().hex}"
+    files, at = _location(spark, path)
+    files.deleteOnExit(at)
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+_paths: WeakKeyDictionary = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that stored() returned; nothing may read them any more."""
+    for table in tables:
+        files, at = _location(table.sparkSession, _paths.pop(table))
+        files.delete(at, True)
 
 
 def attach(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
