@@ -3,13 +3,18 @@
 A document is the set of its five-word shingles. Each of several independent
 trees sends it down from the root: a node picks one or two min-wise hash
 functions, and the document goes to the child of its smallest shingle under
-each. Similar sets keep choosing the same children. Nodes with few documents
-are compared exhaustively; larger ones branch on. Candidates are confirmed on
-the full sets.
-
-As the result is groups of linked documents, a node is done as soon as all its
-documents are in one group. In large nodes every document is compared with
-one of them first, which settles large groups of copies at once.
+each. Similar sets keep choosing the same children. Small nodes are compared
+exhaustively by signatures; larger ones branch on.
+
+The result is groups of linked documents, so no list of all similar pairs is
+ever made. A comparison returns only as many links as connect what it found,
+and documents known to be connected are not compared again: a node counts as
+small if few of its documents are outside its largest group. In large nodes all
+documents are first compared with one of them, which connects most of a large
+group of copies at once.
+
+The groups found by signatures are a superset of the true ones. Each is then
+split by comparing the full sets within it.
 """
 
 from __future__ import annotations
@@ -28,7 +33,8 @@ SHINGLE = 5
 SIMILARITY = 75  # per cent of the union
 TREES = 12
 HASHES = 64  # min-wise hash functions to choose from
-LEAF = 48  # most documents in a node that is compared exhaustively
+LEAF = 1024  # most documents outside the largest group of a node that is compared exhaustively
+BLOCK = 512  # documents of a node or group that one comparison takes
 LIKELY = 33  # equal values of 64 that make a pair a candidate; at a similarity of 0.75 fewer occur once in 100,000
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -108,25 +114,65 @@ def _branch(members: DataFrame, roots: int = 0) -> DataFrame:
     return map_batches(members.select("node", "id", "signature"), start, f"node long, id {type_of(members, 'id')}")
 
 
-def _compare_leaves(leaves: DataFrame) -> DataFrame:
-    """Likely pairs within nodes of at most LEAF documents."""
-    kind = type_of(leaves, "id")
+def _connect(left: list, right: list, hits) -> tuple[list, list]:
+    """Links that connect whatever the hits connect. hits: for each of right, the similar indices of left."""
+    root, a, b = np.arange(len(left)), [], []
+    for item, found in zip(right, hits, strict=True):
+        found = np.unique(root[found])
+        for k in found:
+            if left[k] != item:
+                a.append(min(left[k], item))
+                b.append(max(left[k], item))
+        if len(found) > 1:
+            root[np.isin(root, found)] = found[0]
+    return a, b
+
+
+def _in_blocks(members: DataFrame, key: str, value: str, similar) -> DataFrame:
+    """Links between the documents outside a group's largest part and all its documents.
+
+    members: key, id, value, size, and settled, true in the largest part.
+    similar(values, others) yields the indices of values similar to each other.
+    """
+    kind = type_of(members, "id")
+    listed = F.sort_array(F.collect_list(F.struct("id", value)))  # one list keeps ids and values aligned
+    of_size = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK))
+    blocks = members.withColumn("block", of_size)
+    few = blocks.filter("NOT settled").groupBy(key, "block").agg(listed.alias("few")).drop("block")
+    every = blocks.groupBy(key, "block").agg(listed.alias("every"))
 
     def start():
-        def compare(ids, signatures):
+        def compare(ids, values, others, other_values):
             a, b = [], []
-            for own, values in zip(ids.to_pylist(), signatures, strict=True):
-                values = _matrix(values.values)
-                equal = (values[:, None] == values).sum(2)
-                for i, j in zip(*np.nonzero(np.triu(equal >= LIKELY, 1)), strict=True):
-                    a.append(min(own[i], own[j]))
-                    b.append(max(own[i], own[j]))
+            for x, p, y, q in zip(ids.to_pylist(), values, others.to_pylist(), other_values, strict=True):
+                for out, found in zip((a, b), _connect(x, y, similar(p.values, q.values)), strict=True):
+                    out += found
             return [a, b]
         return compare
 
-    # One sorted list keeps ids and signatures aligned.
-    grouped = leaves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("id", "signature"))).alias("m"))
-    return map_batches(grouped.select("m.id", "m.signature"), start, f"a {kind}, b {kind}")
+    return map_batches(every.join(few, key).selectExpr("few.id AS p", f"few.{value} AS q", "every.id AS r", f"every.{value} AS s"),
+                       start, f"a {kind}, b {kind}")
+
+
+def _similar_signatures(values, others):
+    values = _matrix(values)
+    for other in _matrix(others):
+        yield np.flatnonzero((values == other).sum(1) >= LIKELY)
+
+
+def _similar_sets(values, others):
+    sets = [np.frombuffer(x.as_py(), U) for x in values]
+    sizes = np.array([len(x) for x in sets])
+    entries, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(entries, kind="stable")
+    entries, owner = entries[order], owner[order]
+    for other in others:
+        other = np.frombuffer(other.as_py(), U)
+        low, high = np.searchsorted(entries, other), np.searchsorted(entries, other, "right")
+        length = high - low
+        at = np.arange(length.sum()) + np.repeat(low - np.cumsum(length) + length, length)
+        both = np.bincount(owner[at], minlength=len(sets))
+        yield np.flatnonzero(100 * both >= SIMILARITY * (sizes + len(other) - both))
 
 
 def _compare_with_one(members: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -144,28 +190,31 @@ def _compare_with_one(members: DataFrame, signatures: DataFrame) -> DataFrame:
     return map_batches(pairs.select("first", "id", "first_signature", "signature"), start, f"a {kind}, b {kind}")
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    kind = type_of(pairs, "a")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+def _confirm(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the documents (id, component) whose full sets are similar enough."""
+    kind = type_of(groups, "id")
 
     def sets():
-        return lambda ids, texts: [ids, [shingles(t.as_py()).tobytes() for t in texts]]
+        return lambda ids, components, texts: [ids, components, [shingles(t.as_py()).tobytes() for t in texts]]
 
-    full = stored(map_batches(attach(docs, ids, "id", "inner"), sets, f"id {kind}, set binary"))
+    full = stored(map_batches(attach(docs, groups, "id", "inner").select("id", "component", "text"), sets,
+                              f"id {kind}, component {kind}, set binary").filter("length(set) > 0"))
+    sizes = stored(full.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    full = attach(full, sizes, "component", "inner")
 
     def start():
-        def confirm(a, b, x, y):
-            near = []
-            for p, q in zip(x, y, strict=True):
-                p, q = np.frombuffer(p.as_py(), U), np.frombuffer(q.as_py(), U)
-                both = len(np.intersect1d(p, q, assume_unique=True))
-                near.append(100 * both >= SIMILARITY * (len(p) + len(q) - both))
-            return [a.filter(near), b.filter(near)]
-        return confirm
+        def with_first(first, ids, x, y):
+            near = [bool(len(next(_similar_sets([p], [q])))) for p, q in zip(x, y, strict=True)]
+            return [first.filter(near), ids.filter(near)]
+        return with_first
 
-    both = attach(attach(pairs, full.selectExpr("id AS a", "set AS x"), "a", "inner"), full.selectExpr("id AS b", "set AS y"), "b", "inner")
-    return map_batches(both.select("a", "b", "x", "y"), start, f"a {kind}, b {kind}").distinct()
+    large = full.filter(F.col("size") > BLOCK)
+    first = stored(large.filter("id = component").selectExpr("component", "set AS first"))
+    star = stored(map_batches(attach(large, first, "component", "inner").select("component", "id", "first", "set"),
+                              start, f"a {kind}, b {kind}"))
+    full = attach(full, star.select(F.col("b").alias("id"), F.lit(True).alias("settled")).distinct(), "id")
+    rest = _in_blocks(full.withColumn("settled", F.coalesce("settled", F.lit(False))), "component", "set", _similar_sets)
+    return star.filter("a < b").unionByName(rest)
 
 
 def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -191,22 +240,21 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     nodes = stored(_branch(signatures.withColumn("node", F.lit(0).cast("long")), roots=TREES))
     while True:
         inside = attach(nodes, groups, "id").withColumn("component", F.coalesce("component", "id"))
-        unsettled = stored(inside.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first"),
-                                                      F.min("component").alias("low"), F.max("component").alias("high"))
-                           .filter("low < high").drop("low", "high"))
-        members = stored(attach(nodes, unsettled, "node", "inner").join(signatures, "id"))
-        large = members.filter(F.col("size") > LEAF)
-        pairs = _compare_leaves(members.filter(F.col("size") <= LEAF)).unionByName(_compare_with_one(large, signatures)).distinct()
-        for side in ("a", "b"):
-            pairs = attach(pairs, groups.selectExpr(f"id AS {side}", f"component AS of_{side}"), side)
-        pairs = stored(pairs.filter("coalesce(of_a, a) != coalesce(of_b, b)").select("a", "b"))
-        found = stored(_confirm(pairs, docs))
-        if not found.isEmpty():
-            links = stored(links.unionByName(found))
-            groups = stored(components(links))
+        unsettled = stored(inside.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+                           .groupBy("node").agg(F.sum("n").alias("size"), F.max_by("component", "n").alias("major"),
+                                                (F.sum("n") - F.max("n")).alias("outside"), F.min("first").alias("first"))
+                           .filter("outside > 0"))
+        members = stored(attach(inside, unsettled, "node", "inner").join(signatures, "id")
+                         .withColumn("settled", F.col("component") == F.col("major")))
+        large = members.filter(F.col("outside") > LEAF)
+        found = stored(_in_blocks(members.filter(F.col("outside") <= LEAF), "node", "signature", _similar_signatures)
+                       .unionByName(_compare_with_one(large, signatures)).distinct())
+        links = stored(links.unionByName(found))
+        groups = stored(components(links))
         if large.isEmpty():
             break
         nodes = stored(_branch(large))
+    groups = stored(components(_confirm(groups, docs)))
 
     same = equal.filter("n > 1").select("set", F.col("id").alias("first"))
     found = attach(described.select("id", "n_shingles", "set"), stored(same), "set").withColumn("first", F.coalesce("first", "id"))

@@ -46,7 +46,9 @@ def made_up(rng):
     return list(enumerate(texts))
 
 
-def test_groups_equal_brute_force(spark):
+def test_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LEAF", 20)  # so that nodes branch and groups are split in blocks
+    monkeypatch.setattr(near_copies, "BLOCK", 32)
     rows = made_up(random.Random(11))
     got = find_near_copies(spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, size int"))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == brute_force(rows)
