@@ -6,12 +6,14 @@ windows mostly share one too and travel as one stretch of text, which keeps the
 shuffled rows at one for each hundred bytes.
 
 Stretches under a hash that occurs once hold no repeat. A stretch that occurs
-twice in full is repeated in full. Only stretches that differ from others of
-the same hash are compared window by window.
+twice in full is repeated in full. One example of each stretch that differs from
+others of the same hash is filed again under longer parts, and what is then still
+open is compared window by window.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -22,6 +24,7 @@ from shelfwise.llm.common import attach, map_batches, read_table, stored, text_o
 from shelfwise.llm.hashing import SpanHashes, U
 
 LENGTH = 400
+PARTS = (0.5, 0.9)  # length of the parts that windows are filed under, as a share of the window's
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -35,11 +38,10 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def stretches(data: np.ndarray, length: int, part: int) -> tuple[np.ndarray, ...]:
     """File, first and last window start, hash of the whole stretch and whether the part occurs in it again."""
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 5
-    part = length // 2
     width = length - part + 1
     spans = SpanHashes(data)
     parts = spans.windows(part)
@@ -57,52 +59,69 @@ def _bytes(text) -> np.ndarray:
     return np.frombuffer(text.as_buffer(), np.uint8) if text.as_py() else np.zeros(0, np.uint8)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Rows (key, spans) for each text (key, text) with repeats.
-
-    spans holds [first, last] window starts, possibly adjoining; a window that
-    starts there also starts somewhere else.
-    """
-    def cut():
-        def rows(keys, texts):
-            found = [stretches(_bytes(t), length) for t in texts]
-            at = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-            return [keys.take(at), *(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True))] \
-                if found else [keys] * 6
+def _stretches(texts: DataFrame, length: int, part: int) -> DataFrame:
+    """Stretches of the wanted spans of each text (key, text, wanted); weight is the number of times they are known to occur."""
+    def start():
+        def rows(keys, texts, wanted):
+            at, out = [], []
+            for i, (text, spans) in enumerate(zip(texts, wanted.to_pylist(), strict=True)):
+                data = _bytes(text)
+                for span in spans or [{"first": 0, "last": len(data) - length, "weight": 1}]:
+                    file, first, last, *rest = stretches(data[span["first"]:span["last"] + length], length, part)
+                    at.append(np.full(len(file), i))
+                    out.append((file, first + span["first"], last + span["first"], *rest, np.full(len(file), span["weight"])))
+            empty = np.zeros(0, np.int64)
+            return [keys.take(np.concatenate([empty, *at])), *(np.concatenate([empty, *x]) for x in zip(*out, strict=True))] \
+                if out else [keys] * 7
         return rows
 
-    pieces = stored(map_batches(docs, cut, "key long, file long, first long, last long, whole long, again long"))
-    whole = pieces.groupBy("file", "whole").agg(F.count(F.lit(1)).alias("times"), F.max("again").alias("again"),
-                                                 F.min(F.struct("key", "first", "last")).alias("one"))
-    files = stored(whole.groupBy("file").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("different"))
-                   .join(whole.filter("again > 0").select("file").distinct().withColumn("inner", F.lit(True)), "file", "left")
-                   .filter("n > 1 OR inner"))
-    whole = stored(attach(whole, files, "file", "inner"))
-    full = attach(pieces, whole.filter("times > 1").select("file", "whole"), ["file", "whole"], "inner").select("key", "first", "last")
+    return map_batches(texts, start, "key long, file long, first long, last long, whole long, again long, weight long")
 
-    # One example of each different stretch under a shared hash, window by window.
-    examples = whole.filter("different > 1 OR again > 0").select("one.*", (F.col("times") > 1).alias("known"))
-    wanted = stored(examples.groupBy("key").agg(F.collect_list(F.struct("first", "last", "known")).alias("wanted")))
 
-    def windows():
+def _windows(texts: DataFrame, length: int) -> DataFrame:
+    """Every window of the wanted spans of each text."""
+    def start():
         def rows(keys, texts, wanted):
-            key, start, known, code = [], [], [], []
-            for k, text, spans in zip(keys.to_pylist(), texts, wanted.to_pylist(), strict=True):
+            out = [[np.zeros(0, np.int64)] for _ in range(4)]
+            for key, text, spans in zip(keys.to_pylist(), texts, wanted.to_pylist(), strict=True):
                 data = _bytes(text)
                 for span in spans:
-                    hashes = SpanHashes(data[span["first"]:span["last"] + length]).windows(length)
-                    key.append(np.full(len(hashes), k))
-                    start.append(np.arange(span["first"], span["last"] + 1))
-                    known.append(np.full(len(hashes), span["known"]))
-                    code.append(hashes.view(np.int64))
-            return [np.concatenate(x) if x else [] for x in (key, start, known, code)]
+                    codes = SpanHashes(data[span["first"]:span["last"] + length]).windows(length).view(np.int64)
+                    for x, y in zip(out, (np.full(len(codes), key), np.arange(span["first"], span["last"] + 1),
+                                          np.full(len(codes), span["weight"]), codes), strict=True):
+                        x.append(y)
+            return [np.concatenate(x) for x in out]
         return rows
 
-    found = stored(map_batches(attach(docs, wanted, "key", "inner").select("key", "text", "wanted"), windows,
-                               "key long, start long, known boolean, code long").distinct())
-    again = found.groupBy("code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("code")
-    partly = attach(found.filter("NOT known"), stored(again), "code", "inner").selectExpr("key", "start AS first", "start AS last")
-    return full.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    return map_batches(texts, start, "key long, first long, weight long, code long")
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Rows (key, spans) for each text (key, text) with repeats.
+
+    spans holds first and last window starts, possibly adjoining; a window that
+    starts there also starts somewhere else.
+    """
+    texts = docs.withColumn("wanted", F.lit(None).cast("array<struct<first:long,last:long,weight:long>>"))
+    known = []
+    for share in PARTS:
+        pieces = stored(_stretches(texts, length, int(share * length)))
+        whole = pieces.groupBy("file", "whole").agg(
+            F.sum("weight").alias("times"), F.max("again").alias("again"),
+            F.min(F.struct("key", "first", "last", "weight")).alias("one"))
+        files = stored(whole.groupBy("file").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("different"), F.max("again").alias("inner"))
+                       .filter("n > 1 OR inner > 0"))
+        whole = stored(attach(whole, files, "file", "inner"))
+        known.append(attach(pieces.filter("weight = 1"), whole.filter("times > 1").select("file", "whole"), ["file", "whole"], "inner")
+                     .select("key", "first", "last"))
+        wanted = stored(whole.filter("different > 1 OR inner > 0")
+                        .select("one.key", F.struct("one.first", "one.last", F.least("times", F.lit(2)).alias("weight")).alias("span"))
+                        .groupBy("key").agg(F.collect_list("span").alias("wanted")))
+        texts = attach(docs, wanted, "key", "inner").select("key", "text", "wanted")
+    windows = stored(_windows(texts, length))
+    again = stored(windows.groupBy("code").agg(F.sum("weight").alias("n")).filter("n > 1").select("code"))
+    known.append(attach(windows.filter("weight = 1"), again, "code", "inner").selectExpr("key", "first", "first AS last"))
+    return reduce(DataFrame.unionByName, known).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
 def covered(size: int, spans: list, length: int) -> np.ndarray:
