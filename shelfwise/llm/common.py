@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import bounded
 from shelfwise.session import shared_dir, ship_package
 
 # A word is a run of characters other than ASCII white space.
@@ -74,12 +73,17 @@ def discard(*tables: DataFrame) -> None:
 
 
 def attach(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join stored one-row-per-key data to rows of any skew.
+    """Join a stored table, or columns and rows of one, to rows of any skew.
 
-    The table is broadcast if its measured size is under 32 MB. Otherwise both
-    sides are shuffled, and adaptive execution splits the partitions of hot keys.
+    The table is broadcast if its files are under 8 MB. Otherwise both sides are
+    shuffled, and adaptive execution splits the partitions of hot keys.
     """
-    return rows.join(bounded(table, max_rows=1_000_000, max_bytes=32 << 20), on=on, how=how)
+    folders = {f.rpartition("/")[0] for f in table.inputFiles()}
+    if len(folders) == 1:
+        files, at = _location(table.sparkSession, folders.pop())
+        if files.getContentSummary(at).getLength() < 8 << 20:
+            table = F.broadcast(table)
+    return rows.join(table, on=on, how=how)
 
 
 def text_or_empty(column: str) -> Column:

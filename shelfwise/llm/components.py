@@ -18,13 +18,11 @@ def components(links: DataFrame) -> DataFrame:
     gathered in one task.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct())
-    before = None
     while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
-        if state == before or not state[0]:
+        ends = edges.selectExpr("u AS id", "1 AS up", "0 AS down").unionByName(edges.selectExpr("v AS id", "0 AS up", "1 AS down"))
+        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 OR up + down > 1").isEmpty():
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
                 edges.select(F.col("v").alias("id"), F.col("v").alias("component"))).distinct()
-        before = state
         both = edges.unionByName(edges.selectExpr("v AS u", "u AS v"))
         lowest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
         large = attach(both, lowest, "u", "inner").filter("v > u").selectExpr("v AS u", "m AS v").distinct()
