@@ -52,7 +52,8 @@ def ratio_round(n, d, out_scale: int = 2, in_scale: int = 2, times: int = 1, out
     """Exact times * n / d rounded to out_scale places, halves away from zero.
 
     n and d may be integers or decimals with at most in_scale fractional
-    digits. Returns null when d is 0 or null.
+    digits. Returns null when d is 0 or null, or when the result does not fit out_type,
+    so that one odd row does not end a load.
     """
     nu = _unscaled(_col(n), in_scale) * F.lit(times)
     du = _unscaled(_col(d), in_scale)
@@ -63,7 +64,7 @@ def ratio_round(n, d, out_scale: int = 2, in_scale: int = 2, times: int = 1, out
     signed = F.when(negative & (nu != 0), -q).otherwise(q)
     val = (signed / F.lit(10**out_scale)).cast(f"decimal(38,{out_scale})")
     out = F.when(du != 0, val)
-    return out.cast(out_type) if out_type else out
+    return out.try_cast(out_type) if out_type else out
 
 
 def frac_cmp(n, d, op: str, k) -> Column:

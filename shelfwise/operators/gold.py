@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import bounded, join_small
 from shelfwise.operators.ordering import number_rows
-from shelfwise.operators.silver import promotion_days
+from shelfwise.operators.silver import day_span, promotion_days
 
 
 def surrogate_keys(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
@@ -94,7 +94,7 @@ def fact_inventory(silver_txns: DataFrame, dim_product: DataFrame, dim_date: Dat
     an equi-join on (product_id, date) against promotion days.
     """
     t = _resolved(silver_txns, dim_product, dim_date, dim_time, keep)
-    promos = promotion_days(silver_discounts).select(
+    promos = promotion_days(silver_discounts, day_span(dim_date, "date_value")).select(
         "product_id", F.col("day").alias("transaction_date"), "discount_pct",
         "discount_start_date", "discount_end_date", "discount_duration_days")
     f = t.join(bounded(promos), on=["product_id", "transaction_date"], how="left")

@@ -53,8 +53,9 @@ def check_foreign_keys(dim_supplier: DataFrame, dim_product: DataFrame, dim_date
     """Orphan count per declared foreign key; null references are not orphans."""
     def orphans(name, child, col, parent, pcol):
         keys = parent.select(F.col(pcol).alias(col)).distinct()
-        o = child.select(col).where(F.col(col).isNotNull()).join(keys, on=col, how="left_anti")
-        return o.agg(F.count(F.lit(1)).alias("orphan_rows")).select(F.lit(name).alias("fk_name"), "orphan_rows")
+        # rows per key first, so that only distinct keys are joined, however often one occurs
+        o = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")).join(keys, on=col, how="left_anti")
+        return o.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows")).select(F.lit(name).alias("fk_name"), "orphan_rows")
 
     parts = [
         orphans("dim_product.supplier_key", dim_product, "supplier_key", dim_supplier, "supplier_key"),
@@ -129,12 +130,14 @@ def overlapping_promotions(silver_discounts: DataFrame) -> DataFrame:
     Each promotion's covered days are matched with the start days of the
     product's promotions, an equi-join on (product, day) that forms each
     overlapping pair once (twice when both start together, then deduplicated)
-    and never forms a pair that does not overlap.
+    and never forms a pair that does not overlap. Days after the last start
+    match nothing and are left out.
     """
+    last_start = silver_discounts.agg(F.max("discount_start_date").alias("last_start"))
     cols = ["discount_start_date", "discount_end_date", "discount_pct"]
-    covered = silver_discounts.select(
+    covered = silver_discounts.crossJoin(F.broadcast(last_start)).select(
         "product_id", F.struct(*cols).alias("a"),
-        F.explode(F.sequence("discount_start_date", "discount_end_date")).alias("day"))
+        F.explode(F.sequence("discount_start_date", F.least("discount_end_date", "last_start"))).alias("day"))
     starts = silver_discounts.select("product_id", F.struct(*cols).alias("b"),
                                      F.col("discount_start_date").alias("day"))
     pairs = covered.join(starts, on=["product_id", "day"]).where(F.col("a") != F.col("b"))

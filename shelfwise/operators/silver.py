@@ -60,15 +60,15 @@ def supplier_rejects(raw: DataFrame, lo: int = LEAD_TIME_MIN, hi: int = LEAD_TIM
 def product_margins(products: DataFrame) -> DataFrame:
     """unit_margin = sell - purchase; margin_percentage = 100 * margin / sell (0 at sell 0).
 
-    Both are null when the purchase price is missing.
+    Both are null when the purchase price is missing, and each is when it does not fit its type.
     """
-    margin = (F.col("sell_price") - F.col("purchase_price")).cast("decimal(10,2)")
+    margin = (F.col("sell_price") - F.col("purchase_price")).try_cast("decimal(10,2)")
     pct = F.when(F.col("purchase_price").isNull(), F.lit(None)).when(
         F.col("sell_price") == 0, F.lit(0)).otherwise(
         ratio_round(margin, F.col("sell_price"), out_scale=2, times=100))
     return products.withColumns({
         "unit_margin": margin,
-        "margin_percentage": pct.cast("decimal(5,2)"),
+        "margin_percentage": pct.try_cast("decimal(5,2)"),
     })
 
 
@@ -138,19 +138,28 @@ def discount_rejects(raw: DataFrame, lo: int = DISCOUNT_MIN, hi: int = DISCOUNT_
     return validate_discounts(_normalised_discounts(raw), lo, hi).filter(F.col("reject_reason").isNotNull())
 
 
-def promotion_days(discounts: DataFrame) -> DataFrame:
-    """One row per promotion and day it covers (inclusive range).
+def day_span(dated: DataFrame, column: str) -> DataFrame:
+    """One row: the first and last date in a column."""
+    return dated.agg(F.min(column).alias("first_day"), F.max(column).alias("last_day"))
+
+
+def promotion_days(discounts: DataFrame, span: DataFrame) -> DataFrame:
+    """One row per promotion and day it covers (inclusive range) within the span.
+
+    The span, one row of day_span(), keeps an open-ended promotion from covering
+    days that no movement can have.
 
     Joining facts to this on (product_id, date) replaces a range join with an
     equi-join whose key also spreads a busy product over its days.
     """
-    return discounts.withColumn(
-        "day", F.explode(F.sequence("discount_start_date", "discount_end_date")))
+    start, end = F.greatest("discount_start_date", "first_day"), F.least("discount_end_date", "last_day")
+    return (discounts.crossJoin(F.broadcast(span)).filter(start <= end)
+            .withColumn("day", F.explode(F.sequence(start, end))).drop("first_day", "last_day"))
 
 
-def deepest_discount_by_day(discounts: DataFrame) -> DataFrame:
+def deepest_discount_by_day(discounts: DataFrame, span: DataFrame) -> DataFrame:
     """Greatest discount_pct per product and day among the promotions covering it."""
-    return (promotion_days(discounts)
+    return (promotion_days(discounts, span)
             .groupBy("product_id", "day")
             .agg(F.max("discount_pct").alias("active_discount_pct")))
 
@@ -210,15 +219,17 @@ def product_prices(products: DataFrame) -> DataFrame:
                     F.col("p.purchase_price").alias("purchase_price")))
 
 
-def transaction_financials(txns: DataFrame, products: DataFrame, discounts: DataFrame) -> DataFrame:
+def transaction_financials(txns: DataFrame, products: DataFrame, discounts: DataFrame,
+                           span: DataFrame | None = None) -> DataFrame:
     """Price movements: revenue net of the deepest active promotion, cost and gross profit.
 
     revenue = outflow * sell * (100 - d) / 100 rounded to cents (halves away
     from zero); cost = outflow * purchase; gross_profit = revenue - cost.
     Money is null for unknown products; cost and profit for unknown cost.
+    span: the days of txns, if a cheaper table than txns tells them.
     """
     priced = join_small(txns, product_prices(products), on="product_id", how="left")
-    disc = deepest_discount_by_day(discounts).withColumnRenamed("day", "transaction_date")
+    disc = deepest_discount_by_day(discounts, span or day_span(txns, "transaction_date")).withColumnRenamed("day", "transaction_date")
     priced = priced.join(disc, on=["product_id", "transaction_date"], how="left")
     d = F.coalesce("active_discount_pct", F.lit(0).cast("decimal(5,2)"))
     qty = F.col("outflow_qty").cast("decimal(10,0)")
@@ -245,7 +256,8 @@ def clean_transactions(latest: DataFrame) -> DataFrame:
 
 def silver_transactions(txns: DataFrame, products: DataFrame, discounts: DataFrame) -> DataFrame:
     """Latest versions, cleaned (ids trimmed and upper case, null quantities 0) and priced."""
-    priced = transaction_financials(clean_transactions(latest_versions(txns)), products, discounts)
+    priced = transaction_financials(clean_transactions(latest_versions(txns)), products, discounts,
+                                    day_span(txns, "transaction_date"))
     return priced.select(*TXN_COLUMNS, "revenue", "cost", "gross_profit")
 
 

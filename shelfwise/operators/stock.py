@@ -172,11 +172,14 @@ def current_stock(fact: DataFrame, dim_product: DataFrame, as_of: str,
 
 
 def _stock_at(days: DataFrame, as_of: str) -> DataFrame:
-    """Per product with movements on or before as_of: stock on hand and last sale date key."""
+    """Per product with movements: stock on hand and last sale date key, both at as_of.
+
+    A product that first moves later holds its opening stock.
+    """
     upto = F.col("date_key") <= date_key_of(as_of)
-    return (days.where(upto).groupBy("product_key").agg(
-        (F.max("opening_stock") + F.sum("day_net")).cast("bigint").alias("current_stock"),
-        F.max(F.when(F.col("max_outflow") > 0, F.col("date_key"))).alias("last_sale_key")))
+    return (days.groupBy("product_key").agg(
+        (F.max("opening_stock") + F.coalesce(F.sum(F.when(upto, F.col("day_net"))), F.lit(0))).cast("bigint").alias("current_stock"),
+        F.max(F.when(upto & (F.col("max_outflow") > 0), F.col("date_key"))).alias("last_sale_key")))
 
 
 def dead_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,

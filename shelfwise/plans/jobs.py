@@ -6,6 +6,7 @@ the previous tables readable and a rerun gives the same tables.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from shelfwise.operators import stock as ST
 from shelfwise.operators import suppliers as SU
 from shelfwise.plans.warehouse import GoldTables, Warehouse
 from shelfwise.sources.catalog import ensure_namespace, publish, read_table, refresh_layer
-from shelfwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, read_raw_folder
+from shelfwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, hadoop_path, path_exists, read_raw_folder
 
 
 def raw_ingest(spark: SparkSession, folder: str, root: str, namespace: str = "raw") -> DataFrame:
@@ -116,6 +117,26 @@ def analytics_views(spark: SparkSession, gold) -> DataFrame:
 LATEST_BUCKETS = 64
 
 
+def _create_bucketed(spark: SparkSession, name: str, location: str) -> None:
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMAS["inventory_transactions"])
+    spark.sql(f"CREATE TABLE {name} ({cols}, bucket int) USING parquet PARTITIONED BY (bucket) LOCATION '{location}'")
+
+
+def _recall_buckets(spark: SparkSession, name: str, folder: str) -> None:
+    """Enter a stored latest-version table in the catalog if its files exist and the catalog lacks it."""
+    if spark.catalog.tableExists(name.replace("`", "")) or not path_exists(spark, folder):
+        return
+    files, at = hadoop_path(spark, folder)
+    newest: dict[str, str] = {}
+    for version in sorted(v.getPath().toString() for v in files.listStatus(at)):
+        if path_exists(spark, f"{version}/_SUCCESS"):  # a write that was cut short does not count
+            newest |= {b.getPath().getName(): b.getPath().toString() for b in files.listStatus(hadoop_path(spark, version)[1]) if b.isDirectory()}
+    if newest:
+        _create_bucketed(spark, name, min(newest.values()).rpartition("/")[0])
+        for bucket, location in newest.items():
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION ({bucket}) LOCATION '{location}'")
+
+
 def merge_latest_versions(spark: SparkSession, batch: DataFrame, root: str, namespace: str = "raw",
                           table: str = "transactions_latest", buckets: int = LATEST_BUCKETS) -> DataFrame:
     """Upsert a batch of raw transaction records into the latest-version table.
@@ -127,17 +148,21 @@ def merge_latest_versions(spark: SparkSession, batch: DataFrame, root: str, name
     recorded_at; replaying a batch, or merging batches in any order, gives
     the same table. Each record lives in one bucket, so a reader never sees
     half of a merge for any record.
+
+    The catalog may forget the table when the application ends. Its files tell
+    which version of each bucket is the newest, so a later application goes on
+    from there.
     """
     ensure_namespace(spark, namespace, root)
     name = f"`{namespace}`.`{table}`"
     bucket = F.pmod(F.xxhash64("txn_id"), F.lit(buckets)).cast("int").alias("bucket")
     rows = S.latest_versions(batch.select(*S.TXN_COLUMNS))
-    version = f"{root}/{namespace}.db/{table}/v-{uuid.uuid4().hex}"
+    folder = f"{root}/{namespace}.db/{table}"
+    version = f"{folder}/v-{time.time_ns():020d}-{uuid.uuid4().hex}"
+    _recall_buckets(spark, name, folder)
     if not spark.catalog.tableExists(name.replace("`", "")):
         rows.select(*S.TXN_COLUMNS, bucket).write.partitionBy("bucket").parquet(version)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMAS["inventory_transactions"])
-        spark.sql(f"CREATE TABLE {name} ({cols}, bucket int) USING parquet PARTITIONED BY (bucket) "
-                  f"LOCATION '{version}'")
+        _create_bucketed(spark, name, version)
         spark.sql(f"MSCK REPAIR TABLE {name}")
         return read_table(spark, namespace, table).select(*S.TXN_COLUMNS)
     # at most `buckets` values

@@ -26,21 +26,21 @@ from shelfwise.plans import jobs as J
 from shelfwise.plans.replenish import DEFAULT_AS_OF, Replenishment
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.session import shared_dir
-from shelfwise.sources.raw import read_raw_folder
+from shelfwise.sources.raw import delivery_state, read_raw_folder
 
-_warehouses: dict[tuple, Warehouse] = {}
+_warehouses: dict[tuple, tuple[tuple, Warehouse]] = {}
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The assembled warehouse of a raw folder (one per session and folder).
+    """The assembled warehouse of a raw folder, built anew when a file in the folder has changed.
 
     Silver transactions and the fact are checkpointed on first use, so the
     queries of one application share one deduplication and pricing pass.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _warehouses:
-        _warehouses[key] = Warehouse.from_folder(spark, folder, materialize=True)
-    return _warehouses[key]
+    key, state = (spark.sparkContext.applicationId, folder.rstrip("/")), delivery_state(spark, folder)
+    if key not in _warehouses or _warehouses[key][0] != state:
+        _warehouses[key] = state, Warehouse.from_folder(spark, folder, materialize=True)
+    return _warehouses[key][1]
 
 
 def _tag(folder: str) -> str:

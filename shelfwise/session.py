@@ -68,22 +68,17 @@ def ship_package(spark: SparkSession) -> None:
 
     Pandas UDFs and stateful stream functions defined in the package are
     pickled by reference, so executors need the package itself, as
-    `spark-submit --py-files` would provide it. The zip is written under the
-    shared folder and distributed with SparkContext.addPyFile.
+    `spark-submit --py-files` would provide it. The driver zips it in a
+    temporary folder of its own, from which SparkContext.addPyFile sends it out.
     """
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
     import os
-    import uuid
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = f"{shared_dir(spark)}/shelfwise-py/{uuid.uuid4().hex}"
-    if out_dir.startswith("file:"):
-        out_dir = out_dir[len("file:"):]
-    os.makedirs(out_dir, exist_ok=True)
-    zpath = os.path.join(out_dir, "shelfwise.zip")
+    zpath = os.path.join(tempfile.mkdtemp(prefix="shelfwise-"), "shelfwise.zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg_dir):
             for f in files:

@@ -103,6 +103,36 @@ def raw_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) of a path in any store that Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, at = hadoop_path(spark, path)
+    return files.exists(at)
+
+
 def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All seven raw inputs of a delivery folder, as lazy DataFrames."""
-    return {t: read_raw(spark, raw_path(folder, t), t) for t in RAW_TABLES}
+    """All seven raw inputs of a delivery folder, as lazy DataFrames.
+
+    An input without a Parquet file is read from TABLE.csv, with a header row
+    and the columns in their declared order.
+    """
+    found = {}
+    for t in RAW_TABLES:
+        csv = f"{folder.rstrip('/')}/{t}.csv"
+        use_csv = not path_exists(spark, raw_path(folder, t)) and path_exists(spark, csv)
+        found[t] = ingest_csv(spark, csv, t) if use_csv else read_raw(spark, raw_path(folder, t), t)
+    return found
+
+
+def delivery_state(spark: SparkSession, folder: str) -> tuple:
+    """Names, sizes and times of the files in a delivery folder; it changes when a file does."""
+    files, at = hadoop_path(spark, folder)
+    found, listing = [], files.listFiles(at, True)
+    while listing.hasNext():
+        f = listing.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
