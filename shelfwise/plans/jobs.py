@@ -20,7 +20,7 @@ from shelfwise.operators import silver as S
 from shelfwise.operators import stock as ST
 from shelfwise.operators import suppliers as SU
 from shelfwise.plans.warehouse import GoldTables, Warehouse
-from shelfwise.sources.catalog import ensure_namespace, publish, read_table, refresh_layer
+from shelfwise.sources.catalog import ensure_namespace, read_table, refresh_layer, switch, write_version
 from shelfwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, hadoop_path, path_exists, read_raw_folder
 
 
@@ -50,29 +50,33 @@ def stored_silver(spark: SparkSession, namespace: str = "silver") -> dict[str, D
 
 def gold_refresh(spark: SparkSession, silver: dict[str, DataFrame], root: str,
                  namespace: str = "gold") -> DataFrame:
-    """Rebuild the star schema: dimensions first, then checks, then the fact; report six counts.
+    """Rebuild the star schema and report six counts.
 
-    Key, foreign-key and column checks, and the fact's reject list, are
-    published beside the tables.
+    All tables are written first, with the key, foreign-key and column checks and
+    the fact's reject list beside them. Only then do readers see them, together:
+    a run that stops earlier leaves the previous star schema in place.
     """
-    dims = {"dim_supplier": publish(spark, G.dim_supplier(silver["suppliers"]), namespace, "dim_supplier", root)}
-    dims["dim_product"] = publish(spark, G.dim_product(silver["products"], dims["dim_supplier"]),
-                                  namespace, "dim_product", root)
-    dims["dim_date"] = publish(spark, G.dim_date(silver["calendar"]), namespace, "dim_date", root)
-    dims["dim_time"] = publish(spark, G.dim_time(silver["transactions"]), namespace, "dim_time", root)
-    dims["dim_warehouse"] = publish(spark, G.dim_warehouse(silver["transactions"]), namespace, "dim_warehouse", root)
-    g = GoldTables(spark, {**dims, "fact_inventory_daily": None})
-    fact = G.fact_inventory(silver["transactions"], g.dim_product, g.dim_date, g.dim_time, silver["discounts"])
+    ensure_namespace(spark, namespace, root)
+    versions: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        table, versions[name] = write_version(df, namespace, name, root)
+        return table
+
+    dims = {"dim_supplier": write("dim_supplier", G.dim_supplier(silver["suppliers"]))}
+    dims["dim_product"] = write("dim_product", G.dim_product(silver["products"], dims["dim_supplier"]))
+    dims["dim_date"] = write("dim_date", G.dim_date(silver["calendar"]))
+    dims["dim_time"] = write("dim_time", G.dim_time(silver["transactions"]))
+    dims["dim_warehouse"] = write("dim_warehouse", G.dim_warehouse(silver["transactions"]))
+    fact = G.fact_inventory(silver["transactions"], dims["dim_product"], dims["dim_date"], dims["dim_time"], silver["discounts"])
     # sorted by day within files, so date filters skip row groups by their min/max statistics
-    fact = publish(spark, fact.sortWithinPartitions("date_key", "product_key"), namespace,
-                   "fact_inventory_daily", root)
-    rejects = G.fact_load_rejects(silver["transactions"], g.dim_product, g.dim_date, g.dim_time)
-    publish(spark, rejects, namespace, "fact_load_rejects", root)
-    publish(spark, Q.check_primary_keys(dims), namespace, "check_primary_keys", root)
-    publish(spark, Q.check_foreign_keys(dims["dim_supplier"], dims["dim_product"], dims["dim_date"],
-                                        dims["dim_time"], fact), namespace, "check_foreign_keys", root)
+    fact = write("fact_inventory_daily", fact.sortWithinPartitions("date_key", "product_key"))
+    write("fact_load_rejects", G.fact_load_rejects(silver["transactions"], dims["dim_product"], dims["dim_date"], dims["dim_time"]))
+    write("check_primary_keys", Q.check_primary_keys(dims))
+    write("check_foreign_keys", Q.check_foreign_keys(dims["dim_supplier"], dims["dim_product"], dims["dim_date"], dims["dim_time"], fact))
     strict = {k: dims[k] for k in ["dim_supplier", "dim_product", "dim_date", "dim_time"]}
-    publish(spark, Q.check_columns({**strict, "fact_inventory_daily": fact}), namespace, "check_columns", root)
+    write("check_columns", Q.check_columns({**strict, "fact_inventory_daily": fact}))
+    switch(spark, namespace, versions)
     return Q.load_counts({
         "silver_transactions": silver["transactions"],
         "gold_fact_rows": fact,

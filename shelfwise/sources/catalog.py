@@ -22,21 +22,30 @@ def _table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
     return spark.catalog.tableExists(f"`{namespace}`.`{table}`")
 
 
+def write_version(df: DataFrame, namespace: str, table: str, root: str) -> tuple[DataFrame, str]:
+    """Write df as a new version of namespace.table, unseen by readers; return a scan of it and its folder."""
+    version = f"{root}/{namespace}.db/{table}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format("parquet").save(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version), version
+
+
+def switch(spark: SparkSession, namespace: str, versions: dict[str, str]) -> None:
+    """Make written versions the current ones of their tables."""
+    for table, version in versions.items():
+        name = f"`{namespace}`.`{table}`"
+        if _table_exists(spark, namespace, table):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            spark.sql(f"REFRESH TABLE {name}")
+        else:
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
+
+
 def publish(spark: SparkSession, df: DataFrame, namespace: str, table: str, root: str) -> DataFrame:
     """Write df as a new version of namespace.table and make it the current one.
 
     Returns a scan of the published table.
     """
-    ensure_namespace(spark, namespace, root)
-    version = f"{root}/{namespace}.db/{table}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format("parquet").save(version)
-    name = f"`{namespace}`.`{table}`"
-    if _table_exists(spark, namespace, table):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
-    return spark.table(name)
+    return refresh_layer(spark, namespace, {table: df}, root)[table]
 
 
 def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
@@ -44,6 +53,10 @@ def read_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
 
 
 def refresh_layer(spark: SparkSession, namespace: str, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Create the namespace if missing, replace each table, and return scans of the published tables."""
+    """Write all tables, then switch to them, and return scans of the published tables.
+
+    A run that stops while it writes leaves every table of the layer as it was.
+    """
     ensure_namespace(spark, namespace, root)
-    return {name: publish(spark, df, namespace, name, root) for name, df in tables.items()}
+    switch(spark, namespace, {name: write_version(df, namespace, name, root)[1] for name, df in tables.items()})
+    return {name: read_table(spark, namespace, name) for name in tables}

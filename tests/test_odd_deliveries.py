@@ -69,3 +69,19 @@ def test_merges_of_separate_applications_add_up(spark, tmp_path):
         stored = J.merge_latest_versions(spark, batch, root, "raw_recall_t", buckets=4)
         assert {r.txn_id: r.outflow_qty for r in stored.collect()} == {**{i: 0 for i in range(1, k + 1)}, 9: k}
         spark.sql("DROP TABLE raw_recall_t.transactions_latest")  # as when the application ends
+
+
+def test_a_stopped_gold_refresh_leaves_the_old_star_schema(spark, tmp_path, monkeypatch):
+    silver = lambda name: warehouse(spark, products_bronze=[product("A", name=name)], suppliers_bronze=[supplier()],
+                                    inventory_transactions=[txn(1, "A", "2025-01-01", qty_out=1)]).silver_tables()
+    J.gold_refresh(spark, silver("Tea"), str(tmp_path), "gold_stop_t")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(J.G, "fact_inventory", stop)
+    try:
+        J.gold_refresh(spark, silver("Soap"), str(tmp_path), "gold_stop_t")
+    except RuntimeError:
+        pass
+    assert [r.product_name for r in J.stored_gold(spark, "gold_stop_t").dim_product.collect()] == ["Tea"]
