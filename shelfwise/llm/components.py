@@ -31,3 +31,13 @@ def components(links: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         previous, edges = edges, stored(small.select("e.*").filter("u > v").distinct())
         discard(previous)
+
+
+def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored groups (id, component) after further links (a, b); only links between different groups are worked on."""
+    for side in ("a", "b"):
+        links = attach(links, groups.selectExpr(f"id AS {side}", f"component AS of_{side}"), side)
+    new = stored(components(links.selectExpr("coalesce(of_a, a) AS a", "coalesce(of_b, b) AS b")))
+    moved = attach(groups, new.selectExpr("id AS component", "component AS into"), "component")
+    fresh = attach(new, groups.select("id"), "id", "left_anti")
+    return stored(moved.selectExpr("id", "coalesce(into, component) AS component").unionByName(fresh.select("id", "component")))

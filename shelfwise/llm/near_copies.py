@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import attach, map_batches, read_table, stored, text_or_empty, type_of
-from shelfwise.llm.components import components
+from shelfwise.llm.components import components, merge_groups
 from shelfwise.llm.hashing import SpanHashes, U, mix
 
 SHINGLE = 5
 SIMILARITY = 75  # per cent of the union
 TREES = 12
 HASHES = 64  # min-wise hash functions to choose from
-LEAF = 1024  # most documents outside the largest group of a node that is compared exhaustively
+LEAF = 2048  # most documents outside the largest group of a node that is compared exhaustively
 BLOCK = 512  # documents of a node or group that one comparison takes
 LIKELY = 33  # equal values of 64 that make a pair a candidate; at a similarity of 0.75 fewer occur once in 100,000
 
@@ -234,8 +234,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.min("id").alias("id"), F.first("signature").alias("signature"), F.count(F.lit(1)).alias("n"))
     equal = stored(equal)
     signatures = equal.select("id", "signature")
-    links = equal.selectExpr("id AS a", "id AS b").limit(0)
-    groups = links.selectExpr("a AS id", "b AS component")
+    groups = stored(equal.selectExpr("id", "id AS component").limit(0))
 
     nodes = stored(_branch(signatures.withColumn("node", F.lit(0).cast("long")), roots=TREES))
     while True:
@@ -249,8 +248,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         large = members.filter(F.col("outside") > LEAF)
         found = stored(_in_blocks(members.filter(F.col("outside") <= LEAF), "node", "signature", _similar_signatures)
                        .unionByName(_compare_with_one(large, signatures)).distinct())
-        links = stored(links.unionByName(found))
-        groups = stored(components(links))
+        if not found.isEmpty():
+            groups = merge_groups(groups, found)
         if large.isEmpty():
             break
         nodes = stored(_branch(large))
