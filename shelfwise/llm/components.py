@@ -2,42 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import attach, discard, stored
+from shelfwise.llm.common import attach, stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Rows (id, component) for every id in the links (a, b); the component is its smallest id.
-
-    Each round links the larger neighbours of every id to its smallest
-    neighbour, then its smaller ones, until only stars are left. The rounds
-    grow with the logarithm of the longest path. Neighbours are reduced to
-    their minimum before they are joined, so an id with many links is never
-    gathered in one task.
+    """Rows (id, component, size) for every id linked to another; the component is its smallest id.
+
+    In each round every id moves to its lowest neighbour, if that is lower than
+    itself, and links are drawn anew between the places moved to. The first
+    round orders by id, which ends stars at once; later ones order at random, so
+    that long paths shrink by a constant share. Neighbours are reduced to their
+    minimum before they are joined, so an id with many links is never gathered
+    in one task.
     """
+    def ranked(column: str, turn: int) -> Column:
+        return F.struct(F.xxhash64(column, F.lit(turn)) if turn else F.lit(0), F.col(column).alias("id"))
+
     edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct())
-    while True:
-        ends = edges.selectExpr("u AS id", "1 AS up", "0 AS down").unionByName(edges.selectExpr("v AS id", "0 AS up", "1 AS down"))
-        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 OR up + down > 1").isEmpty():
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("id"), F.col("v").alias("component"))).distinct()
+    places, turn = None, 0
+    while places is None or not edges.isEmpty():
         both = edges.unionByName(edges.selectExpr("v AS u", "u AS v"))
-        lowest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
-        large = attach(both, lowest, "u", "inner").filter("v > u").selectExpr("v AS u", "m AS v").distinct()
-        lowest = stored(large.groupBy("u").agg(F.min("v").alias("m")))
-        small = attach(large, lowest, "u", "inner").select(
-            F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        previous, edges = edges, stored(small.select("e.*").filter("u > v").distinct())
-        discard(previous)
-
-
-def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The stored groups (id, component) after further links (a, b); only links between different groups are worked on."""
-    for side in ("a", "b"):
-        links = attach(links, groups.selectExpr(f"id AS {side}", f"component AS of_{side}"), side)
-    new = stored(components(links.selectExpr("coalesce(of_a, a) AS a", "coalesce(of_b, b) AS b")))
-    moved = attach(groups, new.selectExpr("id AS component", "component AS into"), "component")
-    fresh = attach(new, groups.select("id"), "id", "left_anti")
-    return stored(moved.selectExpr("id", "coalesce(into, component) AS component").unionByName(fresh.select("id", "component")))
+        lowest = both.groupBy("u").agg(F.min(ranked("v", turn)).alias("v"))
+        lowest = stored(lowest.select("u", F.least(ranked("u", turn), "v")["id"].alias("into")))
+        for side in ("u", "v"):
+            edges = attach(edges, lowest.selectExpr(f"u AS {side}", f"into AS {side}_into"), side)
+        edges = stored(edges.select(F.greatest("u_into", "v_into").alias("u"), F.least("u_into", "v_into").alias("v"))
+                       .filter("u > v").distinct())
+        if places is None:
+            places = lowest.withColumnRenamed("u", "id")
+        else:
+            places = attach(places, lowest.selectExpr("u AS into", "into AS next"), "into").selectExpr("id", "coalesce(next, into) AS into")
+        turn += 1
+    names = stored(places.groupBy("into").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size")))
+    return attach(places, names, "into", "inner").select("id", "component", "size")

@@ -7,11 +7,10 @@ each. Similar sets keep choosing the same children. Small nodes are compared
 exhaustively by signatures; larger ones branch on.
 
 The result is groups of linked documents, so no list of all similar pairs is
-ever made. A comparison returns only as many links as connect what it found,
-and documents known to be connected are not compared again: a node counts as
-small if few of its documents are outside its largest group. In large nodes all
-documents are first compared with one of them, which connects most of a large
-group of copies at once.
+ever made. All documents of a node are first compared with one of them, which
+settles most of a large group of copies at once. A node counts as small if few
+of its documents are unsettled; these are compared with all others, and a
+comparison returns only as many links as connect what it found.
 
 The groups found by signatures are a superset of the true ones. Each is then
 split by comparing the full sets within it.
@@ -19,6 +18,7 @@ split by comparing the full sets within it.
 
 from __future__ import annotations
 
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import attach, map_batches, read_table, stored, text_or_empty, type_of
-from shelfwise.llm.components import components, merge_groups
+from shelfwise.llm.components import components
 from shelfwise.llm.hashing import SpanHashes, U, mix
 
 SHINGLE = 5
 SIMILARITY = 75  # per cent of the union
 TREES = 12
 HASHES = 64  # min-wise hash functions to choose from
-LEAF = 2048  # most documents outside the largest group of a node that is compared exhaustively
+LEAF = 2048  # most unsettled documents of a node that is compared exhaustively
 BLOCK = 512  # documents of a node or group that one comparison takes
 LIKELY = 33  # equal values of 64 that make a pair a candidate; at a similarity of 0.75 fewer occur once in 100,000
 
@@ -83,8 +83,8 @@ def _describe(docs: DataFrame) -> DataFrame:
     return map_batches(docs, start, f"id {type_of(docs, 'id')}, n_shingles long, set binary, signature binary")
 
 
-def _matrix(signatures) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, HASHES)
+def _matrix(signatures, kind: type = np.uint16) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), kind).reshape(-1, HASHES)
 
 
 def _choose(node: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,20 +98,42 @@ def _choose(node: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _branch(members: DataFrame, roots: int = 0) -> DataFrame:
-    """(node, id) of the children that members (node, id, signature) choose; with roots, of as many new trees."""
+    """(node, id, signature) in the children that members (node, id, signature) choose.
+
+    With roots, documents (id, signature) enter as many new trees. Their children
+    depend on all 32 bits of a value; from there on signatures have 16.
+    """
     def start():
-        def branch(node, ids, signatures):
-            values = _matrix(signatures)
+        def branch(*columns):
+            ids, signatures = columns[-2:]
             if roots:
+                values = _matrix(signatures, np.uint32)
                 at = np.repeat(np.arange(len(values)), roots)
                 node = np.tile(mix(np.arange(roots, dtype=U) + U(77)), len(values))
             else:
-                at, node = np.arange(len(values)), np.asarray(node).view(U)
+                values = _matrix(signatures)
+                at, node = np.arange(len(values)), np.asarray(columns[0]).view(U)
             rows, children = _choose(node, values[at])
-            return [children.view(np.int64), ids.take(at[rows])]
+            short = [x.tobytes() for x in values.astype(np.uint16)]
+            return [children.view(np.int64), ids.take(at[rows]), [short[i] for i in at[rows]]]
         return branch
 
-    return map_batches(members.select("node", "id", "signature"), start, f"node long, id {type_of(members, 'id')}")
+    return map_batches(members, start, f"node long, id {type_of(members, 'id')}, signature binary")
+
+
+def _settle(nodes: DataFrame) -> DataFrame:
+    """Members of nodes of two or more, with the node's first document, and settled, true if they are like it."""
+    kind = type_of(nodes, "id")
+    firsts = stored(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("id", "signature")).alias("first"))
+                    .filter("size > 1").selectExpr("node", "size", "first.id AS first", "first.signature AS like"))
+
+    def start():
+        def compare(node, ids, signatures, size, first, like):
+            return [node, ids, signatures, size, first, (_matrix(signatures) == _matrix(like)).sum(1) >= LIKELY]
+        return compare
+
+    return stored(map_batches(attach(nodes, firsts, "node", "inner").select("node", "id", "signature", "size", "first", "like"),
+                              start, f"node long, id {kind}, signature binary, size long, first {kind}, settled boolean"))
 
 
 def _connect(left: list, right: list, hits) -> tuple[list, list]:
@@ -129,17 +151,20 @@ def _connect(left: list, right: list, hits) -> tuple[list, list]:
 
 
 def _in_blocks(members: DataFrame, key: str, value: str, similar) -> DataFrame:
-    """Links between the documents outside a group's largest part and all its documents.
+    """Links between the unsettled documents of a group and all its documents.
 
-    members: key, id, value, size, and settled, true in the largest part.
-    similar(values, others) yields the indices of values similar to each other.
+    members: key, id, value, size and settled. similar(values, others) yields
+    the indices of values similar to each other.
     """
     kind = type_of(members, "id")
-    listed = F.sort_array(F.collect_list(F.struct("id", value)))  # one list keeps ids and values aligned
-    of_size = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK))
-    blocks = members.withColumn("block", of_size)
-    few = blocks.filter("NOT settled").groupBy(key, "block").agg(listed.alias("few")).drop("block")
-    every = blocks.groupBy(key, "block").agg(listed.alias("every"))
+    blocks = members.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)))
+    # One list keeps ids, values and flags aligned.
+    blocks = stored(blocks.groupBy(key, "block").agg(
+        F.max("size").alias("size"), F.sort_array(F.collect_list(F.struct("id", value, "settled"))).alias("every"))
+        .withColumn("few", F.filter("every", lambda x: ~x["settled"])))
+    several = blocks.filter(F.col("size") > BLOCK)
+    pairs = blocks.filter(F.col("size") <= BLOCK).select("every", "few").unionByName(
+        several.select(key, "every").join(several.filter("size(few) > 0").select(key, "few"), key).select("every", "few"))
 
     def start():
         def compare(ids, values, others, other_values):
@@ -150,7 +175,7 @@ def _in_blocks(members: DataFrame, key: str, value: str, similar) -> DataFrame:
             return [a, b]
         return compare
 
-    return map_batches(every.join(few, key).selectExpr("few.id AS p", f"few.{value} AS q", "every.id AS r", f"every.{value} AS s"),
+    return map_batches(pairs.filter("size(few) > 0").selectExpr("every.id AS p", f"every.{value} AS q", "few.id AS r", f"few.{value} AS s"),
                        start, f"a {kind}, b {kind}")
 
 
@@ -175,32 +200,30 @@ def _similar_sets(values, others):
         yield np.flatnonzero(100 * both >= SIMILARITY * (sizes + len(other) - both))
 
 
-def _compare_with_one(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Likely pairs of each document in a large node and the node's first one."""
-    kind = type_of(members, "id")
-    first = signatures.select(F.col("id").alias("first"), F.col("signature").alias("first_signature"))
-
-    def start():
-        def compare(a, b, x, y):
-            near = (_matrix(x) == _matrix(y)).sum(1) >= LIKELY
-            return [a.filter(near), b.filter(near)]
-        return compare
-
-    pairs = attach(members.filter("id > first").select("first", "id", "signature").distinct(), first, "first", "inner")
-    return map_batches(pairs.select("first", "id", "first_signature", "signature"), start, f"a {kind}, b {kind}")
+def _likely_links(signatures: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all documents (id, signature) whose signatures meet and agree in some tree."""
+    links, nodes = [], _branch(signatures, roots=TREES)
+    while True:
+        members = _settle(nodes)
+        links.append(members.filter("settled AND id > first").selectExpr("first AS a", "id AS b"))
+        open_nodes = stored(members.filter("NOT settled").groupBy("node").agg(F.count(F.lit(1)).alias("unsettled")))
+        members = attach(members, open_nodes, "node", "inner")
+        links.append(stored(_in_blocks(members.filter(F.col("unsettled") <= LEAF), "node", "signature", _similar_signatures)))
+        large = members.filter(F.col("unsettled") > LEAF)
+        if open_nodes.filter(F.col("unsettled") > LEAF).isEmpty():
+            return reduce(DataFrame.unionByName, links)
+        nodes = _branch(large.select("node", "id", "signature"))
 
 
 def _confirm(groups: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the documents (id, component) whose full sets are similar enough."""
+    """Links (a, b) that connect the documents (id, component, size) whose full sets are similar enough."""
     kind = type_of(groups, "id")
 
     def sets():
-        return lambda ids, components, texts: [ids, components, [shingles(t.as_py()).tobytes() for t in texts]]
+        return lambda ids, components, size, texts: [ids, components, size, [shingles(t.as_py()).tobytes() for t in texts]]
 
-    full = stored(map_batches(attach(docs, groups, "id", "inner").select("id", "component", "text"), sets,
-                              f"id {kind}, component {kind}, set binary").filter("length(set) > 0"))
-    sizes = stored(full.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
-    full = attach(full, sizes, "component", "inner")
+    full = stored(map_batches(attach(docs, groups, "id", "inner").select("id", "component", "size", "text"), sets,
+                              f"id {kind}, component {kind}, size long, set binary").filter("length(set) > 0"))
 
     def start():
         def with_first(first, ids, x, y):
@@ -233,27 +256,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     equal = described.filter("id IS NOT NULL AND n_shingles > 0").groupBy("set").agg(
         F.min("id").alias("id"), F.first("signature").alias("signature"), F.count(F.lit(1)).alias("n"))
     equal = stored(equal)
-    signatures = equal.select("id", "signature")
-    groups = stored(equal.selectExpr("id", "id AS component").limit(0))
-
-    nodes = stored(_branch(signatures.withColumn("node", F.lit(0).cast("long")), roots=TREES))
-    while True:
-        inside = attach(nodes, groups, "id").withColumn("component", F.coalesce("component", "id"))
-        unsettled = stored(inside.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
-                           .groupBy("node").agg(F.sum("n").alias("size"), F.max_by("component", "n").alias("major"),
-                                                (F.sum("n") - F.max("n")).alias("outside"), F.min("first").alias("first"))
-                           .filter("outside > 0"))
-        members = stored(attach(inside, unsettled, "node", "inner").join(signatures, "id")
-                         .withColumn("settled", F.col("component") == F.col("major")))
-        large = members.filter(F.col("outside") > LEAF)
-        found = stored(_in_blocks(members.filter(F.col("outside") <= LEAF), "node", "signature", _similar_signatures)
-                       .unionByName(_compare_with_one(large, signatures)).distinct())
-        if not found.isEmpty():
-            groups = merge_groups(groups, found)
-        if large.isEmpty():
-            break
-        nodes = stored(_branch(large))
-    groups = stored(components(_confirm(groups, docs)))
+    likely = stored(components(_likely_links(equal.select("id", "signature"))))
+    groups = stored(components(_confirm(likely, docs)).drop("size"))
 
     same = equal.filter("n > 1").select("set", F.col("id").alias("first"))
     found = attach(described.select("id", "n_shingles", "set"), stored(same), "set").withColumn("first", F.coalesce("first", "id"))
