@@ -240,8 +240,8 @@ def transaction_financials(txns: DataFrame, products: DataFrame, discounts: Data
         "gross_profit", (F.col("revenue") - F.col("cost")).cast("decimal(18,2)"))
 
 
-def clean_transactions(latest: DataFrame) -> DataFrame:
-    """Ids, slots and warehouses trimmed and upper case; null quantities 0."""
+def clean_transactions(latest: DataFrame, *keep: str) -> DataFrame:
+    """Ids, slots and warehouses trimmed and upper case; null quantities 0. keep: further columns to carry along."""
     return latest.select(
         "txn_id",
         clean_id("product_id").alias("product_id"),
@@ -250,7 +250,7 @@ def clean_transactions(latest: DataFrame) -> DataFrame:
         clean_id("warehouse_id").alias("warehouse_id"),
         F.coalesce("inflow_qty", F.lit(0)).alias("inflow_qty"),
         F.coalesce("outflow_qty", F.lit(0)).alias("outflow_qty"),
-        "recorded_at",
+        "recorded_at", *keep,
     )
 
 

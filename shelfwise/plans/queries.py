@@ -17,6 +17,7 @@ from shelfwise.operators import demand_model as DM
 from shelfwise.operators import forecast as FC
 from shelfwise.operators import promotions as P
 from shelfwise.operators import quality as Q
+from shelfwise.operators import reconciliation as RC
 from shelfwise.operators import replenishment as R
 from shelfwise.operators import reports as RP
 from shelfwise.operators import sketches as SK
@@ -178,6 +179,16 @@ def raw_duplicate_report(spark, folder):
     return Q.raw_duplicate_report(warehouse(spark, folder).raw)
 
 
+def load_reconciliation(spark, folder):
+    w = warehouse(spark, folder)
+    return RC.load_reconciliation(w.raw["inventory_transactions"], w.silver_transactions, w.dim_product, w.dim_date, w.dim_time, w.fact)
+
+
+def month_close_restatement(spark, folder):
+    w = warehouse(spark, folder)
+    return RC.month_close_restatement(w.raw["inventory_transactions"], w.silver_products, w.silver_discounts)
+
+
 # ---------------------------------------------------------------- analytics
 
 def abc_classification(spark, folder):
