@@ -92,11 +92,6 @@ def silver_products(raw: DataFrame, category_map: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def label_categories(products: DataFrame, category_map: DataFrame) -> DataFrame:
-    """Add category_name from the category lookup (null for unknown codes)."""
-    return join_small(products, category_map.select("category", "category_name"), on="category", how="left")
-
-
 # ---------------------------------------------------------------- discounts
 
 def _normalised_discounts(raw: DataFrame) -> DataFrame:
@@ -259,15 +254,3 @@ def silver_transactions(txns: DataFrame, products: DataFrame, discounts: DataFra
     priced = transaction_financials(clean_transactions(latest_versions(txns)), products, discounts,
                                     day_span(txns, "transaction_date"))
     return priced.select(*TXN_COLUMNS, "revenue", "cost", "gross_profit")
-
-
-def fill_nulls(df: DataFrame, quantities: list[str], texts: list[str]) -> DataFrame:
-    """Null quantities become 0 and null descriptive text UNKNOWN; keys are left alone."""
-    return df.fillna(0, subset=quantities).fillna(UNKNOWN, subset=texts)
-
-
-def normalize_text(df: DataFrame, trim: list[str], upper: list[str]) -> DataFrame:
-    """Trim the `trim` columns; trim and upper-case the `upper` columns."""
-    return df.withColumns({**{c: clean_text(c) for c in trim}, **{c: clean_id(c) for c in upper}})
-
-
