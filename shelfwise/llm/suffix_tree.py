@@ -1,36 +1,39 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree's states are contexts of up to three symbols. A context is kept if it
-is frequent and if the symbols that follow it diverge from those that follow its
-shorter suffix. Each token is scored in the state of the longest kept suffix of
+occurs often enough and if the symbols that follow it diverge from those that follow
+its shorter suffix. Each token is scored in the state of the longest kept suffix of
 what precedes it, whose distribution is smoothed by that of the next shorter one.
 
-Frequent words are symbols of their own. All others are grouped by their ending;
-such a word has the probability of its group, times its own share of the group.
-Only the tree is copied to all tasks: minimum frequencies bound its size, whatever
-the size of the corpus. Word counts, which grow with it, are joined.
+Words that occur often enough are symbols of their own. All others are grouped by
+their ending; such a word has the probability of its group, times its own share of
+the group. What is often enough is a fixed number, so the tree grows with the corpus.
+No task holds the whole tree: each chunk of texts asks for the counts of its own
+sequences, level by level, and for its own contexts that are states.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import WORD, ascii_lower, map_batches, read_table, stored, text_or_empty, type_of
+from shelfwise.llm.common import WORD, ascii_lower, discard, map_batches, read_table, stored, text_or_empty, type_of
 
-FREQUENT = 1e-3  # share of all tokens from which a word is a symbol: 1000 at most
-CONTEXT = 5e-4  # share of all positions from which longer contexts are tried: 2000 of each length at most
+MIN_COUNT = 50  # occurrences from which a word is a symbol and a context is tried
 DEPTH = 3
 GROUPS = 256
 SMOOTHING = 20.0  # weight of the shorter context, in tokens
-CHUNK = 16 << 20  # characters of text that are counted together
+CHUNK = 4 << 20  # characters of text that are counted together
+PART = 1 << 21  # tokens of the corpus for each part in which sequences are counted
 END = 0  # hash that stands for the end of a text
+STEP = np.uint64(0x9E3779B97F4A7C15)
+UNIT = 1e6  # gains are rounded to millionths, so that their sums are exact in any order
 
 
 def group_of(word: str) -> int:
@@ -77,127 +80,149 @@ def chunk_texts(docs: DataFrame) -> DataFrame:
                                     "tokens binary, words array<long>, groups array<int>, counts array<long>")
 
 
-@dataclass
-class Tree:
-    """Symbols and kept contexts; small enough to travel with every task."""
-
-    words: np.ndarray  # sorted hashes of the frequent words; a word's symbol is its place here
-    group_mass: np.ndarray  # for each group, its tokens and its different words
-    contexts: list[np.ndarray]  # for each length from 2, sorted codes of the contexts that were tried
-    states: list[np.ndarray]  # for each length from 0, log10 probabilities: context by next symbol
-    kept: list[np.ndarray]  # for each length from 0, whether a context is a state
-
-    def symbols(self, words: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, len(self.words) + groups)
-
-    @property
-    def n_symbols(self) -> int:
-        return len(self.words) + GROUPS
-
-    def context(self, symbols: np.ndarray, place: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions that have `length` symbols before them in their text, and the code of those."""
-        at = np.flatnonzero(place >= length)
-        code = np.zeros(len(at), np.int64)
-        for k in range(length, 0, -1):
-            code = code * self.n_symbols + symbols[at - k]
-        return at, code
-
-    def rows(self, code: np.ndarray, length: int) -> np.ndarray:
-        """Row of each context in states[length], -1 if it has none."""
-        if length == 1:
-            return code
-        known = self.contexts[length - 2]
-        if not len(known):
-            return np.full(len(code), -1)
-        at = np.minimum(np.searchsorted(known, code), len(known) - 1)
-        return np.where(known[at] == code, at, -1)
-
-    def score(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol in the longest kept state."""
-        out = self.states[0][0][symbols].astype(float)
-        for length in range(1, len(self.states)):
-            at, code = self.context(symbols, place, length)
-            row = self.rows(code, length)
-            use = (row >= 0) & self.kept[length][row]
-            out[at[use]] = self.states[length][row[use], symbols[at[use]]]
-        return out
-
-    def add(self, counts: np.ndarray, parents: np.ndarray) -> None:
-        """Add the contexts of the next length, given what follows each and the row of its shorter suffix."""
-        above = 10.0 ** self.states[-1][parents]
-        n = counts.sum(1, keepdims=True)
-        smooth = (counts + SMOOTHING * above) / (n + SMOOTHING)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.where(counts > 0, counts * np.log(counts / np.maximum(n, 1) / above), 0).sum(1)
-        # As many nats as free parameters: what a random sample of the parent's distribution rarely reaches.
-        keep = gain > (counts > 0).sum(1)
-        self.states.append(np.log10(smooth).astype(np.float32))
-        self.kept.append(keep)
-
-
-def places(lengths: np.ndarray) -> np.ndarray:
-    """Place of each token in its text."""
-    starts = np.cumsum(lengths) - lengths
-    return np.arange(lengths.sum()) - np.repeat(starts, lengths)
-
-
-def _followers(chunks: DataFrame, tree: Tree, length: int) -> DataFrame:
-    """Counts (context, next) over the texts that are not held out, for the contexts that the tree has of this length.
-
-    next -1 counts the context one longer, which tells what to try next.
+class Corpus:
+    """What all tasks know of the training texts: numbers of tokens and words, and the mass of each group of rare words."""
+
+    def __init__(self, words: DataFrame):
+        own = (F.col("n") >= MIN_COUNT) | (F.col("word") == END)
+        self.mass = np.zeros((GROUPS, 2))  # tokens and different words
+        self.n = self.n_words = self.n_symbols = 0
+        for r in words.groupBy(F.when(~own, F.col("group")).alias("group")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+            self.n += r.n
+            self.n_words += r.v
+            if r.group is None:
+                self.n_symbols = r.v
+            else:
+                self.mass[r.group] = r.n, r.v
+        self.n_symbols += GROUPS
+
+
+class Tokens:
+    """A chunk's tokens: arrays with one place for each, in text order."""
+
+    def __init__(self, corpus: Corpus, lengths, tokens, words, groups, counts, seen):
+        lengths, words, groups = (np.asarray(x.values) for x in (lengths, words, groups))
+        flat, count = np.frombuffer(tokens.as_buffer(), np.int32), np.frombuffer(counts.as_buffer(), np.int64)
+        own = (count >= MIN_COUNT) | (words == END)
+        self.starts = np.cumsum(lengths) - lengths
+        self.place = np.arange(len(flat)) - np.repeat(self.starts, lengths)
+        self.count = count[flat]
+        self.symbol = np.where(own, words, 2 * groups + 2).view(np.uint64)[flat]  # hashes of words are odd
+        mass = corpus.mass[groups]
+        times = np.where(own, count, mass[:, 0])
+        self.seen = [times.astype(np.int64)[flat], *(np.frombuffer(x.as_buffer(), np.int64) for x in seen)]
+        self.base = ((times + 0.5) / (corpus.n + 0.5 * corpus.n_symbols))[flat]
+        self.share = np.where(own, 1, (count + 0.5) / (mass[:, 0] + 0.5 * (mass[:, 1] + 1)))[flat]
+
+    def tried(self, length: int) -> np.ndarray:
+        """Positions that follow a context of this length that occurs often enough."""
+        at = np.flatnonzero(np.abs(self.seen[length - 1][:-1]) >= MIN_COUNT) + 1
+        return at[self.place[at] >= length]
+
+    def code(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Hash of the last symbols up to each position."""
+        code = self.symbol[at - length + 1]
+        for k in range(length - 2, -1, -1):
+            code = code * STEP + self.symbol[at - k]
+        return code
+
+    def levels(self):
+        """For each length: positions after a tried context, and there the context's count, the
+        probability by the next shorter context and that by this one."""
+        p = self.base.copy()
+        for length in range(1, DEPTH + 1):
+            at = self.tried(length)
+            n, above = np.abs(self.seen[length - 1][at - 1]), p[at]
+            p[at] = (np.abs(self.seen[length][at]) + SMOOTHING * above) / (n + SMOOTHING)
+            yield length, at, n, above, p[at]
+
+
+VIEW = ["lengths", "tokens", "words", "groups", "counts", "seen"]
+
+
+def _count_longer(chunks: DataFrame, corpus: Corpus, length: int) -> DataFrame:
+    """chunks with the count of each context and its next symbol at every position, for contexts of one length.
+
+    Each chunk sends its different sequences, cut into parts by their hash, and gets
+    their counts over all training texts back. Of all places where a sequence
+    stands, one has its count negative, so that it can be summed up once.
     """
+    parts = max(8, corpus.n // PART)
+    bounds = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+
+    def ask():
+        def asked(chunk, held_out, *view):
+            rows: list[list] = [[] for _ in range(4)]
+            for c, held, *own in zip(chunk.to_pylist(), held_out, *view, strict=True):
+                t = Tokens(corpus, *own)
+                at = t.tried(length)
+                code, back = np.unique(t.code(at, length + 1), return_inverse=True)
+                learnt = np.repeat(~np.array(held.as_py(), bool), np.asarray(own[0].values))[at]
+                n = np.bincount(back, learnt, len(code)).astype(np.int32)
+                cuts = [0, *np.searchsorted(code, bounds).tolist(), len(code)]
+                for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if a < b:
+                        for column, value in zip(rows, (c, part, code[a:b].tobytes(), n[a:b].tobytes()), strict=True):
+                            column.append(value)
+            return rows
+        return asked
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("chunk")
+        codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["codes"]]
+        _, first, back = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
+        n = np.bincount(back, np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in rows["n"]])).astype(np.int64)[back]
+        n[first] *= -1
+        found = np.split(n, np.cumsum([len(x) for x in codes])[:-1])
+        return pa.table([rows["chunk"], rows["part"], pa.array([x.tobytes() for x in found], pa.binary())], ["chunk", "part", "n"])
+
+    asked = map_batches(chunks.select("chunk", "held_out", *VIEW), ask, "chunk long, part int, codes binary, n binary")
+    answers = asked.groupBy("part").applyInArrow(add_up, "chunk long, part int, n binary") \
+        .groupBy("chunk").agg(F.collect_list(F.struct("part", "n")).alias("answers"))
+
+    def fill():
+        def filled(chunk, ids, held_out, *view_and_answers):
+            *view, answers = view_and_answers
+            seen = []
+            for *own, answer in zip(*view, answers, strict=True):
+                t = Tokens(corpus, *own)
+                at, n = t.tried(length), np.zeros(len(t.place), np.int64)
+                if len(at):
+                    got = np.frombuffer(b"".join(x["n"] for x in sorted(answer.as_py(), key=lambda x: x["part"])), np.int64)
+                    _, first, back = np.unique(t.code(at, length + 1), return_index=True, return_inverse=True)
+                    n[at] = np.abs(got)[back]
+                    n[at[first]] = got
+                seen.append([*own[-1].as_py(), n.tobytes()])
+            return [chunk, ids, held_out, *view[:-1], seen]
+        return filled
+
+    return stored(map_batches(chunks.join(answers, "chunk", "left"), fill, chunks.schema.simpleString()[len("struct<"):-1]))
+
+
+def _states(chunks: DataFrame, corpus: Corpus) -> DataFrame:
+    """Rows (chunk, states): the hashes of each chunk's contexts whose followers diverge from those of the shorter suffix."""
     def start():
-        def count(lengths, held_out, tokens, words, groups):
-            codes, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for size, held, flat, word, group in zip(lengths, held_out, tokens, words, groups, strict=True):
-                size = np.asarray(size.values)
-                symbols = tree.symbols(np.asarray(word.values), np.asarray(group.values))[np.frombuffer(flat.as_buffer(), np.int32)]
-                place = places(size)
-                place[np.repeat(np.array(held.as_py(), bool), size)] = -1
-                at, code = tree.context(symbols, place, length)
-                known = tree.rows(code, length) >= 0
-                found = np.unique(code[known] * (tree.n_symbols + 1) + symbols[at[known]] + 1, return_counts=True)
-                longer = np.unique(tree.context(symbols, place, length + 1)[1], return_counts=True) if length < DEPTH else found[:0]
-                for code, times in (found, (-1 - longer[0], longer[1])) if len(longer) else (found,):
-                    codes.append(code)
-                    n.append(times)
-            return [np.concatenate(codes), np.concatenate(n)]
-        return count
-
-    return map_batches(chunks.select("lengths", "held_out", "tokens", "words", "groups"), start, "code long, n long") \
-        .groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def learn(chunks: DataFrame, words: DataFrame, n: int) -> Tree:
-    """Grow the tree level by level; each level collects only contexts over the minimum frequency."""
-    frequent = [r.word for r in words.filter(F.col("n") >= max(2, FREQUENT * n)).select("word").collect()]
-    known = np.array(sorted({END, *frequent}), np.int64)
-    rest = words.filter(F.col("n") < max(2, FREQUENT * n)).filter(F.col("word") != END)
-    mass = np.zeros((GROUPS, 2))
-    for r in rest.groupBy("group").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
-        mass[r.group] = r.n, r.v
-    single = np.zeros(len(known))
-    for r in words.filter(F.col("word").isin([int(x) for x in known])).select("word", "n").collect():
-        single[np.searchsorted(known, r.word)] = r.n
-    counts = np.concatenate((single, mass[:, 0]))
-    tree = Tree(known, mass, [], [np.log10((counts + 0.5) / (counts.sum() + 0.5 * len(counts)))[None]], [np.ones(1, bool)])
-    for length in range(1, DEPTH + 1):
-        found = stored(_followers(chunks, tree, length))
-        rows = found.filter("code >= 0").toPandas()
-        code, follower = np.divmod(rows["code"].to_numpy(np.int64), tree.n_symbols + 1)
-        contexts = np.arange(tree.n_symbols) if length == 1 else tree.contexts[length - 2]
-        table = np.zeros((len(contexts), tree.n_symbols))
-        if len(contexts):
-            table[np.searchsorted(contexts, code), follower - 1] = rows["n"]
-        suffix = contexts % tree.n_symbols ** (length - 1)
-        parents = np.zeros(len(contexts), int) if length == 1 else tree.rows(suffix, length - 1)
-        tree.add(table, parents)
-        if length < DEPTH:
-            longer = found.filter((F.col("code") < 0) & (F.col("n") >= max(2, CONTEXT * n))).toPandas()["code"].to_numpy(np.int64)
-            longer = np.sort(-1 - longer)
-            tree.contexts.append(longer[tree.rows(longer % tree.n_symbols ** length, length) >= 0])
-    return tree
+        def contexts(chunk, *view):
+            rows: list[list] = [[np.zeros(0, np.int64)] for _ in range(4)]
+            for c, *own in zip(chunk.to_pylist(), *view, strict=True):
+                t = Tokens(corpus, *own)
+                for length, at, n, above, _ in t.levels():
+                    code, back = np.unique(t.code(at - 1, length), return_inverse=True)
+                    times = -t.seen[length][at]
+                    once = times > 0
+                    times, back = times[once], back[once]
+                    gain = np.rint(UNIT * times * np.log(times / n[once] / above[once]))
+                    for column, value in zip(rows, (np.full(len(code), c), code.view(np.int64), np.bincount(back, gain, len(code)).astype(np.int64),
+                                                    np.bincount(back, minlength=len(code))), strict=True):
+                        column.append(value)
+            return [np.concatenate(x) for x in rows]
+        return contexts
+
+    own = stored(map_batches(chunks.select("chunk", *VIEW), start, "chunk long, context long, gain long, followers long"))
+    # As many nats as free parameters: what a random sample of the suffix's distribution rarely reaches.
+    kept = own.groupBy("context").agg(F.sum("gain").alias("gain"), F.sum("followers").alias("followers")) \
+        .filter(F.col("gain") > UNIT * F.col("followers")).select("context")
+    return own.select("chunk", "context").join(kept, "context").groupBy("chunk").agg(F.collect_list("context").alias("states"))
 
 
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,39 +240,54 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "groups", "counts")).alias("at", "e")) \
         .select("chunk", "at", F.col("e.words").alias("word"), F.col("e.groups").alias("group"), F.col("e.counts").alias("n"))
     words = stored(entries.groupBy("word").agg(F.sum("n").alias("n"), F.first("group").alias("group")).filter("n > 0"))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    n, v = int(total[0]), int(total[1])
-    tree = learn(chunks, words, n)
+    corpus = Corpus(words)
 
     # Each chunk gets the counts of its own words back.
     counts = entries.select("chunk", "at", "word").join(words.select("word", "n"), "word") \
         .groupBy("chunk").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
 
+    def known():
+        def add(chunk, ids, held_out, lengths, tokens, words, groups, at, n_of):
+            found = []
+            for word, i, n in zip(words, at, n_of, strict=True):
+                count = np.zeros(len(word.values), np.int64)
+                if i.as_py():
+                    count[np.asarray(i.values)] = np.asarray(n.values)
+                found.append(count.tobytes())
+            return [chunk, ids, held_out, lengths, tokens, words, groups, found, [[]] * len(found)]
+        return add
+
+    plain = ["chunk", "ids", "held_out", "lengths", "tokens", "words", "groups"]
+    grown = stored(map_batches(chunks.join(counts, "chunk", "left").select(*plain, "at", "n"), known, ", ".join(
+        f"{c} {type_of(chunks, c)}" for c in plain) + ", counts binary, seen array<binary>"))
+    discard(chunks, words)
+    for length in range(1, DEPTH + 1):
+        shorter, grown = grown, _count_longer(grown, corpus, length)
+        discard(shorter)
+
     def start():
-        def score(ids, held_out, lengths, tokens, words, groups, at, n_of):
+        def score(ids, held_out, *view_and_states):
+            *view, states = view_and_states
             out: list[list] = [[] for _ in range(7)]
-            for own, held, size, flat, word, group, i, c in zip(ids, held_out, lengths, tokens, words, groups, at, n_of, strict=True):
-                size, word, group = (np.asarray(x.values) for x in (size, word, group))
-                flat = np.frombuffer(flat.as_buffer(), np.int32)
-                count = np.zeros(len(word))
-                if i.as_py():
-                    count[np.asarray(i.values)] = np.asarray(c.values)
-                symbol = tree.symbols(word, group)
-                mass = tree.group_mass[group]
-                share = np.where(symbol < len(tree.words), 0, np.log10((count + 0.5) / (mass[:, 0] + 0.5 * (mass[:, 1] + 1))))
-                starts = np.cumsum(size) - size
-                sums = lambda x: np.add.reduceat(x, starts)
-                out[0] += own.as_py()
+            for i, held, *own, kept in zip(ids, held_out, *view, states, strict=True):
+                t = Tokens(corpus, *own)
+                kept = np.asarray(kept.values if kept.as_py() else [], np.int64).view(np.uint64)
+                best = t.base.copy()
+                for length, at, _, _, p in t.levels():
+                    use = np.isin(t.code(at - 1, length), kept)
+                    best[at[use]] = p[use]
+                sums = lambda x: np.add.reduceat(x, t.starts)
+                out[0] += i.as_py()
                 out[1] += held.as_py()
                 for column, values in zip(out[2:], (
-                        size, sums((count > 0).astype(int)[flat]), np.full(len(size), n),
-                        sums(np.log10((count + 0.5) / (n + 0.5 * (v + 1)))[flat]),
-                        sums(share[flat] + tree.score(symbol[flat], places(size)))), strict=True):
+                        np.asarray(own[0].values), sums((t.count > 0).astype(int)), np.full(len(t.starts), corpus.n),
+                        sums(np.log10((t.count + 0.5) / (corpus.n + 0.5 * (corpus.n_words + 1)))),
+                        sums(np.log10(t.share * best))), strict=True):
                     column += values.tolist()
             return out
         return score
 
-    return map_batches(chunks.join(counts, "chunk", "left").select("ids", "held_out", "lengths", "tokens", "words", "groups", "at", "n"), start,
+    return map_batches(grown.join(_states(grown, corpus), "chunk", "left").select("ids", "held_out", *VIEW, "states"), start,
                        f"`{id_col}` {type_of(docs, id_col)}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                        "base_score double, score double")
 

@@ -3,9 +3,8 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise.llm import suffix_tree
@@ -36,10 +35,54 @@ def test_scores(spark):
     assert suffix_tree.score_texts(docs.limit(0), F.col("held")).count() == 0
 
 
-def test_states_are_distributions():
-    tree = suffix_tree.Tree(np.arange(3), np.zeros((suffix_tree.GROUPS, 2)), [], [], [])
-    s = tree.n_symbols
-    tree.states, tree.kept = [np.full((1, s), -math.log10(s))], [np.ones(1, bool)]
-    counts = np.random.default_rng(1).integers(0, 50, (s, s)) * (np.arange(s) < 20)
-    tree.add(counts, np.zeros(s, int))
-    assert np.allclose((10.0 ** tree.states[1]).sum(1), 1, atol=1e-4) and tree.kept[1].all()
+def plain_scores(rows):
+    """Score of each text by counting every context of the training texts in one dictionary."""
+    tokens = [[*(t or "").split(), None] for _, t, _ in rows]
+    learnt = [t for t, (*_, held) in zip(tokens, rows, strict=True) if not held]
+    words = Counter(w for t in learnt for w in t)
+    n = sum(words.values())
+    own = {w for w, c in words.items() if c >= suffix_tree.MIN_COUNT or w is None}
+    symbol = lambda w: w if w in own or w is None else suffix_tree.group_of(w)
+    rare, kinds = Counter(), Counter()
+    for w in words.keys() - own:
+        rare[symbol(w)] += words[w]
+        kinds[symbol(w)] += 1
+    after = defaultdict(Counter)
+    for t in learnt:
+        s = [symbol(w) for w in t]
+        for i in range(len(s)):
+            for k in range(min(i, 3) + 1):
+                after[tuple(s[i - k:i])][s[i]] += 1
+
+    def chance(context, x):
+        if not context:
+            return (after[()][x] + 0.5) / (n + 0.5 * (len(own | {None}) + suffix_tree.GROUPS))
+        return (after[context][x] + 20 * chance(context[1:], x)) / (after[context].total() + 20)
+
+    kept = {c for c, f in list(after.items()) if c and f.total() >= suffix_tree.MIN_COUNT and
+            sum(m * math.log(m / f.total() / chance(c[1:], x)) for x, m in f.items()) > len(f)}
+    symbols = [*own, *range(suffix_tree.GROUPS)]
+    assert all(math.isclose(sum(chance(c, x) for x in symbols), 1) for c in list(kept)[:20])
+    scores = []
+    for t in tokens:
+        s, total = [symbol(w) for w in t], 0.0
+        for i, w in enumerate(t):
+            c = next((c for k in range(min(i, 3), 0, -1) if (c := tuple(s[i - k:i])) in kept), ())
+            share = 1 if w in own or w is None else (words[w] + 0.5) / (rare[s[i]] + 0.5 * (kinds[s[i]] + 1))
+            total += math.log10(share * chance(c, s[i]))
+        scores.append(total)
+    return scores, kept
+
+
+def test_every_context_over_the_minimum_count_is_tried(spark, monkeypatch):
+    """Pairs that make up a tiny share of a corpus are states too, whatever the chunks that it is cut into."""
+    monkeypatch.setattr(suffix_tree, "CHUNK", 20_000)
+    rng = random.Random(8)
+    fill = [f"w{k}" for k in range(1500)]
+    made = [" ".join(rng.choices(fill, k=400)) for _ in range(500)] + texts(rng, 100) + ["salt and pepper " * 2 + rng.choice(fill) for _ in range(40)]
+    rows = [(i, t, i % 7 == 1) for i, t in enumerate(made)]
+    want, kept = plain_scores(rows)
+    assert ("salt", "and") in kept and 2 * 40 < 5e-4 * sum(len(t.split()) for t in made)
+    got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held")).collect()
+    assert len(got) == len(rows)
+    assert all(math.isclose(r.score, want[r.doc_id], rel_tol=1e-9) for r in got)
