@@ -4,7 +4,7 @@ The pages of one host are merged into one tree, whose nodes are the element
 paths that they share. A node whose text hardly changes from page to page has
 low content entropy; one whose elements are always the same has low presentation
 entropy. Branches with little of both are the site's frame and are removed from
-every page. Elements that say what they are (navigation, forms, adverts and
+every page. Copies of a page count once, as they say nothing of the frame. Elements that say what they are (navigation, forms, adverts and
 the like) go as well, which also covers hosts with few pages.
 """
 
@@ -99,20 +99,26 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     def start():
         def count(urls, texts):
             seen: Counter = Counter()
+            pages = set()
             for url, page in zip(urls.to_pylist(), texts, strict=True):
                 host, below = host_of(url), {}
-                for path, text in blocks(page.as_py()):
-                    if "!" not in path:
-                        seen[host, path, "text", xxhash.xxh64_intdigest(text) >> 1, len(text)] += 1
-                        parent, _, name = path.rpartition("/")
-                        below.setdefault(parent, set()).add(name)
+                own = [(path, text) for path, text in blocks(page.as_py()) if "!" not in path]
+                key = xxhash.xxh64_intdigest("\n".join(x for block in own for x in block)) >> 1
+                if (host, key) in pages:
+                    continue
+                pages.add((host, key))
+                for path, text in own:
+                    seen[host, key, path, "text", xxhash.xxh64_intdigest(text) >> 1, len(text)] += 1
+                    parent, _, name = path.rpartition("/")
+                    below.setdefault(parent, set()).add(name)
                 for path, names in below.items():
-                    seen[host, path, "elements", xxhash.xxh64_intdigest(" ".join(sorted(names))) >> 1, 0] += 1
-            return [*(zip(*seen, strict=True) if seen else [[]] * 5), list(seen.values())]
+                    seen[host, key, path, "elements", xxhash.xxh64_intdigest(" ".join(sorted(names))) >> 1, 0] += 1
+            return [*(zip(*seen, strict=True) if seen else [[]] * 6), list(seen.values())]
         return count
 
     seen = map_batches(pages.select(url_col, text_or_empty(html_col).alias(html_col)), start,
-                       "host string, path string, kind string, value long, length long, n long")
+                       "host string, page long, path string, kind string, value long, length long, n long")
+    seen = seen.groupBy("host", "page", "path", "kind", "value").agg(F.max("n").alias("n"), F.max("length").alias("length"))
     values = seen.groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n"), F.max("length").alias("length"))
     nodes = values.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"), F.sum(F.col("n") * F.col("length")).alias("length"))

@@ -30,3 +30,12 @@ def test_article_remains(spark):
 
 def test_blocks_mark_frame_elements():
     assert [("!" in p, t) for p, t in blocks("<div class=ad>Buy</div>text<form>Name</form>")] == [(True, "Buy"), (False, "text"), (True, "Name")]
+
+
+def test_copies_of_a_page_are_no_frame(spark):
+    """Many copies of one article leave it and the titles of the other pages in place."""
+    body = "<html><body><div class=box>Same on every page</div><div class=text><h1>{0}</h1><p>First {0}<p>Second {0}<p>Third {0}</div></body></html>"
+    rows = [(k, f"http://a.example/{k}", body.format("copied" if k < 900 else f"own {k}")) for k in range(940)]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)).collect()}
+    assert got[0] == "copied\n\nFirst copied\n\nSecond copied\n\nThird copied"
+    assert got[920] == "own 920\n\nFirst own 920\n\nSecond own 920\n\nThird own 920"
