@@ -5,7 +5,8 @@ paths that they share. A node whose text hardly changes from page to page has
 low content entropy; one whose elements are always the same has low presentation
 entropy. Branches with little of both are the site's frame and are removed from
 every page. Copies of a page count once, as they say nothing of the frame. Elements that say what they are (navigation, forms, adverts and
-the like) go as well, which also covers hosts with few pages.
+the like) go as well, which also covers hosts with few pages. A class, id or role
+alone removes no article and nothing that holds one or most of the page's text.
 """
 
 from __future__ import annotations
@@ -40,14 +41,16 @@ LOW = 0.15
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """Blocks of text in page order, each with the path of its elements; frame elements are marked by '!'."""
-    stack: list[tuple[str, str]] = []  # tag and path
-    found: list[tuple[str, str]] = []
+    stack: list[tuple[str, int]] = []  # tag and number of the element
+    elements: list[tuple[int, str, bool, bool]] = [(-1, "", False, False)]  # parent, name, whether its tag or its names mark a frame
+    holds: set[int] = set()  # elements with an article or main element in them
+    found: list[tuple[int, str]] = []
     parts: list[str] = []
 
     def end_block():
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((stack[-1][1] if stack else "", text))
+            found.append((stack[-1][1] if stack else 0, text))
         parts.clear()
 
     at = 0
@@ -74,12 +77,27 @@ def blocks(page: str) -> list[tuple[str, str]]:
             continue
         names = sorted({w for n in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(n).lower()) if w}) if m[4] else []
         inside = any(t in ("article", "main") for t, _ in stack)
-        frame = tag in FRAME_TAGS or tag == "header" and not inside or \
-            tag not in ("html", "body", "main") and not FRAME_NAMES.isdisjoint(names)
-        stack.append((tag, f"{stack[-1][1] if stack else ''}/{'!' * frame}{'.'.join([tag, *names])}"))
+        if tag in ("article", "main"):
+            holds.update(k for _, k in stack)
+        elements.append((stack[-1][1] if stack else 0, ".".join([tag, *names]), tag in FRAME_TAGS or tag == "header" and not inside,
+                         tag not in ("html", "body", "main", "article") and not FRAME_NAMES.isdisjoint(names)))
+        stack.append((tag, len(elements) - 1))
     parts.append(page[at:])
     end_block()
-    return found
+
+    size = [0] * len(elements)  # characters in each element, without those in frames by tag
+    framed = [False] * len(elements)
+    for k, (parent, _, by_tag, _) in enumerate(elements[1:], 1):
+        framed[k] = by_tag or framed[parent]
+    for k, text in found:
+        size[k] += 0 if framed[k] else len(text)
+    for k in range(len(elements) - 1, 0, -1):
+        size[elements[k][0]] += size[k]
+    paths = [""]
+    for k, (parent, name, by_tag, by_name) in enumerate(elements[1:], 1):
+        frame = by_tag or by_name and k not in holds and 2 * size[k] <= size[0]
+        paths.append(f"{paths[parent]}/{'!' * frame}{name}")
+    return [(paths[k], text) for k, text in found]
 
 
 def host_of(url: str | None) -> str:

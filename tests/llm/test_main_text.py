@@ -39,3 +39,11 @@ def test_copies_of_a_page_are_no_frame(spark):
     got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)).collect()}
     assert got[0] == "copied\n\nFirst copied\n\nSecond copied\n\nThird copied"
     assert got[920] == "own 920\n\nFirst own 920\n\nSecond own 920\n\nThird own 920"
+
+
+def test_names_alone_remove_no_article():
+    kept = lambda page: [t for p, t in blocks(page) if "!" not in p]
+    side = '<div class="sidebar">Other news</div>'
+    assert kept(f'<div class="layout has-sidebar"><article><p>Long enough</article>{side}</div>') == ["Long enough"]
+    assert kept(f'<article class="post comments-open"><p>A text of some length</article>{side}') == ["A text of some length"]
+    assert kept(f'<div class="content share"><p>Most of the text of this page</div>{side}<nav>{"Menu " * 50}</nav>') == ["Most of the text of this page"]
