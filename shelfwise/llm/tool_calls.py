@@ -51,18 +51,18 @@ def problems(value, schema: dict, at: str = "$") -> list[str]:
 
 
 def _levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
-    """(conv, call, level): 0 for a call that uses no other, else one more than the highest that it uses.
+    """(node, level): 0 for a call that uses no other, else one more than the highest that it uses.
 
     A round settles the calls whose uses are all settled, and passes on only the
     rest. Calls in a circle, or behind one, get no level.
     """
-    open_ = stored(uses.join(calls.selectExpr("conv", "call AS used"), ["conv", "used"], "left_semi").distinct())
-    levels, level = calls.join(open_.select("conv", "call").distinct(), ["conv", "call"], "left_anti").withColumn("level", F.lit(0)), 0
+    open_ = stored(uses.distinct())
+    levels, level = calls.join(open_.select("node").distinct(), "node", "left_anti").withColumn("level", F.lit(0)), 0
     newest = levels = stored(levels)
     while not (newest.isEmpty() or open_.isEmpty()):
         level += 1
-        left = stored(open_.join(newest.selectExpr("conv", "call AS used"), ["conv", "used"], "left_anti"))
-        newest = stored(open_.select("conv", "call").distinct().join(left, ["conv", "call"], "left_anti").withColumn("level", F.lit(level)))
+        left = stored(open_.join(newest.selectExpr("node AS used"), "used", "left_anti").select("node", "used"))
+        newest = stored(open_.select("node").distinct().join(left, "node", "left_anti").withColumn("level", F.lit(level)))
         levels = levels.unionByName(newest)
         discard(open_)
         open_ = left
@@ -70,38 +70,47 @@ def _levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row for each call of calls (conv_id, turn, call_id, name, arguments), linked with results (conv_id, turn, call_id, content).
+    """One row for each different call of calls (conv_id, turn, call_id, name, arguments), linked with results
+    (conv_id, turn, call_id, content), and one for each different result that is linked with no call.
 
     arguments is JSON; a string "$result:ID" anywhere in it uses the result of
     call ID. Rows: conv_id, call_id, turn, level, name, n_results, problems and
     record, the call with its result as canonical JSON. Sorted by level and turn,
     every call of a conversation follows those that it uses.
 
-    Of several calls or results with one identifier the earliest counts, and
-    different calls with one identifier are a problem; repeated rows are not.
-    A missing result, an unknown tool, arguments that are no JSON or do not fit
-    the schema, a use of an unknown call and a circle of uses are problems too
-    (a circle has no level). Null identifiers link with nothing.
+    Of several calls or results with one identifier the earliest are linked. The
+    others have rows of their own, and different calls with one identifier are a
+    problem; repeated rows are not. A missing identifier or result, an unknown
+    tool, arguments that are no JSON or do not fit the schema, a use of an unknown
+    call and a circle of uses are problems too (a circle has no level).
+
+    Rows of results have no level, name and n_results, and no arguments in record;
+    their problem is "no identifier", "matches no call" or "not the first result".
     """
-    first = calls.filter("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(F.col("conv_id").alias("conv"), F.col("call_id").alias("call")).agg(
-        F.min(F.struct("turn", "name", "arguments")).alias("of"), F.max(F.struct("turn", "name", "arguments")).alias("last"))
-    first = stored(first.select("conv", "call", "of.*", (F.col("of") != F.col("last")).alias("reused")))
-    answers = results.groupBy(F.col("conv_id").alias("conv"), F.col("call_id").alias("call")).agg(
-        F.count(F.lit(1)).alias("n_results"), F.min(F.struct("turn", "content")).alias("answer"))
-    used = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$result:([^"]*)"'), 1))).alias("used")
-    uses = first.select("conv", "call", used)
-    unknown = uses.join(first.selectExpr("conv", "call AS used"), ["conv", "used"], "left_anti").groupBy("conv", "call").agg(F.count(F.lit(1)).alias("unknown"))
-    levels = stored(_levels(first.select("conv", "call"), uses))
-    rows = first.join(answers, ["conv", "call"], "left")
-    for table in (levels, stored(unknown)):
-        rows = attach(rows, table, ["conv", "call"])
+    key = ["conv", "call"]
+    named = [F.col("conv_id").alias("conv"), F.col("call_id").alias("call")]
+    every = calls.select(*named, "turn", "name", "arguments").distinct()
+    every = stored(every.withColumn("node", F.md5(F.to_json(F.struct(*every.columns)).cast("binary"))))
+    first = every.filter("conv IS NOT NULL AND call IS NOT NULL").groupBy(key).agg(
+        F.min(F.struct("turn", "name", "arguments", "node")).alias("of"), F.count(F.lit(1)).alias("n"))
+    first = stored(first.select(*key, F.col("of.node").alias("first"), (F.col("n") > 1).alias("reused")))
+    answers = results.groupBy(*named).agg(F.count(F.lit(1)).alias("n_results"), F.min(F.struct("turn", "content")).alias("answer"))
+    answers = stored(first.join(answers, key).select(*key, F.col("first").alias("node"), "n_results", "answer"))
+
+    used = F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$result:([^"]*)"'), 1))).alias("call")
+    uses = stored(attach(every.select("node", "conv", used), first, key).select("node", F.col("first").alias("used")))
+    unknown = stored(uses.filter("used IS NULL").groupBy("node").agg(F.count(F.lit(1)).alias("unknown")))
+    levels = stored(_levels(every.select("node"), uses.filter("used IS NOT NULL")))
+    rows = attach(every, first.select(*key, "reused"), key)
+    for table in (answers.drop(*key), levels, unknown):
+        rows = attach(rows, table, "node")
 
     def start():
         def check(conv, call, turn, name, arguments, reused, n_results, content, level, unknown):
             found, records = [], []
-            for c, tool, text, again, n, answer, at, lost in zip(*(x.to_pylist() for x in (
-                    call, name, arguments, reused, n_results, content, level, unknown)), strict=True):
-                own = ["identifier used again"] * bool(again) + ["no result"] * (not n) + ["in a circle"] * (at is None) + \
+            for of, c, tool, text, again, n, answer, at, lost in zip(*(x.to_pylist() for x in (
+                    conv, call, name, arguments, reused, n_results, content, level, unknown)), strict=True):
+                own = ["no identifier"] * (of is None or c is None) + ["identifier used again"] * bool(again) + ["no result"] * (not n) + ["in a circle"] * (at is None) + \
                     ["uses an unknown call"] * bool(lost)
                 try:
                     value = json.loads(text or "")
@@ -114,6 +123,19 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
             return [conv, call, turn, level, name, [n or 0 for n in n_results.to_pylist()], found, records]
         return check
 
-    return map_batches(rows.select("conv", "call", "turn", "name", "arguments", "reused", "n_results", "answer.content", "level", "unknown"), start,
-                       f"conv_id {type_of(calls, 'conv_id')}, call_id {type_of(calls, 'call_id')}, turn {type_of(calls, 'turn')}, level int, name string, "
-                       "n_results long, problems array<string>, record string")
+    types = f"conv_id {type_of(calls, 'conv_id')}, call_id {type_of(calls, 'call_id')}, turn {type_of(calls, 'turn')}, level int, name string, " \
+        "n_results long, problems array<string>, record string"
+    linked = map_batches(rows.select("conv", "call", "turn", "name", "arguments", "reused", "n_results", "answer.content", "level", "unknown"), start, types)
+
+    problem = F.expr("CASE WHEN conv IS NULL OR call IS NULL THEN 'no identifier' WHEN node IS NULL THEN 'matches no call' "
+                     "WHEN NOT struct(turn, content) <=> answer THEN 'not the first result' END")
+    left = attach(results.select(*named, "turn", "content").distinct(), answers, key).withColumn("problem", problem).filter("problem IS NOT NULL")
+
+    def alone():
+        def listed(conv, call, turn, content, problem):
+            none = [None] * len(conv)
+            records = [canonical({"id": c, "result": x}) for c, x in zip(call.to_pylist(), content.to_pylist(), strict=True)]
+            return [conv, call, turn, none, none, none, [[x] for x in problem.to_pylist()], records]
+        return listed
+
+    return linked.unionByName(map_batches(left.select(*key, "turn", "content", "problem"), alone, types))

@@ -14,9 +14,18 @@ def test_calls_are_linked_ordered_and_checked(spark):
              call(2, 3, "r", {"a": 1, "u": "$result:p"}), call(2, 4, "bad", "{"), call(2, 5, "t", {}, "fly"), call(3, 1, "s", {"a": 1}), call(3, 2, "s", {"a": 2}),
              (None, 1, "x", "add", "{}"), (1, 9, None, "add", None)]
     results = [(1, 6, "x", "é"), (1, 7, "x", "later"), (1, 8, "y", None), (2, 9, "x", "r"), (9, 1, "x", "none"), (None, 1, None, "z")]
-    got = {(r.conv_id, r.call_id): r for r in link_calls(
+    rows = link_calls(
         spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string"),
-        spark.createDataFrame(results, "conv_id long, turn int, call_id string, content string"), SCHEMAS).collect()}
+        spark.createDataFrame(results, "conv_id long, turn int, call_id string, content string"), SCHEMAS).collect()
+    alone = [r for r in rows if "arguments" not in json.loads(r.record)]
+    assert {(r.conv_id, r.call_id, r.turn, *r.problems, json.loads(r.record)["result"]) for r in alone} == {
+        (1, "x", 7, "not the first result", "later"), (9, "x", 1, "matches no call", "none"), (None, None, 1, "no identifier", "z")}
+    assert len(rows) - len(alone) == len(set(calls))
+    more = {(r.conv_id, r.call_id, r.turn): r for r in rows if r not in alone and (None in (r.conv_id, r.call_id) or (r.conv_id, r.turn) == (3, 2))}
+    assert {k: r.problems[:2] for k, r in more.items()} == {
+        (None, "x", 1): ["no identifier", "no result"], (1, None, 9): ["no identifier", "no result"], (3, "s", 2): ["identifier used again", "no result"]}
+    assert json.loads(more[3, "s", 2].record)["arguments"] == {"a": 2}
+    got = {(r.conv_id, r.call_id): r for r in rows if r not in alone and r not in more.values()}
     assert {k: r.level for k, r in got.items()} == {(1, "x"): 0, (1, "y"): 1, (1, "z"): 2, (2, "x"): 0, (2, "p"): None, (2, "r"): None,
                                                   (2, "bad"): 0, (2, "t"): 0, (3, "s"): 0}
     assert got[1, "x"].record == '{"arguments":{"a":1,"b":[1]},"id":"x","name":"add","result":"é"}' and got[1, "x"].n_results == 2
