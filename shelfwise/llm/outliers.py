@@ -1,10 +1,10 @@
 """Documents whose text statistics do not fit their language and source.
 
 The usual range of each language and source is a robust mean and covariance
-by the minimum covariance determinant (MCD): of the three quarters of the
-documents that lie closest together. It is found by concentration steps,
+by the minimum covariance determinant (MCD): of the half of the documents that
+lie closest together, so that almost half may be junk. It is found by concentration steps,
 each one aggregation over a table of numbers: measure all distances, keep the
-nearest three quarters, estimate again. Documents far from the mean by
+nearest half, estimate again. Documents far from the mean by
 Mahalanobis distance are rejected.
 """
 
@@ -28,8 +28,8 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 TOLERANCE = [0.1, 0.4, 0.02, 0.1]
 P = len(TOLERANCE)
 PAIRS = list(combinations_with_replacement(range(P), 2))
-NEAREST = 0.75
-CONSISTENCY = 1.486  # makes the covariance of the nearest 3/4 that of all, for normal data in four dimensions
+NEAREST = 0.5
+CONSISTENCY = 2.109  # makes the covariance of the nearest half that of all, for normal data in four dimensions
 CUTOFF = 40.0  # squared distance; a normal vector exceeds it once in 20 million
 MIN_ROWS = 50  # a source with fewer documents is judged by its language
 STEPS = 5
@@ -93,7 +93,8 @@ def _concentrate(points: DataFrame, estimates: DataFrame) -> DataFrame:
     """One concentration step: estimates from the points nearest to the given ones.
 
     Points are summed by steps of distance first, so no task sees a whole
-    group; then whole steps are taken, nearest first, up to the wanted share.
+    group; then steps are taken, nearest first, up to the wanted share. The last
+    one counts by the part of it that is still wanted.
     """
     sums = [F.sum(f"x{i}").alias(f"s{i}") for i in range(P)] + \
         [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in PAIRS]
@@ -102,8 +103,12 @@ def _concentrate(points: DataFrame, estimates: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n"), *sums))
     share = by_step.selectExpr("*", "sum(n) OVER (PARTITION BY area) AS of_area",
                                "sum(n) OVER (PARTITION BY area ORDER BY step) - n AS nearer")
-    near = share.filter(F.col("nearer") < NEAREST * F.col("of_area")).groupBy("area").agg(
-        *[F.sum(c).cast("double").alias(c) for c in by_step.columns[2:]], F.max("of_area").alias("of_area"))
+    wanted = (NEAREST * F.col("of_area") - F.col("nearer")) / F.col("n")
+    share = share.withColumn("part", F.least(wanted, F.lit(1.0))).filter("part > 0")
+    whole = F.col("part") == 1
+    near = share.groupBy("area").agg(
+        *[(F.sum(F.when(whole, F.col(c)).otherwise(0)) + F.min("part") * F.sum(F.when(whole, 0).otherwise(F.col(c)))).alias(c)
+          for c in by_step.columns[2:]], F.max("of_area").alias("of_area"))
 
     def start():
         floor = np.diag(np.square(TOLERANCE)) * UNIT ** 2

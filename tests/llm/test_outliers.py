@@ -43,5 +43,12 @@ def test_outliers_go_and_odd_rows_have_a_result(spark):
     assert got == Counter([r[0] for r in rows] + [2002, None, 2004, 5, 5])
 
 
+def test_source_with_two_fifths_junk(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, rng.randrange(60, 300), " |" if i % 5 < 2 else ""), "en", "a") for i in range(500)]
+    left = drop_outliers(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in left.collect()) == [i for i in range(500) if i % 5 >= 2]
+
+
 def test_empty_table(spark):
     assert drop_outliers(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
