@@ -14,7 +14,6 @@ sequences, level by level, and for its own contexts that are states.
 
 from __future__ import annotations
 
-import gc
 from zlib import crc32
 
 import numpy as np
@@ -265,8 +264,6 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     for length in range(1, DEPTH + 1):
         shorter, grown = grown, _count_longer(grown, corpus, length)
         discard(shorter)
-        gc.collect()
-        docs.sparkSession._jvm.System.gc()  # lets Spark remove the shuffle files of this length
 
     def start():
         def score(ids, held_out, *view_and_states):
