@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,17 @@ def components(links: DataFrame) -> DataFrame:
         turn += 1
     names = stored(places.groupBy("into").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size")))
     return attach(places, names, "into", "inner").select("id", "component", "size")
+
+
+def connecting_links(left: list, right: list, hits) -> tuple[list, list]:
+    """Links that connect whatever the hits connect. hits: for each of right, the similar indices of left."""
+    root, a, b = np.arange(len(left)), [], []
+    for item, found in zip(right, hits, strict=True):
+        found = np.unique(root[found])
+        for k in found:
+            if left[k] != item:
+                a.append(min(left[k], item))
+                b.append(max(left[k], item))
+        if len(found) > 1:
+            root[np.isin(root, found)] = found[0]
+    return a, b

@@ -15,6 +15,10 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=U) * U(2) + U(1)
 _powers = [np.ones(1, U), np.ones(1, U)]
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread each value over all 64 bits."""
@@ -49,3 +53,19 @@ class SpanHashes:
         """Hash of each span of `size` bytes, by its start."""
         n = max(0, len(self._sums) - size)
         return mix((self._sums[size:] - self._sums[:n]) * self._down[:n]) if n else np.zeros(0, U)
+
+
+def word_shingles(text: str, size: int) -> np.ndarray:
+    """Sorted hashes of the distinct runs of `size` words, A-Z in lower case; of fewer words, one hash of them all."""
+    data = _LOWER[np.frombuffer(text.encode(), np.uint8)]
+    edge = np.diff(np.concatenate(([True], _BLANK[data], [True])).astype(np.int8))
+    start, end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+    n = len(start)
+    if not n:
+        return np.zeros(0, U)
+    words = SpanHashes(data)(start, end)
+    width = min(n, size)
+    found = np.full(n - width + 1, width, U)
+    for k in range(width):
+        found = found * U(0x9E3779B97F4A7C15) + words[k:n - width + 1 + k]
+    return np.unique(mix(found))

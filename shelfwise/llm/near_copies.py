@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import attach, map_batches, read_table, stored, text_or_empty, type_of
-from shelfwise.llm.components import components
-from shelfwise.llm.hashing import SpanHashes, U, mix
+from shelfwise.llm.components import components, connecting_links
+from shelfwise.llm.hashing import U, mix, word_shingles
 
 SHINGLE = 5
 SIMILARITY = 75  # per cent of the union
@@ -37,26 +37,12 @@ LEAF = 2048  # most unsettled documents of a node that is compared exhaustively
 BLOCK = 512  # documents of a node or group that one comparison takes
 LIKELY = 33  # equal values of 64 that make a pair a candidate; at a similarity of 0.75 fewer occur once in 100,000
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=U)) | U(1)
 
 
 def shingles(text: str) -> np.ndarray:
     """Sorted hashes of the distinct five-word shingles; of fewer words, one hash of them all."""
-    data = _LOWER[np.frombuffer(text.encode(), np.uint8)]
-    edge = np.diff(np.concatenate(([True], _BLANK[data], [True])).astype(np.int8))
-    start, end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-    n = len(start)
-    if not n:
-        return np.zeros(0, U)
-    words = SpanHashes(data)(start, end)
-    width = min(n, SHINGLE)
-    found = np.full(n - width + 1, width, U)
-    for k in range(width):
-        found = found * U(0x9E3779B97F4A7C15) + words[k:n - width + 1 + k]
-    return np.unique(mix(found))
+    return word_shingles(text, SHINGLE)
 
 
 def signature(found: np.ndarray) -> np.ndarray:
@@ -136,20 +122,6 @@ def _settle(nodes: DataFrame) -> DataFrame:
                               start, f"node long, id {kind}, signature binary, size long, first {kind}, settled boolean"))
 
 
-def _connect(left: list, right: list, hits) -> tuple[list, list]:
-    """Links that connect whatever the hits connect. hits: for each of right, the similar indices of left."""
-    root, a, b = np.arange(len(left)), [], []
-    for item, found in zip(right, hits, strict=True):
-        found = np.unique(root[found])
-        for k in found:
-            if left[k] != item:
-                a.append(min(left[k], item))
-                b.append(max(left[k], item))
-        if len(found) > 1:
-            root[np.isin(root, found)] = found[0]
-    return a, b
-
-
 def _in_blocks(members: DataFrame, key: str, value: str, similar) -> DataFrame:
     """Links between the unsettled documents of a group and all its documents.
 
@@ -170,7 +142,7 @@ def _in_blocks(members: DataFrame, key: str, value: str, similar) -> DataFrame:
         def compare(ids, values, others, other_values):
             a, b = [], []
             for x, p, y, q in zip(ids.to_pylist(), values, others.to_pylist(), other_values, strict=True):
-                for out, found in zip((a, b), _connect(x, y, similar(p.values, q.values)), strict=True):
+                for out, found in zip((a, b), connecting_links(x, y, similar(p.values, q.values)), strict=True):
                     out += found
             return [a, b]
         return compare
