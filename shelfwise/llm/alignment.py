@@ -181,10 +181,12 @@ def align_documents(docs: DataFrame, ranks: bytes, model: bytes, id_col: str = "
         a, b = byte_level(ranks), pieces(model)
 
         def of_batch(ids, rows, texts):
-            parts = [align(texts.slice(*part), a, b) for part in _slices(texts)]
-            columns = [pa.concat_arrays([x if isinstance(x, pa.Array) else x.combine_chunks() for x in column]) for column in zip(*parts, strict=True)]
-            if digest:
-                columns[4] = pa.array([sha256(x.encode()).hexdigest() if x else "" for x in columns[4].to_pylist()])
+            parts = []
+            for part in _slices(texts):
+                parts.append(align(texts.slice(*part), a, b))
+                if digest:
+                    parts[-1][4] = pa.array([sha256(x.encode()).hexdigest() if x else "" for x in parts[-1][4].to_pylist()], pa.string())
+            columns = list(map(pa.concat_arrays, zip(*parts, strict=True)))
             return [ids, rows, *(c.cast(pa.int64()) for c in columns[:4]), *columns[4:]]
         return of_batch
 
