@@ -17,6 +17,8 @@ from shelfwise.session import shared_dir, ship_package
 # A word is a run of characters other than ASCII white space.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _UPPER = {ord("A") + i: ord("a") + i for i in range(26)}
 
 
@@ -45,18 +47,27 @@ def _location(spark: SparkSession, path: str):
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, batch_bytes: int | None = None) -> DataFrame:
     """df written once, as a table in the shared checkpoint folder, and read from there.
 
     It cuts the lineage on storage that survives lost executors, fixes the rows
     that later steps see and gives the planner their true size. The table goes
-    when the application ends, or earlier by discard().
+    when the application ends, or earlier by discard(). batch_bytes bounds the
+    Arrow batches that Python functions get while it is written, for rows of
+    many kilobytes; the session's own setting holds again afterwards.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/text-{uuid4().hex}"
     files, at = _location(spark, path)
     files.deleteOnExit(at)
-    df.write.parquet(path)
+    before = spark.conf.get(BATCH_BYTES, None)
+    if batch_bytes:
+        spark.conf.set(BATCH_BYTES, str(batch_bytes))
+    try:
+        df.write.parquet(path)
+    finally:
+        if batch_bytes:
+            spark.conf.set(BATCH_BYTES, before) if before else spark.conf.unset(BATCH_BYTES)
     table = spark.read.schema(df.schema).parquet(path)
     _paths[table] = path
     return table
@@ -101,19 +112,23 @@ def to_batch(columns: list, fields: pa.Schema) -> pa.RecordBatch:
         schema=fields)
 
 
-def map_batches(df: DataFrame, start: Callable[[], Callable[..., list]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, start: Callable[[], Callable[..., list]], schema: str, part_bytes: int | None = None) -> DataFrame:
     """Apply a function to Arrow batches of df.
 
     start() runs once in each task and returns the function, which takes one
     Arrow array for each input column and returns one array or list for each
-    output column. Rows out need not match rows in.
+    output column. Rows out need not match rows in. With part_bytes, it gets at
+    most about that much of a batch at once (one row at least), which bounds the
+    memory for rows that are large.
     """
     fields = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
         for batch in batches:
-            yield to_batch(step(*batch.columns), fields)
+            rows = max(1, batch.num_rows * part_bytes // max(1, batch.nbytes)) if part_bytes else max(1, batch.num_rows)
+            for at in range(0, max(1, batch.num_rows), rows):
+                yield to_batch(step(*batch.slice(at, rows).columns), fields)
 
     return df.mapInArrow(run, schema)
 

@@ -32,8 +32,11 @@ SIMILARITY = 90  # per cent of the union
 CELLS = 1 << 20  # of the table that estimates how many documents hold a trigram
 CHUNK = 1 << 14
 DEEPEST = 8  # most matches that a document asks for
+CHANCE = 0.1  # other documents that hold a trigram of no marked frequency, on average
 FEW = 16  # documents that share a trigram and are listed in pairs; more are grouped without a count of matches
 BLOCK, BLOCK_BYTES = 1024, 4 << 20  # documents, and bytes of their sets, that are compared at once
+PART = 4 << 20  # bytes of texts or sets that a task works on at once
+BATCH = 4 * PART  # bytes of them that it is sent at once
 STEP = 1.12  # ratio of the sizes that one level of sizes spans; similar sets lie in the same or the next level
 
 
@@ -45,7 +48,7 @@ def _describe(docs: DataFrame) -> DataFrame:
             return [ids, [len(s) for s in sets], [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]]
         return describe
 
-    return map_batches(docs, start, f"id {type_of(docs, 'id')}, n_shingles long, set binary")
+    return map_batches(docs, start, f"id {type_of(docs, 'id')}, n_shingles long, set binary", PART)
 
 
 def _cell(found: np.ndarray) -> np.ndarray:
@@ -94,7 +97,7 @@ def prefix(found: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, int]
     often = frequencies[_cell(found)]
     order = np.lexsort((found, often))
     matches = np.arange(1, min(DEEPEST, needed) + 1)
-    met = np.cumsum(often[order])[n - needed + matches - 1]
+    met = np.cumsum(often[order] + CHANCE)[n - needed + matches - 1]
     # reading the lists of the prefix, and comparing those met often enough
     cost = matches + met + met / matches * (1 + n / 16)
     k = int(matches[np.argmin(cost)])
@@ -102,18 +105,19 @@ def prefix(found: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, int]
 
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Rows (id, shingle, matches) for the prefix of each text."""
+    """Rows (id, size, shingle, matches) for the prefix of each text; size: that of its set."""
     table = docs.sparkSession.sparkContext.broadcast(frequencies.astype(np.int32 if frequencies.max() < 1 << 31 else np.int64))
 
     def start():
         def prefixes(ids, texts):
-            parts = [prefix(found, table.value) if len(found := word_shingles(t.as_py(), SHINGLE)) else (found, 0) for t in texts]
-            sizes = [len(tokens) for tokens, _ in parts]
-            return [ids.take(pa.array(np.repeat(np.arange(len(parts)), sizes))), np.concatenate([t for t, _ in parts]).view(np.int64),
-                    np.repeat([k for _, k in parts], sizes).astype(np.int32)]
+            sets = [word_shingles(t.as_py(), SHINGLE) for t in texts]
+            parts = [prefix(found, table.value) if len(found) else (found, 0) for found in sets]
+            row = np.repeat(np.arange(len(parts)), [len(tokens) for tokens, _ in parts])
+            return [ids.take(pa.array(row)), np.array([len(s) for s in sets], np.int32)[row],
+                    np.concatenate([tokens for tokens, _ in parts]).view(np.int64), np.array([k for _, k in parts], np.int32)[row]]
         return prefixes
 
-    return map_batches(docs, start, f"id {type_of(docs, 'id')}, shingle long, matches int")
+    return map_batches(docs, start, f"id {type_of(docs, 'id')}, size int, shingle long, matches int", PART)
 
 
 def _candidates(prefixes: DataFrame) -> DataFrame:
@@ -121,12 +125,13 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
     lists = stored(prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).filter("n > 1"))
     members = stored(attach(prefixes, lists, "shingle", "inner"))
     # Matches on trigrams of many documents are not counted, so fewer others are asked for.
-    each = stored(members.groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.count(F.when(F.col("n") > FEW, 1)).alias("wide"), F.max("matches").alias("matches"))
+    each = stored(members.groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.count(F.when(F.col("n") > FEW, 1)).alias("wide"), F.max("size").alias("size"), F.max("matches").alias("matches"))
                   .withColumn("matches", F.greatest(F.col("matches") - F.col("wide"), F.lit(1))))
     few = attach(members.filter(F.col("n") <= FEW).select("id", "shingle"), each, "id")
     # Near copies share many trigrams, so the same list comes up for each of these and is taken apart once.
-    few = few.groupBy("shingle").agg(F.sort_array(F.collect_set(F.struct("id", "matches"))).alias("docs")).groupBy("docs").agg(F.count(F.lit(1)).alias("times"))
+    few = few.groupBy("shingle").agg(F.sort_array(F.collect_set(F.struct("id", "size", "matches"))).alias("docs")).groupBy("docs").agg(F.count(F.lit(1)).alias("times"))
     pairs = few.select("times", "docs", F.posexplode("docs").alias("at", "b")).select("times", "b", F.explode(F.slice("docs", F.lit(1), F.col("at"))).alias("a"))
+    pairs = pairs.filter(F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * SIMILARITY)
     pairs = (pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
              .agg(F.sum("times").alias("times"), F.min(F.least("a.matches", "b.matches")).alias("matches")).filter("times >= matches").select("a", "b"))
     wide = members.filter((F.col("n") > FEW) & (F.col("id") > F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
@@ -172,7 +177,7 @@ def _links(groups: DataFrame, docs: DataFrame) -> DataFrame:
         return of_batch
 
     full = stored(map_batches(attach(docs, groups, "id", "inner").select("id", "component", "shared", "text"), sets,
-                              f"id {kind}, component {name}, shared long, n long, set binary").filter("n > 0"))
+                              f"id {kind}, component {name}, shared long, n long, set binary", PART).filter("n > 0"), BATCH)
     central = stored(full.groupBy("component").agg(F.max_by(F.struct("id", "set"), "shared").alias("c")).selectExpr("component", "c.id AS first", "c.set AS like"))
 
     def with_central():
@@ -181,7 +186,7 @@ def _links(groups: DataFrame, docs: DataFrame) -> DataFrame:
         return of_batch
 
     judged = stored(map_batches(attach(full, central, "component", "inner").select("id", "component", "n", "set", "first", "like"), with_central,
-                                f"id {kind}, component {name}, n long, set binary, first {kind}, settled boolean"))
+                                f"id {kind}, component {name}, n long, set binary, first {kind}, settled boolean", PART), BATCH)
     star = judged.filter("settled AND id != first").select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"))
 
     open_groups = stored(judged.filter("NOT settled").select("component").distinct())
@@ -206,8 +211,8 @@ def _links(groups: DataFrame, docs: DataFrame) -> DataFrame:
             return [a, b]
         return compare
 
-    pairs = every.join(few, block).selectExpr("every.id AS p", "every.set AS q", "few.id AS r", "few.set AS s")
-    return star.unionByName(map_batches(pairs, start, f"a {kind}, b {kind}"))
+    pairs = every.join(few, block).filter("size(every) > 1 OR size(few) > 1 OR every[0].id != few[0].id").selectExpr("every.id AS p", "every.set AS q", "few.id AS r", "few.set AS s")
+    return star.unionByName(map_batches(pairs, start, f"a {kind}, b {kind}", PART))
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,14 +225,14 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     by any of its texts. A row with a null id has no links and a null component.
     """
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), text_or_empty(text_col).alias("text"))
-    described = stored(_describe(docs))
+    described = stored(_describe(docs), BATCH)
     named = described.filter("id IS NOT NULL AND n_shingles > 0")
 
     # Equal sets are compared once, as the document with the smallest id.
     equal = stored(named.groupBy("set").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
     distinct = attach(docs, stored(equal.select(F.col("first").alias("id")).distinct()), "id", "inner")
-    groups = _candidates(_prefixes(distinct, _frequencies(distinct)).distinct())
-    links = stored(_links(groups, docs))
+    groups = _candidates(stored(_prefixes(distinct, _frequencies(distinct)), BATCH))
+    links = stored(_links(groups, docs), batch_bytes=BATCH)
 
     copies = stored(equal.filter("n > 1").select("set", "first"))
     found = stored(attach(described, copies, "set").select("id", "n_shingles", F.coalesce("first", "id").alias("first")))

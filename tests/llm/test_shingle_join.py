@@ -72,11 +72,11 @@ def test_similar_sets_match_within_their_prefixes():
 
 
 def test_documents_that_meet_many_others_ask_for_more_matches():
-    found = np.arange(1, 101, dtype=U) << U(44)
     rare, often = np.zeros(shingle_join.CELLS, np.int64), np.full(shingle_join.CELLS, 500)
-    assert prefix(found, rare)[1] == 1
-    assert prefix(found, often)[1] > 1
-    assert len(prefix(found, often)[0]) == 10 + prefix(found, often)[1]
+    for n, alone in ((20, 1), (100, 3)):  # a long prefix meets some others by chance
+        found = np.arange(1, n + 1, dtype=U) << U(44)
+        assert prefix(found, rare)[1] == alone < prefix(found, often)[1]
+        assert len(prefix(found, often)[0]) == n // 10 + prefix(found, often)[1]
 
 
 def test_overlaps():
