@@ -133,11 +133,10 @@ def overlapping_promotions(silver_discounts: DataFrame) -> DataFrame:
     and never forms a pair that does not overlap. Days after the last start
     match nothing and are left out.
     """
-    last_start = silver_discounts.agg(F.max("discount_start_date").alias("last_start"))
+    last_start = silver_discounts.agg(F.max("discount_start_date")).scalar()
     cols = ["discount_start_date", "discount_end_date", "discount_pct"]
-    covered = silver_discounts.crossJoin(F.broadcast(last_start)).select(
-        "product_id", F.struct(*cols).alias("a"),
-        F.explode(F.sequence("discount_start_date", F.least("discount_end_date", "last_start"))).alias("day"))
+    covered = silver_discounts.withColumn("last_day", F.least("discount_end_date", last_start)).select(
+        "product_id", F.struct(*cols).alias("a"), F.explode(F.sequence("discount_start_date", "last_day")).alias("day"))
     starts = silver_discounts.select("product_id", F.struct(*cols).alias("b"),
                                      F.col("discount_start_date").alias("day"))
     pairs = covered.join(starts, on=["product_id", "day"]).where(F.col("a") != F.col("b"))

@@ -147,9 +147,9 @@ def promotion_days(discounts: DataFrame, span: DataFrame) -> DataFrame:
     Joining facts to this on (product_id, date) replaces a range join with an
     equi-join whose key also spreads a busy product over its days.
     """
-    start, end = F.greatest("discount_start_date", "first_day"), F.least("discount_end_date", "last_day")
-    return (discounts.crossJoin(F.broadcast(span)).filter(start <= end)
-            .withColumn("day", F.explode(F.sequence(start, end))).drop("first_day", "last_day"))
+    first, last = span.select("first_day").scalar(), span.select("last_day").scalar()
+    within = discounts.withColumns({"first_day": F.greatest("discount_start_date", first), "last_day": F.least("discount_end_date", last)})
+    return within.filter("first_day <= last_day").withColumn("day", F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day")
 
 
 def deepest_discount_by_day(discounts: DataFrame, span: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ def date_key_of(day: dt.date | str) -> int:
 
 
 BLOCK = ["product_key", "date_key", "time_key", "warehouse_id"]
+NO_WAREHOUSE = " "  # stands for null, so that blocks join by plain equality; ids have no blanks at their ends
 
 
 def movement_rows(fact: DataFrame) -> DataFrame:
@@ -38,6 +39,7 @@ def movement_rows(fact: DataFrame) -> DataFrame:
          .orderBy(F.col("inflow_qty").desc_nulls_last(), F.col("outflow_qty").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = fact.select("product_key", "date_key", "time_key", "warehouse_id", "inflow_qty", "outflow_qty")
+    rows = rows.withColumn("warehouse_id", F.coalesce("warehouse_id", F.lit(NO_WAREHOUSE)))
     rows = rows.withColumn("net", (F.col("inflow_qty") - F.col("outflow_qty")).cast("bigint"))
     return rows.withColumn("block_prefix", F.sum("net").over(w))
 
@@ -58,7 +60,7 @@ def stock_blocks(rows: DataFrame) -> DataFrame:
         F.sum("inflow_qty").cast("bigint").alias("block_inflow"),
         F.max("outflow_qty").alias("max_outflow"))
     order = Window.partitionBy("product_key").orderBy(
-        F.col("date_key"), F.col("time_key").asc_nulls_first(), F.col("warehouse_id").asc_nulls_first())
+        F.col("date_key"), F.col("time_key"), F.nullif("warehouse_id", F.lit(NO_WAREHOUSE)).asc_nulls_first())
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("offset", F.coalesce(F.sum("block_net").over(earlier), F.lit(0)).cast("bigint"))
     blocks = blocks.withColumns({"low": F.col("offset") + F.col("min_prefix"),
@@ -92,11 +94,9 @@ def running_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
     With adjusted=True the product's opening stock is added, giving a
     balance that is never negative.
     """
-    rows = movement_rows(fact).alias("r")
-    blocks = blocks_of(fact, blocks).select(*BLOCK, "offset", "opening_stock").alias("b")
-    same_block = [F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}")) for c in BLOCK]
-    r = rows.join(blocks, on=same_block).select(
-        "r.*", "b.offset", "b.opening_stock")
+    blocks = blocks_of(fact, blocks).select(*BLOCK, "offset", "opening_stock")
+    # dealt out by block once, for the prefix sums and for this join
+    r = movement_rows(fact).join(blocks, on=BLOCK)
     r = r.withColumn("raw_running_stock", (F.col("block_prefix") + F.col("offset")).cast("bigint"))
     r = join_small(r, dim_product.select("product_key", "product_name"), on="product_key")
     r = join_small(r, dim_date.select("date_key", "year", "month_number", "month_name"), on="date_key")
@@ -151,11 +151,16 @@ def _ratio(n, d):
 
 def product_month_flow(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
                        product_name: str, year: int, month_name: str) -> DataFrame:
-    """Total inflow and outflow of one product name in one month; one row, nulls if nothing matches."""
+    """Total inflow and outflow of one product name in one month; one row, nulls if nothing matches.
+
+    fact has the month of each row, such as 202506. The calendar tells the wanted
+    one, and only that month's files are read.
+    """
     prods = dim_product.where(F.col("product_name") == F.lit(product_name)).select("product_key")
-    days = dim_date.where((F.col("year") == year) & (F.col("month_name") == month_name)).select("date_key")
-    f = join_small(fact.select("product_key", "date_key", "inflow_qty", "outflow_qty"), prods, on="product_key")
-    f = join_small(f, days, on="date_key")
+    days = dim_date.where((F.col("year") == year) & (F.col("month_name") == month_name)).select(
+        "date_key", (F.col("year") * 100 + F.col("month_number")).alias("month"))
+    f = join_small(fact.select("product_key", "date_key", "month", "inflow_qty", "outflow_qty"), days, on=["date_key", "month"])
+    f = join_small(f, prods, on="product_key")
     return f.agg(F.sum("inflow_qty").cast("bigint").alias("total_inflow"),
                  F.sum("outflow_qty").cast("bigint").alias("total_outflow"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import abc as A
@@ -20,7 +20,8 @@ from shelfwise.operators import silver as S
 from shelfwise.operators import stock as ST
 from shelfwise.operators import suppliers as SU
 from shelfwise.plans.warehouse import GoldTables, Warehouse
-from shelfwise.sources.catalog import ensure_namespace, read_table, refresh_layer, switch, write_version
+from shelfwise.sources.catalog import (Layers, ensure_namespace, month_of, month_of_key, open_layers, publish_versions, read_table,
+                                       refresh_layer, write_version)
 from shelfwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, hadoop_path, path_exists, read_raw_folder
 
 
@@ -38,14 +39,14 @@ def stored_raw(spark: SparkSession, namespace: str = "raw") -> dict[str, DataFra
 def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str,
                    namespace: str = "silver") -> DataFrame:
     """Rebuild all silver tables (and reject tables) and report their row counts."""
-    stored = refresh_layer(spark, namespace, Warehouse(spark, raw).silver_tables(), root)
+    stored = refresh_layer(spark, namespace, Warehouse(spark, raw).silver_tables(), root, {"transactions": month_of("transaction_date")})
     return Q.load_counts(stored, name_col="table_name")
 
 
 def stored_silver(spark: SparkSession, namespace: str = "silver") -> dict[str, DataFrame]:
     names = ["suppliers", "supplier_rejects", "products", "discounts", "discount_rejects", "calendar",
              "transactions"]
-    return {n: read_table(spark, namespace, n) for n in names}
+    return {n: read_table(spark, namespace, n).drop("month") for n in names}
 
 
 def gold_refresh(spark: SparkSession, silver: dict[str, DataFrame], root: str,
@@ -56,11 +57,10 @@ def gold_refresh(spark: SparkSession, silver: dict[str, DataFrame], root: str,
     the fact's reject list beside them. Only then do readers see them, together:
     a run that stops earlier leaves the previous star schema in place.
     """
-    ensure_namespace(spark, namespace, root)
     versions: dict[str, str] = {}
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        table, versions[name] = write_version(df, namespace, name, root)
+    def write(name: str, df: DataFrame, month: Column | None = None) -> DataFrame:
+        table, versions[name] = write_version(df, namespace, name, root, month)
         return table
 
     dims = {"dim_supplier": write("dim_supplier", G.dim_supplier(silver["suppliers"]))}
@@ -69,14 +69,13 @@ def gold_refresh(spark: SparkSession, silver: dict[str, DataFrame], root: str,
     dims["dim_time"] = write("dim_time", G.dim_time(silver["transactions"]))
     dims["dim_warehouse"] = write("dim_warehouse", G.dim_warehouse(silver["transactions"]))
     fact = G.fact_inventory(silver["transactions"], dims["dim_product"], dims["dim_date"], dims["dim_time"], silver["discounts"])
-    # sorted by day within files, so date filters skip row groups by their min/max statistics
-    fact = write("fact_inventory_daily", fact.sortWithinPartitions("date_key", "product_key"))
+    fact = write("fact_inventory_daily", fact, month_of_key("date_key")).select(*G.FACT_COLUMNS)
     write("fact_load_rejects", G.fact_load_rejects(silver["transactions"], dims["dim_product"], dims["dim_date"], dims["dim_time"]))
     write("check_primary_keys", Q.check_primary_keys(dims))
     write("check_foreign_keys", Q.check_foreign_keys(dims["dim_supplier"], dims["dim_product"], dims["dim_date"], dims["dim_time"], fact))
     strict = {k: dims[k] for k in ["dim_supplier", "dim_product", "dim_date", "dim_time"]}
     write("check_columns", Q.check_columns({**strict, "fact_inventory_daily": fact}))
-    switch(spark, namespace, versions)
+    publish_versions(spark, root, {namespace: versions})
     return Q.load_counts({
         "silver_transactions": silver["transactions"],
         "gold_fact_rows": fact,
@@ -92,29 +91,58 @@ def stored_gold(spark: SparkSession, namespace: str = "gold") -> GoldTables:
     return GoldTables(spark, {n: read_table(spark, namespace, n) for n in names})
 
 
-VIEW_NAMES = ["v_abc_product", "v_supplier_performance", "v_discount_leakage", "v_monthly_turnover"]
+def analytic_results(gold) -> dict[str, DataFrame]:
+    """The four results that SQL users read, by the name of their view."""
+    return {
+        "v_abc_product": A.abc_classification(gold.fact, gold.dim_product),
+        "v_supplier_performance": SU.supplier_scorecard(gold.fact, gold.dim_supplier, gold.dim_product),
+        "v_discount_leakage": P.promotion_impact(gold.daily_sales, gold.dim_product),
+        "v_monthly_turnover": ST.monthly_turnover(gold.fact, gold.dim_product, gold.dim_date, blocks=gold.stock_blocks),
+    }
+
+
+def _write_results(gold, layers: Layers) -> dict[str, dict[str, str]]:
+    """Store the four results and return the permanent views over them, by layer."""
+    results = analytic_results(gold)
+    for view, df in results.items():
+        layers.write(df, "reports", view.removeprefix("v_"))
+    return {"analytics": {view: f"SELECT * FROM `reports{layers.suffix}`.`{view.removeprefix('v_')}`" for view in results}}
+
 
+def _sizes(spark: SparkSession, names: list[str]) -> list[int]:
+    """Rows that a full select of each table or view returns."""
+    return [spark.sql(f"SELECT count(*) FROM {name}").first()[0] for name in names]
 
-def register_views(gold) -> None:
-    """Expose the four analytic results to SQL under fixed names (replacing older definitions)."""
-    daily = P.daily_product_sales(gold.fact, gold.dim_date)
-    A.abc_classification(gold.fact, gold.dim_product).createOrReplaceTempView("v_abc_product")
-    SU.supplier_scorecard(gold.fact, gold.dim_supplier, gold.dim_product).createOrReplaceTempView(
-        "v_supplier_performance")
-    P.promotion_impact(daily, gold.dim_product).createOrReplaceTempView("v_discount_leakage")
-    blocks = getattr(gold, "stock_blocks", None)
-    ST.monthly_turnover(gold.fact, gold.dim_product, gold.dim_date, blocks=blocks).createOrReplaceTempView(
-        "v_monthly_turnover")
 
+def analytics_views(spark: SparkSession, gold, layers: Layers) -> DataFrame:
+    """Define the four views and report how many rows a full select of each returns."""
+    views = _write_results(gold, layers)
+    layers.publish(["reports"], views)
+    names = list(views["analytics"])
+    rows = _sizes(spark, [f"`analytics{layers.suffix}`.`{v}`" for v in names])
+    return spark.createDataFrame(list(zip(names, rows, strict=True)), "view_name string, row_count bigint")
 
-def analytics_views(spark: SparkSession, gold) -> DataFrame:
-    """Register the views and report how many rows a full select of each returns."""
-    register_views(gold)
-    parts = [spark.sql(f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}") for v in VIEW_NAMES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def warehouse_build(spark: SparkSession, raw: dict[str, DataFrame], root: str, suffix: str = "") -> DataFrame:
+    """Load a delivery into permanent raw, silver and gold tables and analytic views, and report their sizes.
+
+    Every table is written first, then all become current with one record. A run
+    that stops earlier leaves the previous warehouse whole; a rerun replaces it.
+    The sizes are read by name in a session of its own, as a later user would.
+    """
+    layers = Layers(spark, root, suffix)
+    w = Warehouse(spark, {t: layers.write(df, "raw", t) for t, df in raw.items()}, layers)
+    tables = {"raw": list(raw), "silver": list(w.silver_tables()), "gold": [*w.gold_tables(), "fact_inventory_undated"]}
+    assert w.fact_undated is not None and w.fact_load_rejects is not None  # written with the rest
+    views = _write_results(w, layers)
+    layers.publish(["raw", "silver", "gold", "reports"], views)
+
+    later = spark.newSession()
+    open_layers(later, root)
+    found = [(layer, name, "table") for layer, names in tables.items() for name in names] + [("analytics", v, "view") for v in views["analytics"]]
+    rows = _sizes(later, [f"`{layer}{suffix}`.`{name}`" for layer, name, _ in found])
+    return spark.createDataFrame([(*f, n) for f, n in zip(found, rows, strict=True)],
+                                 "layer string, object_name string, object_type string, row_count bigint")
 
 
 # Hash buckets of the stored latest-version table; a merge rewrites only the buckets its batch touches.

@@ -27,6 +27,7 @@ from shelfwise.plans import jobs as J
 from shelfwise.plans.replenish import DEFAULT_AS_OF, Replenishment
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.session import shared_dir
+from shelfwise.sources.catalog import Layers
 from shelfwise.sources.raw import delivery_state, read_raw_folder
 
 _warehouses: dict[tuple, tuple[tuple, Warehouse]] = {}
@@ -35,12 +36,14 @@ _warehouses: dict[tuple, tuple[tuple, Warehouse]] = {}
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The assembled warehouse of a raw folder, built anew when a file in the folder has changed.
 
-    Silver transactions and the fact are checkpointed on first use, so the
-    queries of one application share one deduplication and pricing pass.
+    Each table is stored on first use, movements by month, so the queries of one
+    application share one deduplication and pricing pass and read only the
+    columns and months they need.
     """
     key, state = (spark.sparkContext.applicationId, folder.rstrip("/")), delivery_state(spark, folder)
     if key not in _warehouses or _warehouses[key][0] != state:
-        _warehouses[key] = state, Warehouse.from_folder(spark, folder, materialize=True)
+        root, tag = workspace(spark, folder)
+        _warehouses[key] = state, Warehouse.from_folder(spark, folder, Layers(spark, root, f"_{tag}"))
     return _warehouses[key][1]
 
 
@@ -54,6 +57,14 @@ def workspace(spark: SparkSession, folder: str) -> tuple[str, str]:
     return f"{shared_dir(spark)}/shelfwise/{tag}", tag
 
 
+def _published(spark: SparkSession, folder: str, attribute: str, layer: str, table: str) -> DataFrame:
+    """A table of the warehouse, which SQL users can read by name from then on."""
+    w = warehouse(spark, folder)
+    df = getattr(w, attribute)
+    w.layers.publish_table(layer, table)
+    return df
+
+
 # ----------------------------------------------------------- raw and silver
 
 def raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,31 +79,31 @@ def transaction_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_suppliers(spark, folder):
-    return warehouse(spark, folder).silver_suppliers
+    return _published(spark, folder, "silver_suppliers", "silver", "suppliers")
 
 
 def supplier_rejects(spark, folder):
-    return warehouse(spark, folder).supplier_rejects
+    return _published(spark, folder, "supplier_rejects", "silver", "supplier_rejects")
 
 
 def silver_products(spark, folder):
-    return warehouse(spark, folder).silver_products
+    return _published(spark, folder, "silver_products", "silver", "products")
 
 
 def silver_discounts(spark, folder):
-    return warehouse(spark, folder).silver_discounts
+    return _published(spark, folder, "silver_discounts", "silver", "discounts")
 
 
 def discount_rejects(spark, folder):
-    return warehouse(spark, folder).discount_rejects
+    return _published(spark, folder, "discount_rejects", "silver", "discount_rejects")
 
 
 def silver_calendar(spark, folder):
-    return warehouse(spark, folder).silver_calendar
+    return _published(spark, folder, "silver_calendar", "silver", "calendar")
 
 
 def silver_transactions(spark, folder):
-    return warehouse(spark, folder).silver_transactions
+    return _published(spark, folder, "silver_transactions", "silver", "transactions")
 
 
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,35 +120,35 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_supplier(spark, folder):
-    return warehouse(spark, folder).dim_supplier
+    return _published(spark, folder, "dim_supplier", "gold", "dim_supplier")
 
 
 def dim_product(spark, folder):
-    return warehouse(spark, folder).dim_product
+    return _published(spark, folder, "dim_product", "gold", "dim_product")
 
 
 def dim_date(spark, folder):
-    return warehouse(spark, folder).dim_date
+    return _published(spark, folder, "dim_date", "gold", "dim_date")
 
 
 def dim_time(spark, folder):
-    return warehouse(spark, folder).dim_time
+    return _published(spark, folder, "dim_time", "gold", "dim_time")
 
 
 def dim_warehouse(spark, folder):
-    return warehouse(spark, folder).dim_warehouse
+    return _published(spark, folder, "dim_warehouse", "gold", "dim_warehouse")
 
 
 def fact_inventory_daily(spark, folder):
-    return warehouse(spark, folder).fact
+    return _published(spark, folder, "fact", "gold", "fact_inventory_daily")
 
 
 def fact_inventory_undated(spark, folder):
-    return warehouse(spark, folder).fact_undated
+    return _published(spark, folder, "fact_undated", "gold", "fact_inventory_undated")
 
 
 def fact_load_rejects(spark, folder):
-    return warehouse(spark, folder).fact_load_rejects
+    return _published(spark, folder, "fact_load_rejects", "gold", "fact_load_rejects")
 
 
 # ------------------------------------------------------------------ quality
@@ -233,32 +244,32 @@ def supplier_monthly_performance(spark, folder):
 
 def daily_product_sales(spark, folder):
     w = warehouse(spark, folder)
-    return P.daily_product_sales(w.fact, w.dim_date)
+    return w.daily_sales
 
 
 def discount_leakage(spark, folder):
     w = warehouse(spark, folder)
-    return P.discount_leakage(P.daily_product_sales(w.fact, w.dim_date), w.dim_product)
+    return P.discount_leakage(w.daily_sales, w.dim_product)
 
 
 def discount_leakage_exact(spark, folder):
     w = warehouse(spark, folder)
-    return P.discount_leakage(P.daily_product_sales(w.fact, w.dim_date), w.dim_product, exact=True)
+    return P.discount_leakage(w.daily_sales, w.dim_product, exact=True)
 
 
 def promotion_impact(spark, folder):
     w = warehouse(spark, folder)
-    return P.promotion_impact(P.daily_product_sales(w.fact, w.dim_date), w.dim_product)
+    return P.promotion_impact(w.daily_sales, w.dim_product)
 
 
 def promotion_impact_exact(spark, folder):
     w = warehouse(spark, folder)
-    return P.promotion_impact(P.daily_product_sales(w.fact, w.dim_date), w.dim_product, exact=True)
+    return P.promotion_impact(w.daily_sales, w.dim_product, exact=True)
 
 
 def promotion_performance_by_promo(spark, folder):
     w = warehouse(spark, folder)
-    return P.promotion_performance_by_promo(w.fact, P.daily_product_sales(w.fact, w.dim_date))
+    return P.promotion_performance_by_promo(w.fact, w.daily_sales)
 
 
 def discount_revenue_forgone(spark, folder):
@@ -282,7 +293,13 @@ def time_slot_mix(spark, folder):
 
 
 def analytics_views(spark, folder):
-    return J.analytics_views(spark, warehouse(spark, folder))
+    w = warehouse(spark, folder)
+    return J.analytics_views(spark, w, w.layers)
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    root, tag = workspace(spark, folder)
+    return J.warehouse_build(spark, read_raw_folder(spark, folder), f"{root}/whole", f"_whole_{tag}")
 
 
 # -------------------------------------------------------------------- stock
@@ -313,7 +330,7 @@ SPOT_CHECK = {"product_name": "Hollow Oak AA Batteries 500g", "year": 2025, "mon
 
 def product_month_flow(spark, folder):
     w = warehouse(spark, folder)
-    return ST.product_month_flow(w.fact, w.dim_product, w.dim_date, **SPOT_CHECK)
+    return ST.product_month_flow(w.fact_by_month, w.dim_product, w.dim_date, **SPOT_CHECK)
 
 
 def current_stock(spark, folder):
@@ -352,14 +369,12 @@ def warehouse_daily_flow(spark, folder):
 
 # ----------------------------------------------------------------- forecast
 
-_plans: dict[tuple, Replenishment] = {}
-
-
 def _plan(spark, folder) -> Replenishment:
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _plans:
-        _plans[key] = Replenishment(warehouse(spark, folder), DEFAULT_AS_OF)
-    return _plans[key]
+    """The plan that belongs to the current delivery; it lives as long as that delivery's warehouse."""
+    w = warehouse(spark, folder)
+    if not hasattr(w, "replenishment"):
+        w.replenishment = Replenishment(w, DEFAULT_AS_OF)
+    return w.replenishment
 
 
 def daily_master(spark, folder):

@@ -30,7 +30,7 @@ class Replenishment:
         g = self.gold
         m = FC.daily_master(g.fact, g.dim_product, g.dim_date, self.as_of)
         # the dense series feeds every index, the trailing stats and the forecast
-        return g._kept(m) if hasattr(g, "_kept") else m
+        return g.keep(m, "reports", f"daily_master_{self.as_of.replace('-', '')}") if hasattr(g, "keep") else m
 
     @cached_property
     def trailing(self) -> DataFrame:
