@@ -189,3 +189,27 @@ def raw_duplicate_report(raw: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count", "distinct_rows",
             (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows")))
     return reduce(DataFrame.unionByName, parts)
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, distinct values and, for text, its length in all values together.
+
+    Two copies of a table have equal profiles, so a profile shows whether a load changed any value.
+    """
+    parts = []
+    for name, df in tables.items():
+        text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+        # one grouping per column and value counts the rows; the distinct values are then its groups
+        each = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+                                             for c in df.columns])).alias("c")).select("c.*")
+        each = each.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        length = F.coalesce(F.sum(F.char_length("value") * F.col("n")), F.lit(0))
+        found = each.groupBy("column_name").agg(
+            F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_values"), length.alias("text_length"))
+        # an empty table has its columns too
+        columns = df.sparkSession.createDataFrame([(name, c, c in text) for c in df.columns], "table_name string, column_name string, is_text boolean")
+        parts.append(columns.join(F.broadcast(found), "column_name", "left").select(
+            "table_name", "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_values")],
+            F.when(F.col("is_text"), F.coalesce("text_length", F.lit(0))).cast("bigint").alias("text_length")))
+    return reduce(DataFrame.unionByName, parts)

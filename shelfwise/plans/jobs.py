@@ -22,7 +22,7 @@ from shelfwise.operators import suppliers as SU
 from shelfwise.plans.warehouse import GoldTables, Warehouse
 from shelfwise.sources.catalog import (Layers, ensure_namespace, month_of, month_of_key, open_layers, publish_versions, read_table,
                                        refresh_layer, write_version)
-from shelfwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, hadoop_path, path_exists, read_raw_folder
+from shelfwise.sources.raw import RAW_SCHEMAS, RAW_TABLES, hadoop_path, ingest_csv, path_exists, read_raw_folder
 
 
 def raw_ingest(spark: SparkSession, folder: str, root: str, namespace: str = "raw") -> DataFrame:
@@ -32,6 +32,14 @@ def raw_ingest(spark: SparkSession, folder: str, root: str, namespace: str = "ra
     return Q.load_counts(stored, name_col="table_name")
 
 
+def csv_raw_load(spark: SparkSession, folder: str, root: str, namespace: str = "raw") -> DataFrame:
+    """Store a delivery of CSV files, TABLE.csv each, under `namespace` and report a profile of every column.
+
+    The previous tables stay in place if any file does not fit its schema.
+    """
+    return Q.column_profile(refresh_layer(spark, namespace, {t: ingest_csv(spark, f"{folder.rstrip('/')}/{t}.csv", t) for t in RAW_TABLES}, root))
+
+
 def stored_raw(spark: SparkSession, namespace: str = "raw") -> dict[str, DataFrame]:
     return {t: read_table(spark, namespace, t) for t in RAW_TABLES}
 

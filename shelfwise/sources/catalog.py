@@ -6,8 +6,9 @@ table. The record appears as a whole or not at all, so the tables it names
 always belong together, however many layers they span and wherever a run stops.
 
 Names in Spark's catalog follow the newest record. A catalog that outlives the
-application keeps them; for any other, or after a run that stopped between the
-record and the catalog, open_layers() enters them again.
+application keeps them. For any other, after a run that stopped between the
+record and the catalog, or in a session that has read older versions,
+open_layers() enters them again.
 """
 
 from __future__ import annotations

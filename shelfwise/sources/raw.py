@@ -76,28 +76,45 @@ def _check_parquet_schema(spark: SparkSession, path: str, table: str) -> None:
                 f"declared {field.dataType.simpleString()}")
 
 
-def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw input with its declared schema.
+# The CSV dialect of deliveries: UTF-8 with a header row. Text that holds commas, quotes or line breaks
+# is quoted, with inner quotes doubled. An empty field is null and "" is empty text, so null needs a
+# mark that no text can be. Times are UTC.
+CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\x00", "emptyValue": "", "timeZone": "UTC",
+               "encoding": "UTF-8", "mode": "FAILFAST", "enforceSchema": "false"}
+
+
+def _csv_header(spark: SparkSession, path: str, table: str) -> list[str]:
+    """The column names in the header of a CSV delivery; they must be the declared ones, in order.
+
+    Case does not count, and a blank stands for an underscore ("Category Name").
+    """
+    names = spark.read.options(**CSV_DIALECT).csv(path).columns
+    if [n.strip("\ufeff").lower().replace(" ", "_") for n in names] != RAW_SCHEMAS[table].names:
+        raise SchemaMismatch(f"{table}: {path} has the columns {', '.join(names)}, declared are {', '.join(RAW_SCHEMAS[table].names)}")
+    return names
+
+
+def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A CSV delivery of a raw table, with its declared schema and every value unchanged.
 
-    Parquet footers are checked against the schema first; CSV files (with a
-    header row) are parsed in FAILFAST mode, so a malformed row fails the load.
+    A file or a folder of files. Another header in any of them, a value of another
+    type or a row with too few or too many fields fails the load when it is read.
     """
-    schema = RAW_SCHEMAS[table]
+    declared = RAW_SCHEMAS[table]
+    as_named = T.StructType([T.StructField(name, f.dataType) for name, f in zip(_csv_header(spark, path, table), declared, strict=True)])
+    return spark.read.schema(as_named).options(**CSV_DIALECT).csv(path).toDF(*declared.names)
+
+
+def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw input with its declared schema. Parquet footers are checked against the schema first."""
     if fmt == "parquet":
         _check_parquet_schema(spark, path, table)
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
     if fmt == "csv":
-        return (spark.read.schema(schema)
-                .option("header", True).option("mode", "FAILFAST")
-                .csv(path))
+        return ingest_csv(spark, path, table)
     raise ValueError(f"unsupported raw format {fmt!r}")
 
 
-def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Load a headed CSV export of a raw table unchanged, with its declared schema."""
-    return read_raw(spark, path, table, fmt="csv")
-
-
 def raw_path(folder: str, table: str) -> str:
     """Location of a raw table's Parquet file inside a delivery folder."""
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -117,8 +134,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_raw_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All seven raw inputs of a delivery folder, as lazy DataFrames.
 
-    An input without a Parquet file is read from TABLE.csv, with a header row
-    and the columns in their declared order.
+    An input without a Parquet file is read from TABLE.csv (see ingest_csv).
     """
     found = {}
     for t in RAW_TABLES:
