@@ -5,7 +5,7 @@ paths that they share. A node whose text hardly changes from page to page has
 low content entropy; one whose elements are always the same has low presentation
 entropy. Branches with little of both are the site's frame and are removed from
 every page. Copies of a page count once, as they say nothing of the frame. Elements that say what they are (navigation, forms, adverts and
-the like) go as well, which also covers hosts with few pages. A class, id or role
+the like) go as well, which also covers hosts with one or two pages. A class, id or role
 alone removes no article and nothing that holds one or most of the page's text.
 """
 
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import attach, map_batches, read_table, stored, text_or_empty, type_of
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^"'<>]|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL | re.IGNORECASE)
+# Elements without readable text. They end at their closing tag; without one, only the opening tag counts for nothing.
+HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("template", "noscript", "select", "svg", "object")}
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -35,13 +37,15 @@ FRAME_TAGS = frozenset("nav footer aside form menu dialog button head".split())
 FRAME_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                         "contentinfo cookie cookies disqus footer login menu nav navbar navigation newsletter notice popup "
                         "promo related search share sharing sidebar signup social sponsor sponsored subscribe".split())
-MIN_PAGES = 10  # a host with fewer is judged by its elements' names alone
+DOUBT = 0.25  # unseen texts of a node, all different, that are reckoned with; they matter on hosts with few pages
 LOW = 0.15
+DEPTH = 100  # elements nested deeper are filed under the one at this depth
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """Blocks of text in page order, each with the path of its elements; frame elements are marked by '!'."""
-    stack: list[tuple[str, int]] = []  # tag and number of the element
+    stack: list[tuple[str, int, bool]] = []  # tag and number of the element, whether it is or lies in an article
+    opened: Counter = Counter()  # tags in the stack
     elements: list[tuple[int, str, bool, bool]] = [(-1, "", False, False)]  # parent, name, whether its tag or its names mark a frame
     holds: set[int] = set()  # elements with an article or main element in them
     found: list[tuple[int, str]] = []
@@ -53,35 +57,50 @@ def blocks(page: str) -> list[tuple[str, str]]:
             found.append((stack[-1][1] if stack else 0, text))
         parts.clear()
 
-    at = 0
+    at, unclosed = 0, set()
     for m in MARKUP.finditer(page):
+        if m.start() < at:
+            continue
         parts.append(page[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
+        if tag in HIDDEN:
+            # only svg can close itself
+            if not m[2] and not (tag == "svg" and m[4].endswith("/")) and tag not in unclosed:
+                if end := HIDDEN[tag].search(page, at):
+                    at = end.end()
+                else:
+                    unclosed.add(tag)
+            continue
         if not tag or tag in INLINE:
             if tag == "br":
                 parts.append(" ")
             continue
         end_block()
         if m[2]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
                     break
             continue
         if stack and stack[-1][0] == "p":
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         while stack and stack[-1][0] in ENDS.get(tag, ()):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         if tag == "hr":
             continue
         names = sorted({w for n in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(n).lower()) if w}) if m[4] else []
-        inside = any(t in ("article", "main") for t, _ in stack)
+        inside = bool(stack) and stack[-1][2]
         if tag in ("article", "main"):
-            holds.update(k for _, k in stack)
+            for _, k, _ in reversed(stack):
+                if k in holds:
+                    break
+                holds.add(k)
         elements.append((stack[-1][1] if stack else 0, ".".join([tag, *names]), tag in FRAME_TAGS or tag == "header" and not inside,
                          tag not in ("html", "body", "main", "article") and not FRAME_NAMES.isdisjoint(names)))
-        stack.append((tag, len(elements) - 1))
+        stack.append((tag, len(elements) - 1, inside or tag in ("article", "main")))
+        opened[tag] += 1
     parts.append(page[at:])
     end_block()
 
@@ -93,10 +112,11 @@ def blocks(page: str) -> list[tuple[str, str]]:
         size[k] += 0 if framed[k] else len(text)
     for k in range(len(elements) - 1, 0, -1):
         size[elements[k][0]] += size[k]
-    paths = [""]
+    paths, depth = [""], [0]
     for k, (parent, name, by_tag, by_name) in enumerate(elements[1:], 1):
         frame = by_tag or by_name and k not in holds and 2 * size[k] <= size[0]
-        paths.append(f"{paths[parent]}/{'!' * frame}{name}")
+        depth.append(depth[parent] + 1)
+        paths.append(f"{paths[parent]}/{'!' * frame}{name}" if depth[k] <= DEPTH else paths[parent] + "/!" * (frame and "!" not in paths[parent]))
     return [(paths[k], text) for k, text in found]
 
 
@@ -140,7 +160,7 @@ def style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     values = seen.groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n"), F.max("length").alias("length"))
     nodes = values.groupBy("host", "path", "kind").agg(
         F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"), F.sum(F.col("n") * F.col("length")).alias("length"))
-    share = F.when(F.col("all") < MIN_PAGES, 1.0).otherwise(1 - F.col("n_log_n") / (F.col("all") * F.log("all")))
+    share = 1 - F.col("n_log_n") / ((F.col("all") + DOUBT) * F.log(F.col("all") + DOUBT))
     nodes = nodes.withColumn("entropy", share)
     steps = F.split("path", "/")
     above = F.transform(F.sequence(F.lit(2), F.greatest(F.size(steps), F.lit(2))), lambda k: F.array_join(F.slice(steps, 1, k), "/"))

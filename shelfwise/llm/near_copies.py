@@ -108,10 +108,15 @@ def _branch(members: DataFrame, roots: int = 0) -> DataFrame:
 
 
 def _settle(nodes: DataFrame) -> DataFrame:
-    """Members of nodes of two or more, with the node's first document, and settled, true if they are like it."""
+    """Members of nodes of two or more, with the node's first document, and settled, true if they are like it.
+
+    Most nodes hold one document. They are found by counting node numbers alone,
+    so the signatures in them are never dealt out.
+    """
     kind = type_of(nodes, "id")
-    firsts = stored(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("id", "signature")).alias("first"))
-                    .filter("size > 1").selectExpr("node", "size", "first.id AS first", "first.signature AS like"))
+    shared = stored(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
+    nodes = stored(attach(nodes, shared, "node", "inner"))
+    firsts = stored(nodes.groupBy("node").agg(F.min(F.struct("id", "signature")).alias("first")).selectExpr("node", "first.id AS first", "first.signature AS like"))
 
     def start():
         def compare(node, ids, signatures, size, first, like):

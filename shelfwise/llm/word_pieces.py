@@ -80,9 +80,9 @@ def id_encoder(spec: bytes) -> Memo:
     """Words to their ids, as little-endian 32-bit numbers.
 
     It lives as long as the Python process, so a worker's later tasks find the
-    words of its earlier ones.
+    words of its earlier ones. Both caches together stay under about 100 MB.
     """
     pieces = WordPieces(spec)
-    merged = Memo(lambda p: b"".join(i.to_bytes(4, "little") for i in pieces.merge(p)), limit=800_000)
+    merged = Memo(lambda p: b"".join(i.to_bytes(4, "little") for i in pieces.merge(p)), limit=150_000)
     return Memo(lambda word: b"".join(p.to_bytes(4, "little") if isinstance(p, int) else merged[p]
-                                      for p in pieces.pre_tokens(word)), limit=1_500_000)
+                                      for p in pieces.pre_tokens(word)), limit=300_000)

@@ -47,3 +47,26 @@ def test_names_alone_remove_no_article():
     assert kept(f'<div class="layout has-sidebar"><article><p>Long enough</article>{side}</div>') == ["Long enough"]
     assert kept(f'<article class="post comments-open"><p>A text of some length</article>{side}') == ["A text of some length"]
     assert kept(f'<div class="content share"><p>Most of the text of this page</div>{side}<nav>{"Menu " * 50}</nav>') == ["Most of the text of this page"]
+
+
+def kept(page):
+    return [t for p, t in blocks(page) if "!" not in p]
+
+
+def test_hidden_elements_end_where_they_should():
+    for icon in ("<svg-icon>", "<title-bar>", '<svg viewBox="0 0 1 1"/>', "<svg><path d='M0'/></svg>", "<object>", "<select><option>x</select>"):
+        assert kept(f"<article><p>One {icon}more<p>Two<p>Three</article>")[-2:] == ["Two", "Three"], icon
+    assert kept("<p>One <svg><text>icon</text></svg>more") == ["One more"]
+
+
+def test_deep_nesting_takes_little_memory():
+    found = blocks("<div>" * 50_000 + "<p>deep</p>" + "<nav>Menu</nav>")
+    assert [t for p, t in found if "!" not in p] == ["deep"]
+    assert max(len(p) for p, _ in found) < 1000
+
+
+def test_the_same_template_on_few_and_on_many_pages(spark):
+    body = "<html><body><div class=box>Same on every page</div><div class=text><h1>{0} {1}</h1><p>First {0} {1}</div></body></html>"
+    rows = [(n * 1000 + k, f"http://host{n}.example/{k}", body.format(k, n)) for n in (3, 9, 12, 30) for k in range(n)]
+    got = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"{k} {n}\n\nFirst {k} {n}" for n in (3, 9, 12, 30) for k in range(n)}
