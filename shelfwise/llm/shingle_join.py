@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import arrow_schema, attach, map_batches, read_table, stored, text_or_empty, to_batch, type_of
@@ -33,7 +33,7 @@ CELLS = 1 << 20  # of the table that estimates how many documents hold a trigram
 CHUNK = 1 << 14
 DEEPEST = 8  # most matches that a document asks for
 CHANCE = 0.1  # other documents that hold a trigram of no marked frequency, on average
-FEW = 16  # documents that share a trigram and are listed in pairs; more are grouped without a count of matches
+FEW = 32  # documents in the list of a trigram that is taken apart in pairs; those in a longer one form a group
 BLOCK, BLOCK_BYTES = 1024, 4 << 20  # documents, and bytes of their sets, that are compared at once
 PART = 4 << 20  # bytes of texts or sets that a task works on at once
 BATCH = 4 * PART  # bytes of them that it is sent at once
@@ -120,22 +120,39 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     return map_batches(docs, start, f"id {type_of(docs, 'id')}, size int, shingle long, matches int", PART)
 
 
+def _level(size: str) -> Column:
+    return F.floor(F.log(size) / float(np.log(STEP)))
+
+
 def _candidates(prefixes: DataFrame) -> DataFrame:
     """Rows (id, component, shared): groups of documents connected by matches, and how many trigrams each shares."""
-    lists = stored(prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).filter("n > 1"))
-    members = stored(attach(prefixes, lists, "shingle", "inner"))
-    # Matches on trigrams of many documents are not counted, so fewer others are asked for.
-    each = stored(members.groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.count(F.when(F.col("n") > FEW, 1)).alias("wide"), F.max("size").alias("size"), F.max("matches").alias("matches"))
-                  .withColumn("matches", F.greatest(F.col("matches") - F.col("wide"), F.lit(1))))
-    few = attach(members.filter(F.col("n") <= FEW).select("id", "shingle"), each, "id")
+    lists = stored(prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    members = stored(attach(prefixes, lists, "shingle", "inner").withColumn("level", _level("size")))
+    few = members.filter(F.col("n") <= FEW).withColumn("within", F.lit(None).cast("long"))
+    # The list of a common trigram is split by size: a document is in that of its own level and of the next.
+    many = members.filter(F.col("n") > FEW).withColumn("within", F.explode(F.array("level", F.col("level") + 1)))
+    split = stored(many.groupBy("shingle", "within").agg(F.count(F.lit(1)).alias("here"), F.min("id").alias("first")).filter("here > 1"))
+    many = stored(attach(many, split, ["shingle", "within"], "inner"))
+    few = few.unionByName(many.filter(F.col("here") <= FEW).select(*few.columns))
+    many = many.filter(F.col("here") > FEW)
+
+    # Matches within the lists that are still long are not counted, so fewer others are asked for.
+    uncounted = stored(many.groupBy("id").agg(F.count_distinct("shingle").alias("uncounted")))
+    each = members.groupBy("id").agg(F.count(F.lit(1)).alias("shared"), F.max("size").alias("size"), F.max("level").alias("level"), F.max("matches").alias("matches"))
+    each = stored(attach(each, uncounted, "id").withColumn("matches", F.greatest(F.col("matches") - F.coalesce("uncounted", F.lit(0)), F.lit(1))))
+    few = attach(few.select("id", "shingle", "within"), each, "id")
     # Near copies share many trigrams, so the same list comes up for each of these and is taken apart once.
-    few = few.groupBy("shingle").agg(F.sort_array(F.collect_set(F.struct("id", "size", "matches"))).alias("docs")).groupBy("docs").agg(F.count(F.lit(1)).alias("times"))
-    pairs = few.select("times", "docs", F.posexplode("docs").alias("at", "b")).select("times", "b", F.explode(F.slice("docs", F.lit(1), F.col("at"))).alias("a"))
-    pairs = pairs.filter(F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * SIMILARITY)
+    few = few.groupBy("shingle", "within").agg(F.sort_array(F.collect_set(F.struct("id", "size", "level", "matches"))).alias("docs"))
+    few = few.groupBy("docs", "within").agg(F.count(F.lit(1)).alias("times"))
+    pairs = few.select("times", "within", "docs", F.posexplode("docs").alias("at", "b"))
+    pairs = pairs.select("times", "within", "b", F.explode(F.slice("docs", F.lit(1), F.col("at"))).alias("a"))
+    # two documents of one level meet in two of the split lists and count in one
+    pairs = pairs.filter((F.least("a.size", "b.size") * 100 >= F.greatest("a.size", "b.size") * SIMILARITY)
+                         & (F.col("within").isNull() | (F.col("within") == F.greatest("a.level", "b.level"))))
     pairs = (pairs.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
              .agg(F.sum("times").alias("times"), F.min(F.least("a.matches", "b.matches")).alias("matches")).filter("times >= matches").select("a", "b"))
-    wide = members.filter((F.col("n") > FEW) & (F.col("id") > F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    return stored(attach(components(stored(pairs.unionByName(wide))).drop("size"), each.select("id", "shared"), "id"))
+    long = many.filter(F.col("id") > F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    return stored(attach(components(stored(pairs.unionByName(long))).drop("size"), each.select("id", "shared"), "id"))
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -190,7 +207,7 @@ def _links(groups: DataFrame, docs: DataFrame) -> DataFrame:
     star = judged.filter("settled AND id != first").select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b"))
 
     open_groups = stored(judged.filter("NOT settled").select("component").distinct())
-    rest = attach(judged, open_groups, "component", "inner").withColumn("level", F.floor(F.log("n") / float(np.log(STEP))))
+    rest = attach(judged, open_groups, "component", "inner").withColumn("level", _level("n"))
     levels = stored(rest.groupBy("component", "level").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") * 8 / BLOCK_BYTES)).cast("int").alias("blocks")))
     rest = attach(rest, levels, ["component", "level"], "inner").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
