@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import abc as A
 from shelfwise.operators import demand_model as DM
+from shelfwise.operators import elasticity as EL
 from shelfwise.operators import forecast as FC
 from shelfwise.operators import promotions as P
+from shelfwise.operators import purchasing as PU
 from shelfwise.operators import quality as Q
 from shelfwise.operators import reconciliation as RC
 from shelfwise.operators import replenishment as R
@@ -28,7 +30,7 @@ from shelfwise.plans.replenish import DEFAULT_AS_OF, Replenishment
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.session import shared_dir
 from shelfwise.sources.catalog import Layers
-from shelfwise.sources.raw import delivery_state, read_raw_folder
+from shelfwise.sources.raw import delivery_state, raw_path, read_raw_folder
 
 _warehouses: dict[tuple, tuple[tuple, Warehouse]] = {}
 
@@ -302,6 +304,32 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     return J.warehouse_build(spark, read_raw_folder(spark, folder), f"{root}/whole", f"_whole_{tag}")
 
 
+def price_elasticity(spark, folder):
+    w = warehouse(spark, folder)
+    return EL.price_elasticity(w.silver_transactions, w.silver_products, w.silver_discounts, w.silver_calendar, DEFAULT_AS_OF,
+                               keep=lambda df: w.keep(df, "reports", "price_levels"))
+
+
+# --------------------------------------------------------------- purchasing
+
+def _orders(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(PU.ORDER_SCHEMA).parquet(raw_path(folder, "purchase_orders"))
+
+
+def silver_purchase_orders(spark, folder):
+    w, orders = warehouse(spark, folder), _orders(spark, folder)
+    w.keep(PU.purchase_order_rejects(orders), "silver", "purchase_order_rejects")
+    lines = w.keep(PU.silver_purchase_orders(orders), "silver", "purchase_orders")
+    for table in ("purchase_order_rejects", "purchase_orders"):
+        w.layers.publish_table("silver", table)
+    return lines
+
+
+def supplier_delivery_performance(spark, folder):
+    lines = PU.silver_purchase_orders(_orders(spark, folder))
+    return PU.supplier_delivery_performance(lines, warehouse(spark, folder).silver_suppliers, DEFAULT_AS_OF)
+
+
 # -------------------------------------------------------------------- stock
 
 def running_stock(spark, folder):
