@@ -24,6 +24,7 @@ from shelfwise.llm.common import attach, map_batches, read_table, stored, text_o
 from shelfwise.llm.hashing import SpanHashes, U
 
 LENGTH = 400
+BATCH = 16 << 20  # bytes of texts that a task is sent at once
 PARTS = (0.5, 0.9)  # length of the parts that windows are filed under, as a share of the window's
 
 
@@ -105,7 +106,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.withColumn("wanted", F.lit(None).cast("array<struct<first:long,last:long,weight:long>>"))
     known = []
     for share in PARTS:
-        pieces = stored(_stretches(texts, length, int(share * length)))
+        pieces = stored(_stretches(texts, length, int(share * length)), BATCH)
         whole = pieces.groupBy("file", "whole").agg(
             F.sum("weight").alias("times"), F.max("again").alias("again"),
             F.min(F.struct("key", "first", "last", "weight")).alias("one"))
@@ -118,7 +119,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         .select("one.key", F.struct("one.first", "one.last", F.least("times", F.lit(2)).alias("weight")).alias("span"))
                         .groupBy("key").agg(F.collect_list("span").alias("wanted")))
         texts = attach(docs, wanted, "key", "inner").select("key", "text", "wanted")
-    windows = stored(_windows(texts, length))
+    windows = stored(_windows(texts, length), BATCH)
     again = stored(windows.groupBy("code").agg(F.sum("weight").alias("n")).filter("n > 1").select("code"))
     known.append(attach(windows.filter("weight = 1"), again, "code", "inner").selectExpr("key", "first", "first AS last"))
     return reduce(DataFrame.unionByName, known).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))

@@ -33,6 +33,7 @@ CELLS = 1 << 20  # of the table that estimates how many documents hold a trigram
 CHUNK = 1 << 14
 DEEPEST = 8  # most matches that a document asks for
 CHANCE = 0.1  # other documents that hold a trigram of no marked frequency, on average
+SPLIT = 4  # documents that share a trigram; a longer list is split by size
 FEW = 32  # documents in the list of a trigram that is taken apart in pairs; those in a longer one form a group
 BLOCK, BLOCK_BYTES = 1024, 4 << 20  # documents, and bytes of their sets, that are compared at once
 PART = 4 << 20  # bytes of texts or sets that a task works on at once
@@ -128,9 +129,9 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
     """Rows (id, component, shared): groups of documents connected by matches, and how many trigrams each shares."""
     lists = stored(prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     members = stored(attach(prefixes, lists, "shingle", "inner").withColumn("level", _level("size")))
-    few = members.filter(F.col("n") <= FEW).withColumn("within", F.lit(None).cast("long"))
+    few = members.filter(F.col("n") <= SPLIT).withColumn("within", F.lit(None).cast("long"))
     # The list of a common trigram is split by size: a document is in that of its own level and of the next.
-    many = members.filter(F.col("n") > FEW).withColumn("within", F.explode(F.array("level", F.col("level") + 1)))
+    many = members.filter(F.col("n") > SPLIT).withColumn("within", F.explode(F.array("level", F.col("level") + 1)))
     split = stored(many.groupBy("shingle", "within").agg(F.count(F.lit(1)).alias("here"), F.min("id").alias("first")).filter("here > 1"))
     many = stored(attach(many, split, ["shingle", "within"], "inner"))
     few = few.unionByName(many.filter(F.col("here") <= FEW).select(*few.columns))
