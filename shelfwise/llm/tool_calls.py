@@ -8,6 +8,8 @@ follows the calls whose results it uses.
 from __future__ import annotations
 
 import json
+import math
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,18 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import attach, discard, map_batches, stored, type_of
 
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+BOUNDS = {  # what each limit measures, and whether a measure is within it
+    "minimum": (lambda x: x, lambda x, limit: x >= limit), "maximum": (lambda x: x, lambda x, limit: x <= limit),
+    "exclusiveMinimum": (lambda x: x, lambda x, limit: x > limit), "exclusiveMaximum": (lambda x: x, lambda x, limit: x < limit),
+    "minLength": (len, lambda x, limit: x >= limit), "maxLength": (len, lambda x, limit: x <= limit),
+    "minItems": (len, lambda x, limit: x >= limit), "maxItems": (len, lambda x, limit: x <= limit)}
+CHECKED = {"type", "enum", "const", "required", "properties", "additionalProperties", "items", *BOUNDS}
+REMARKS = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "$schema", "$id", "$comment"}
+
+
+def encodable(text: str) -> str:
+    """text with lone surrogates, which no encoding can hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
 
 
 def canonical(value) -> str:
@@ -26,30 +40,73 @@ def canonical(value) -> str:
             return [plain(v) for v in x]
         return int(x) if isinstance(x, float) and x.is_integer() else x
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return encodable(json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def parse(text: str | None):
+    """Value of a JSON text. NaN, Infinity and numbers beyond the range of a double are errors."""
+    def number(digits: str) -> float:
+        if not math.isfinite(value := float(digits)):
+            raise ValueError(digits)
+        return value
+
+    return json.loads(text or "", parse_float=number, parse_constant=number)
+
 
+def _is(value, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
 
-def problems(value, schema: dict, at: str = "$") -> list[str]:
-    """Departures of a value from a schema (type, enum, minimum, maximum, required, properties, additionalProperties, items)."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not {kind}"]
-    found = [f"{at}: not one of the values"] if "enum" in schema and value not in schema["enum"] else []
-    if "minimum" in schema and value < schema["minimum"] or "maximum" in schema and value > schema["maximum"]:
+
+def problems(value, schema: dict | bool, at: str = "$") -> list[str]:
+    """Departures of a value from a schema, and keywords and types of the schema that are not known here.
+
+    Checked are type, enum, const, required, properties, additionalProperties,
+    items and the limits of numbers, lengths and lists. Limits hold for values of
+    their kind only: a minimum says nothing about a text.
+    """
+    if isinstance(schema, bool):
+        return [] if schema else [f"{at}: not allowed"]
+    found = [f"{at}: schema keyword {k} is not supported" for k in sorted(schema.keys() - CHECKED - REMARKS)]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    found += [f"{at}: schema type {k} is not known" for k in kinds if k not in TYPES]
+    if kinds and not any(_is(value, k) for k in kinds if k in TYPES):
+        return found + [f"{at}: not {' or '.join(kinds)}"]
+    allowed = [*schema.get("enum", []), *([schema["const"]] if "const" in schema else [])]
+    if ("enum" in schema or "const" in schema) and canonical(value) not in map(canonical, allowed):
+        found.append(f"{at}: not one of the values")
+    limits = [k for k in BOUNDS if k in schema and _is(value, "string" if "Length" in k else "array" if "Items" in k else "number")]
+    if not all(BOUNDS[k][1](BOUNDS[k][0](value), schema[k]) for k in limits):
         found.append(f"{at}: out of range")
     if isinstance(value, dict):
-        fields = schema.get("properties", {})
+        fields, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         found += [f"{at}.{k}: missing" for k in schema.get("required", []) if k not in value]
-        if schema.get("additionalProperties") is False:
-            found += [f"{at}.{k}: unknown" for k in sorted(value.keys() - fields.keys())]
-        for k in sorted(value.keys() & fields.keys()):
-            found += problems(value[k], fields[k], f"{at}.{k}")
+        for k in sorted(value):
+            if k in fields:
+                found += problems(value[k], fields[k], f"{at}.{k}")
+            else:
+                found += [f"{at}.{k}: unknown"] if others is False else problems(value[k], others, f"{at}.{k}")
     if isinstance(value, list) and "items" in schema:
         for i, x in enumerate(value):
             found += problems(x, schema["items"], f"{at}[{i}]")
     return found
 
 
+def checked(text: str | None, schema: dict | None, call: dict) -> tuple[list[str], str]:
+    """Problems of a call's arguments, and the call with them as canonical JSON; unreadable arguments stay text."""
+    try:
+        value = parse(text)
+        found = ["unknown tool"] if schema is None else [encodable(x) for x in problems(value, schema)]
+        return found, canonical({"arguments": value, **call})
+    except RecursionError:
+        found = ["arguments are nested too deeply"]
+    except ValueError:
+        found = ["arguments are no JSON"]
+    return found, canonical({"arguments": text, **call})
+
+
 def _levels(calls: DataFrame, uses: DataFrame) -> DataFrame:
     """(node, level): 0 for a call that uses no other, else one more than the highest that it uses.
 
@@ -81,8 +138,8 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
     Of several calls or results with one identifier the earliest are linked. The
     others have rows of their own, and different calls with one identifier are a
     problem; repeated rows are not. A missing identifier or result, an unknown
-    tool, arguments that are no JSON or do not fit the schema, a use of an unknown
-    call and a circle of uses are problems too (a circle has no level).
+    tool, arguments that are no JSON, nested too deeply or do not fit the schema, a
+    use of an unknown call and a circle of uses are problems too (a circle has no level).
 
     Rows of results have no level, name and n_results, and no arguments in record;
     their problem is "no identifier", "matches no call" or "not the first result".
@@ -112,14 +169,9 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
                     conv, call, name, arguments, reused, n_results, content, level, unknown)), strict=True):
                 own = ["no identifier"] * (of is None or c is None) + ["identifier used again"] * bool(again) + ["no result"] * (not n) + ["in a circle"] * (at is None) + \
                     ["uses an unknown call"] * bool(lost)
-                try:
-                    value = json.loads(text or "")
-                    own += problems(value, schemas[tool]) if tool in schemas else ["unknown tool"]
-                except ValueError:
-                    value = text
-                    own.append("arguments are no JSON")
-                found.append(own)
-                records.append(canonical({"arguments": value, "id": c, "name": tool, "result": answer}))
+                wrong, record = checked(text, schemas.get(tool), {"id": c, "name": tool, "result": answer})
+                found.append(own + wrong)
+                records.append(record)
             return [conv, call, turn, level, name, [n or 0 for n in n_results.to_pylist()], found, records]
         return check
 

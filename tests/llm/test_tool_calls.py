@@ -2,7 +2,9 @@
 
 import json
 
-from shelfwise.llm.tool_calls import canonical, link_calls, problems
+import pytest
+
+from shelfwise.llm.tool_calls import canonical, checked, link_calls, problems
 
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}, "b": {"type": "array", "items": {"type": "number"}}}}}
 
@@ -38,3 +40,35 @@ def test_canonical_json_and_schema():
     assert canonical({"b": 2.0, "a": [1.5, {"d": None, "c": True}]}) == '{"a":[1.5,{"c":true,"d":null}],"b":2}'
     assert problems(True, {"type": "integer"}) == ["$: not integer"]
     assert problems({"x": 3}, {"additionalProperties": False, "properties": {}}) == ["$.x: unknown"]
+
+
+@pytest.mark.parametrize("value, schema, found", [
+    (2.0, {"type": "integer"}, []), (2.5, {"type": "integer"}, ["$: not integer"]), (None, {"type": ["string", "null"]}, []),
+    (3, {"type": ["string", "null"]}, ["$: not string or null"]), ("a", {"minimum": 3}, []), (2, {"minimum": 3}, ["$: out of range"]),
+    (3, {"exclusiveMaximum": 3}, ["$: out of range"]), ("abc", {"maxLength": 2}, ["$: out of range"]), ([1], {"minItems": 2, "maxLength": 0}, ["$: out of range"]),
+    (True, {"enum": [1]}, ["$: not one of the values"]), (1.0, {"enum": [1]}, []), ("b", {"const": "a"}, ["$: not one of the values"]),
+    ("a", {"pattern": "b", "title": "t"}, ["$: schema keyword pattern is not supported"]),
+    (1, {"type": "float"}, ["$: schema type float is not known", "$: not float"]),
+    ({"x": "1"}, {"additionalProperties": {"type": "integer"}}, ["$.x: not integer"]), ({"x": 1}, {"properties": {"x": False}}, ["$.x: not allowed"])])
+def test_schemas(value, schema, found):
+    assert problems(value, schema) == found
+
+
+@pytest.mark.parametrize("text, found, record", [
+    ('"\\ud800"', [], r'{"arguments":"\ud800"}'), ("NaN", ["arguments are no JSON"], '{"arguments":"NaN"}'),
+    ("[1e999]", ["arguments are no JSON"], '{"arguments":"[1e999]"}'), (None, ["arguments are no JSON"], '{"arguments":null}'),
+    ("9" * 5000, ["arguments are no JSON"], None), ("[" * 100_000 + "]" * 100_000, ["arguments are nested too deeply"], None),
+    ("[" * 900 + "]" * 900, None, None)])
+def test_any_argument_text_has_a_result(text, found, record):
+    got = checked(text, {}, {})
+    assert found in (None, got[0]) and record in (None, got[1])
+    got[1].encode()
+
+
+def test_odd_arguments_do_not_end_the_job(spark):
+    texts = ['{"\\ud800": 1}', "[" * 5000, "[" * 5000 + "]" * 5000, '{"a": Infinity}', "", None]
+    calls = spark.createDataFrame([(1, i, str(i), "add", x) for i, x in enumerate(texts)], "conv_id long, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn int, call_id string, content string")
+    strict = {"add": {"additionalProperties": False}}
+    rows = sorted(link_calls(calls, results, strict).collect(), key=lambda r: r.turn)
+    assert [r.problems[1:] for r in rows] == [[r"$.\ud800: unknown"], ["arguments are no JSON"], ["arguments are nested too deeply"]] + [["arguments are no JSON"]] * 3
