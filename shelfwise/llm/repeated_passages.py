@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import attach, map_batches, read_table, stored, text_or_empty
+from shelfwise.llm.common import attach, discard, map_batches, read_table, stored, text_or_empty
 from shelfwise.llm.hashing import SpanHashes, U
 
 LENGTH = 400
@@ -104,24 +104,27 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     starts there also starts somewhere else.
     """
     texts = docs.withColumn("wanted", F.lit(None).cast("array<struct<first:long,last:long,weight:long>>"))
-    known = []
+    known, used = [], []
     for share in PARTS:
         pieces = stored(_stretches(texts, length, int(share * length)), BATCH)
+        discard(*used)
         whole = pieces.groupBy("file", "whole").agg(
             F.sum("weight").alias("times"), F.max("again").alias("again"),
             F.min(F.struct("key", "first", "last", "weight")).alias("one"))
         files = stored(whole.groupBy("file").agg(F.sum("times").alias("n"), F.count(F.lit(1)).alias("different"), F.max("again").alias("inner"))
                        .filter("n > 1 OR inner > 0"))
         whole = stored(attach(whole, files, "file", "inner"))
-        known.append(attach(pieces.filter("weight = 1"), whole.filter("times > 1").select("file", "whole"), ["file", "whole"], "inner")
-                     .select("key", "first", "last"))
+        known.append(stored(attach(pieces.filter("weight = 1"), whole.filter("times > 1").select("file", "whole"), ["file", "whole"], "inner")
+                            .select("key", "first", "last")))
         wanted = stored(whole.filter("different > 1 OR inner > 0")
                         .select("one.key", F.struct("one.first", "one.last", F.least("times", F.lit(2)).alias("weight")).alias("span"))
                         .groupBy("key").agg(F.collect_list("span").alias("wanted")))
-        texts = attach(docs, wanted, "key", "inner").select("key", "text", "wanted")
+        discard(pieces, files, whole)
+        texts, used = attach(docs, wanted, "key", "inner").select("key", "text", "wanted"), [wanted]
     windows = stored(_windows(texts, length), BATCH)
     again = stored(windows.groupBy("code").agg(F.sum("weight").alias("n")).filter("n > 1").select("code"))
-    known.append(attach(windows.filter("weight = 1"), again, "code", "inner").selectExpr("key", "first", "first AS last"))
+    known.append(stored(attach(windows.filter("weight = 1"), again, "code", "inner").selectExpr("key", "first", "first AS last")))
+    discard(windows, again, *used)
     return reduce(DataFrame.unionByName, known).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
