@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import abc as A
+from shelfwise.operators import counting as CO
 from shelfwise.operators import demand_model as DM
 from shelfwise.operators import elasticity as EL
 from shelfwise.operators import forecast as FC
@@ -330,6 +331,30 @@ def supplier_delivery_performance(spark, folder):
     return PU.supplier_delivery_performance(lines, warehouse(spark, folder).silver_suppliers, DEFAULT_AS_OF)
 
 
+# ------------------------------------------------------------- stock counts
+
+def _counts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(CO.COUNT_SCHEMA).parquet(raw_path(folder, "stock_counts"))
+
+
+def silver_stock_counts(spark, folder):
+    w, counts = warehouse(spark, folder), _counts(spark, folder)
+    w.keep(CO.stock_count_rejects(counts), "silver", "stock_count_rejects")
+    kept = w.keep(CO.silver_stock_counts(counts), "silver", "stock_counts")
+    for table in ("stock_count_rejects", "stock_counts"):
+        w.layers.publish_table("silver", table)
+    return kept
+
+
+def warehouse_stock_on_hand(spark, folder):
+    return CO.warehouse_stock_on_hand(CO.silver_stock_counts(_counts(spark, folder)), warehouse(spark, folder).silver_transactions, DEFAULT_AS_OF)
+
+
+def stock_loss_audit(spark, folder):
+    w = warehouse(spark, folder)
+    return CO.stock_loss_audit(CO.silver_stock_counts(_counts(spark, folder)), w.silver_transactions, w.silver_products)
+
+
 # -------------------------------------------------------------------- stock
 
 def running_stock(spark, folder):

@@ -769,7 +769,51 @@ SELECT p.product_key, coalesce(pr.forecast_total, 0.0) AS forecast_total,
        abs(coalesce(pr.forecast_total, 0.0) - coalesce(a.actual_total, 0)) AS abs_error
 FROM dim_product p LEFT JOIN predicted pr USING (product_key) LEFT JOIN actual a USING (product_key)"""
 
+STOCK_COUNTS = f"""
+counts AS (
+  SELECT upper(trim(product_id, {PAD})) AS product_id, upper(trim(warehouse_id, {PAD})) AS warehouse_id, count_date,
+         counted_qty, counted_at, count_id
+  FROM stock_counts WHERE counted_qty >= 0 AND product_id IS NOT NULL AND warehouse_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(stock_counts.product_id, {PAD})), upper(trim(stock_counts.warehouse_id, {PAD})), count_date
+                             ORDER BY counted_at DESC, count_id DESC) = 1)"""
+
+SILVER_STOCK_COUNTS_SQL = f"WITH {STOCK_COUNTS} SELECT * FROM counts"
+
+WAREHOUSE_STOCK_ON_HAND_SQL = f"""WITH {LAYERS}, {STOCK_COUNTS},
+places AS (
+  SELECT product_id, warehouse_id FROM counts WHERE count_date <= DATE '2025-12-31'
+  UNION SELECT product_id, warehouse_id FROM silver_transactions
+  WHERE transaction_date <= DATE '2025-12-31' AND product_id IS NOT NULL AND warehouse_id IS NOT NULL),
+last_count AS (
+  SELECT product_id, warehouse_id, max(count_date) AS last_count_date, arg_max(counted_qty, count_date) AS counted_qty
+  FROM counts WHERE count_date <= DATE '2025-12-31' GROUP BY ALL),
+flows AS (
+  SELECT p.product_id, p.warehouse_id, c.last_count_date, c.counted_qty,
+         CAST(coalesce(sum(t.inflow_qty - t.outflow_qty), 0) AS BIGINT) AS net_flow
+  FROM places p LEFT JOIN last_count c USING (product_id, warehouse_id)
+  LEFT JOIN silver_transactions t ON t.product_id = p.product_id AND t.warehouse_id = p.warehouse_id
+    AND t.transaction_date <= DATE '2025-12-31' AND t.transaction_date > coalesce(c.last_count_date, DATE '0001-01-01')
+  GROUP BY ALL)
+SELECT *, counted_qty + net_flow AS stock_on_hand FROM flows"""
+
+STOCK_LOSS_AUDIT_SQL = f"""WITH {LAYERS}, {STOCK_COUNTS},
+pairs AS (
+  SELECT *, lag(count_date) OVER w AS previous_count_date, lag(counted_qty) OVER w AS previous_qty
+  FROM counts WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY count_date)),
+books AS (
+  SELECT c.product_id, c.warehouse_id, c.count_date, c.previous_count_date, c.counted_qty,
+         c.previous_qty + CAST(coalesce(sum(t.inflow_qty - t.outflow_qty), 0) AS BIGINT) AS book_qty
+  FROM pairs c LEFT JOIN silver_transactions t ON t.product_id = c.product_id AND t.warehouse_id = c.warehouse_id
+    AND t.transaction_date > c.previous_count_date AND t.transaction_date <= c.count_date
+  WHERE c.previous_count_date IS NOT NULL
+  GROUP BY c.product_id, c.warehouse_id, c.count_date, c.previous_count_date, c.counted_qty, c.previous_qty)
+SELECT b.*, book_qty - counted_qty AS lost_units, (book_qty - counted_qty) * p.purchase_price AS lost_value
+FROM books b LEFT JOIN price p USING (product_id)"""
+
 ORACLE_SQL = {
+    "silver_stock_counts": SILVER_STOCK_COUNTS_SQL,
+    "warehouse_stock_on_hand": WAREHOUSE_STOCK_ON_HAND_SQL,
+    "stock_loss_audit": STOCK_LOSS_AUDIT_SQL,
     "fact_inventory_daily": FACT_INVENTORY_DAILY_SQL,
     "silver_transactions": SILVER_TRANSACTIONS_SQL,
     "silver_products": SILVER_PRODUCTS_SQL,

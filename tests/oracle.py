@@ -13,7 +13,7 @@ from shelfwise.sources.raw import RAW_TABLES
 def duck_rows(folder: str, sql: str, columns: list[str]):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
+    for t in [*RAW_TABLES, "stock_counts"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
     cols = [c for c in rel.columns]
