@@ -121,6 +121,7 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[..., list]], schema:
     most about that much of a batch at once (one row at least), which bounds the
     memory for rows that are large.
     """
+    ship_package(df.sparkSession)
     fields = arrow_schema(df.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.common import arrow_schema, read_table, text_or_empty, to_batch, tokenizer_file, type_of
 from shelfwise.llm.word_pieces import id_encoder, words_of
+from shelfwise.session import ship_package
 
 
 def cost(length: int, linear: float = 1.0, quadratic: float = 1 / 1024) -> float:
@@ -81,6 +82,7 @@ def pack(docs: DataFrame, spec: bytes, id_col: str = "doc_id", text_col: str = "
     """
     schema = (f"`{id_col}` {type_of(docs, id_col)}, start long, length long, ids_crc32 long, doc_tokens long, "
               "sequence_id long, offset long" + ", ids array<int>" * with_ids)
+    ship_package(docs.sparkSession)
     fields = arrow_schema(docs.sparkSession, schema)
     end = end_id.to_bytes(4, "little")
 
