@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ from shelfwise.session import shared_dir, ship_package
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _UPPER = {ord("A") + i: ord("a") + i for i in range(26)}
 
@@ -47,27 +49,35 @@ def _location(spark: SparkSession, path: str):
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold inside the block only."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    try:
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def stored(df: DataFrame, batch_bytes: int | None = None) -> DataFrame:
     """df written once, as a table in the shared checkpoint folder, and read from there.
 
     It cuts the lineage on storage that survives lost executors, fixes the rows
-    that later steps see and gives the planner their true size. The table goes
+    that later steps see and gives the planner their true size. Shuffle files of
+    the write go with its end, as nothing reads them again. The table goes
     when the application ends, or earlier by discard(). batch_bytes bounds the
     Arrow batches that Python functions get while it is written, for rows of
-    many kilobytes; the session's own setting holds again afterwards.
+    many kilobytes.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/text-{uuid4().hex}"
     files, at = _location(spark, path)
     files.deleteOnExit(at)
-    before = spark.conf.get(BATCH_BYTES, None)
-    if batch_bytes:
-        spark.conf.set(BATCH_BYTES, str(batch_bytes))
-    try:
+    with _settings(spark, {REMOVE_SHUFFLES: "true"} | ({BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})):
         df.write.parquet(path)
-    finally:
-        if batch_bytes:
-            spark.conf.set(BATCH_BYTES, before) if before else spark.conf.unset(BATCH_BYTES)
     table = spark.read.schema(df.schema).parquet(path)
     _paths[table] = path
     return table
