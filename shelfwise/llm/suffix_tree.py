@@ -36,6 +36,22 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 UNIT = 1e6  # gains are rounded to millionths, so that their sums are exact in any order
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers compressed, with the sign as lowest bit and bytes of equal weight together."""
+    x = numbers.astype(np.int64)
+    x = (x << 1) ^ (x >> 63)
+    return len(x).to_bytes(8, "little") + pa.compress(x.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data) -> np.ndarray:
+    """The numbers that packed() was given."""
+    data = pa.py_buffer(data)
+    n = int.from_bytes(data.slice(0, 8), "little")
+    planes = np.frombuffer(pa.decompress(data.slice(8), 8 * n, "zstd"), np.uint8).reshape(8, n)
+    x = np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+    return (x >> np.uint64(1)).view(np.int64) ^ -(x & np.uint64(1)).view(np.int64)
+
+
 def group_of(word: str) -> int:
     """Group of a rare word: by its last two letters and by whether a sign follows them."""
     letters = word.rstrip(".,;:!?")
@@ -69,7 +85,7 @@ def chunk_texts(docs: DataFrame) -> DataFrame:
                 codes = np.fromiter((xxhash.xxh64_intdigest(w) | 1 for w in words), np.uint64, len(words)).view(np.int64)
                 for column, value in zip(rows, (
                         (TaskContext.get().partitionId() << 33) + made, batch_ids.slice(first, at - first).to_pylist(), held, lengths,
-                        flat.tobytes(), np.append(END, codes), np.array([0, *map(group_of, words)]),
+                        packed(flat), np.append(END, codes), np.array([0, *map(group_of, words)]),
                         np.bincount(learnt, minlength=len(words) + 1)), strict=True):
                     column.append(value)
                 made += 1
@@ -102,7 +118,7 @@ class Tokens:
 
     def __init__(self, corpus: Corpus, lengths, tokens, words, groups, counts, seen):
         lengths, words, groups = (np.asarray(x.values) for x in (lengths, words, groups))
-        flat, count = np.frombuffer(tokens.as_buffer(), np.int32), np.frombuffer(counts.as_buffer(), np.int64)
+        flat, count = unpacked(tokens.as_buffer()), unpacked(counts.as_buffer())
         own = (count >= MIN_COUNT) | (words == END)
         self.starts = np.cumsum(lengths) - lengths
         self.place = np.arange(len(flat)) - np.repeat(self.starts, lengths)
@@ -110,7 +126,7 @@ class Tokens:
         self.symbol = np.where(own, words, 2 * groups + 2).view(np.uint64)[flat]  # hashes of words are odd
         mass = corpus.mass[groups]
         times = np.where(own, count, mass[:, 0])
-        self.seen = [times.astype(np.int64)[flat], *(np.frombuffer(x.as_buffer(), np.int64) for x in seen)]
+        self.seen = [times.astype(np.int64)[flat], *(unpacked(x.as_buffer()) for x in seen)]
         self.base = ((times + 0.5) / (corpus.n + 0.5 * corpus.n_symbols))[flat]
         self.share = np.where(own, 1, (count + 0.5) / (mass[:, 0] + 0.5 * (mass[:, 1] + 1)))[flat]
 
@@ -137,6 +153,7 @@ class Tokens:
             yield length, at, n, above, p[at]
 
 
+ONE = 1  # bytes that a function gets at once: a single chunk, whatever its size
 VIEW = ["lengths", "tokens", "words", "groups", "counts", "seen"]
 
 
@@ -158,25 +175,25 @@ def _count_longer(chunks: DataFrame, corpus: Corpus, length: int) -> DataFrame:
                 at = t.tried(length)
                 code, back = np.unique(t.code(at, length + 1), return_inverse=True)
                 learnt = np.repeat(~np.array(held.as_py(), bool), np.asarray(own[0].values))[at]
-                n = np.bincount(back, learnt, len(code)).astype(np.int32)
+                n = np.bincount(back, learnt, len(code))
                 cuts = [0, *np.searchsorted(code, bounds).tolist(), len(code)]
                 for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if a < b:
-                        for column, value in zip(rows, (c, part, code[a:b].tobytes(), n[a:b].tobytes()), strict=True):
+                        for column, value in zip(rows, (c, part, packed(np.diff(code[a:b], prepend=np.uint64(0))), packed(n[a:b])), strict=True):
                             column.append(value)
             return rows
         return asked
 
     def add_up(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("chunk")
-        codes = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["codes"]]
+        codes = [np.cumsum(unpacked(x.as_buffer()).view(np.uint64)) for x in rows["codes"]]
         _, first, back = np.unique(np.concatenate(codes), return_index=True, return_inverse=True)
-        n = np.bincount(back, np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in rows["n"]])).astype(np.int64)[back]
+        n = np.bincount(back, np.concatenate([unpacked(x.as_buffer()) for x in rows["n"]])).astype(np.int64)[back]
         n[first] *= -1
         found = np.split(n, np.cumsum([len(x) for x in codes])[:-1])
-        return pa.table([rows["chunk"], rows["part"], pa.array([x.tobytes() for x in found], pa.binary())], ["chunk", "part", "n"])
+        return pa.table([rows["chunk"], rows["part"], pa.array([packed(x) for x in found], pa.binary())], ["chunk", "part", "n"])
 
-    asked = map_batches(chunks.select("chunk", "held_out", *VIEW), ask, "chunk long, part int, codes binary, n binary")
+    asked = map_batches(chunks.select("chunk", "held_out", *VIEW), ask, "chunk long, part int, codes binary, n binary", ONE)
     answers = asked.groupBy("part").applyInArrow(add_up, "chunk long, part int, n binary") \
         .groupBy("chunk").agg(F.collect_list(F.struct("part", "n")).alias("answers"))
 
@@ -188,15 +205,15 @@ def _count_longer(chunks: DataFrame, corpus: Corpus, length: int) -> DataFrame:
                 t = Tokens(corpus, *own)
                 at, n = t.tried(length), np.zeros(len(t.place), np.int64)
                 if len(at):
-                    got = np.frombuffer(b"".join(x["n"] for x in sorted(answer.as_py(), key=lambda x: x["part"])), np.int64)
+                    got = np.concatenate([unpacked(x["n"]) for x in sorted(answer.as_py(), key=lambda x: x["part"])])
                     _, first, back = np.unique(t.code(at, length + 1), return_index=True, return_inverse=True)
                     n[at] = np.abs(got)[back]
                     n[at[first]] = got
-                seen.append([*own[-1].as_py(), n.tobytes()])
+                seen.append([*own[-1].as_py(), packed(n)])
             return [chunk, ids, held_out, *view[:-1], seen]
         return filled
 
-    return stored(map_batches(chunks.join(answers, "chunk", "left"), fill, chunks.schema.simpleString()[len("struct<"):-1]))
+    return stored(map_batches(chunks.join(answers, "chunk", "left"), fill, chunks.schema.simpleString()[len("struct<"):-1], ONE))
 
 
 def _states(chunks: DataFrame, corpus: Corpus) -> DataFrame:
@@ -218,7 +235,7 @@ def _states(chunks: DataFrame, corpus: Corpus) -> DataFrame:
             return [np.concatenate(x) for x in rows]
         return contexts
 
-    own = stored(map_batches(chunks.select("chunk", *VIEW), start, "chunk long, context long, gain long, followers long"))
+    own = stored(map_batches(chunks.select("chunk", *VIEW), start, "chunk long, context long, gain long, followers long", ONE))
     # As many nats as free parameters: what a random sample of the suffix's distribution rarely reaches.
     kept = own.groupBy("context").agg(F.sum("gain").alias("gain"), F.sum("followers").alias("followers")) \
         .filter(F.col("gain") > UNIT * F.col("followers")).select("context")
@@ -253,7 +270,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
                 count = np.zeros(len(word.values), np.int64)
                 if i.as_py():
                     count[np.asarray(i.values)] = np.asarray(n.values)
-                found.append(count.tobytes())
+                found.append(packed(count))
             return [chunk, ids, held_out, lengths, tokens, words, groups, found, [[]] * len(found)]
         return add
 
@@ -289,7 +306,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
 
     return map_batches(grown.join(_states(grown, corpus), "chunk", "left").select("ids", "held_out", *VIEW, "states"), start,
                        f"`{id_col}` {type_of(docs, id_col)}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                       "base_score double, score double")
+                       "base_score double, score double", ONE)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise.llm import suffix_tree
@@ -16,6 +17,12 @@ def texts(rng, n):
                      for _ in range(rng.randrange(1, 30))) for _ in range(n)]
 
 
+def test_packed_numbers_come_back():
+    for numbers in ([], [0], [0, -1, 1, 2**63 - 1, -2**63], range(5000)):
+        numbers = np.array(numbers, np.int64)
+        assert np.array_equal(suffix_tree.unpacked(suffix_tree.packed(numbers)), numbers)
+
+
 def test_scores(spark):
     rows = [(i, t, i % 5 == 1) for i, t in enumerate(texts(random.Random(6), 400))]
     rows += [(1000, None, True), (1001, "", False), (None, "THE Cat É", None), (1002, "unseen words only here", True), rows[0]]
