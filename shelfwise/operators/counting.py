@@ -1,4 +1,4 @@
-"""Physical stock counts: cleaning, stock on hand per warehouse, and losses between counts."""
+"""Physical stock counts: cleaning, stock on hand per warehouse, transfers between warehouses, and losses between counts."""
 
 from __future__ import annotations
 
@@ -70,6 +70,33 @@ def warehouse_stock_on_hand(counts: DataFrame, txns: DataFrame, as_of: str) -> D
                          (F.col("count.counted_qty") + flow).alias("stock_on_hand"))
 
 
+def plan_transfers(on_hand: DataFrame, txns: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Units of each product to send between warehouses, so that surplus stock covers what others will miss.
+
+    A warehouse needs what left it in the last `days` days. The greatest surplus
+    serves the greatest shortage first, unit by unit. Surplus and missing units are
+    two lines of the same scale; every piece between neighbouring ends on
+    either line has one sender and one receiver, so no pairs are tried. Places that
+    were never counted take no part.
+    """
+    day = F.lit(as_of).cast("date")
+    sold = txns.where((F.col("transaction_date") > F.date_sub(day, days)) & (F.col("transaction_date") <= day)) \
+        .groupBy(*PLACE).agg(F.sum("outflow_qty").cast("bigint").alias("need"))
+    stock = on_hand.where(F.col("stock_on_hand").isNotNull()).join(sold, PLACE, "left")
+    spare = F.greatest("stock_on_hand", F.lit(0)) - F.greatest(F.coalesce("need", F.lit(0)), F.lit(0))
+    places = stock.select(*PLACE, spare.alias("spare")).where("spare <> 0").withColumn("sends", F.col("spare") > 0)
+
+    line = Window.partitionBy("product_id", "sends").orderBy(F.abs("spare").desc(), "warehouse_id")
+    ends = places.withColumn("end", F.sum(F.abs("spare")).over(line))
+    order = Window.partitionBy("product_id").orderBy("end", "sends")
+    onward = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    pieces = ends.select(
+        "product_id", F.first(F.when(F.col("sends"), F.col("warehouse_id")), ignorenulls=True).over(onward).alias("from_warehouse_id"),
+        F.first(F.when(~F.col("sends"), F.col("warehouse_id")), ignorenulls=True).over(onward).alias("to_warehouse_id"),
+        (F.col("end") - F.coalesce(F.lag("end").over(order), F.lit(0))).alias("units"))
+    return pieces.where("units > 0").dropna()
+
+
 def stock_loss_audit(counts: DataFrame, txns: DataFrame, products: DataFrame) -> DataFrame:
     """Per count with an earlier one: the stock that the books expect, and what is lost in units and at purchase price.
 

@@ -1,8 +1,8 @@
-"""Purchase order lines: cleaning and validation, and how suppliers deliver."""
+"""Purchase order lines: cleaning and validation, how suppliers deliver, and whether deliveries reach the stock."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,3 +78,47 @@ def supplier_delivery_performance(lines: DataFrame, suppliers: DataFrame, as_of:
     each = join_small(join_small(each, days, "supplier_id", "left"), declared, "supplier_id", "left")
     return each.select("supplier_id", "order_lines", "delivered_lines", "median_lead_days", "p90_lead_days", "declared_lead_days",
                        per_cent("on_time", "due").alias("on_time_pct"), per_cent("received", "ordered").alias("fill_rate_pct"))
+
+
+GOODS = ["product_id", "warehouse_id", "units"]  # what a delivery and its booking have in common
+
+
+def match_receipts(lines: DataFrame, txns: DataFrame, booking_days: int = 3) -> DataFrame:
+    """Deliveries matched one to one with bookings of the same goods, and what is left over on either side.
+
+    In order of receipt, each delivery takes the earliest free booking from its day
+    up to booking_days later. So both sides are queues, and the nth booking of a day
+    takes the nth delivery still waiting then. How many deliveries are taken or
+    too old follows from counts per day; only these are put in one row for each
+    kind of goods. Rows then find each other by their numbers, however many a
+    product has. Rows without a product, warehouse or day match nothing.
+    """
+    delivered = lines.where("received_qty > 0").select("po_line_id", "supplier_id", "product_id", "warehouse_id", "receipt_date",
+                                                       F.col("received_qty").alias("units"), F.col("receipt_date").alias("day"))
+    booked = txns.where("inflow_qty > 0").select("txn_id", "product_id", "warehouse_id", F.col("transaction_date").alias("booking_date"),
+                                                 F.col("inflow_qty").cast("int").alias("units"), F.col("transaction_date").alias("day"))
+
+    each = [df.dropna(subset=[*GOODS, "day"]).select(*GOODS, "day", F.lit(d).alias("d"), F.lit(b).alias("b"))
+            for df, d, b in ((delivered, 1, 0), (booked, 0, 1))]
+    days = each[0].unionByName(each[1]).groupBy(*GOODS, "day").agg(F.sum("d").alias("d"), F.sum("b").alias("b"))
+    number = F.unix_date("day")
+    until = Window.partitionBy(*GOODS).orderBy(number)
+    days = days.select(*GOODS, F.struct(
+        "day", "b", (F.sum("d").over(until) - F.col("d")).alias("before"), F.sum("d").over(until).alias("upto"),
+        F.coalesce(F.sum("d").over(until.rangeBetween(Window.unboundedPreceding, -booking_days - 1)), F.lit(0)).alias("expired")).alias("at"))
+    queue = days.groupBy(*GOODS).agg(F.sort_array(F.collect_list("at")).alias("days")).select(*GOODS, F.expr("""
+        inline(aggregate(days, named_struct('gone', 0L, 'days', CAST(array() AS array<struct<day: date, before: bigint, upto: bigint, gone: bigint>>)),
+            (q, at) -> named_struct(
+                'gone', least(at.upto, greatest(q.gone, at.expired) + at.b),
+                'days', concat(q.days, array(named_struct('day', at.day, 'before', at.before, 'upto', at.upto, 'gone', greatest(q.gone, at.expired))))),
+            q -> q.days))"""))
+
+    def numbered(rows: DataFrame, by: str, start: str) -> DataFrame:
+        nth = F.row_number().over(Window.partitionBy(*GOODS, "day").orderBy(by))
+        return rows.withColumn("nth", nth).join(queue, [*GOODS, "day"], "left").withColumn("n", F.col(start) + F.col("nth"))
+
+    delivered = numbered(delivered, "po_line_id", "before").select("po_line_id", "supplier_id", "receipt_date", *GOODS, "n")
+    booked = numbered(booked, "txn_id", "gone").select("txn_id", "booking_date", *GOODS, F.when(F.col("n") <= F.col("upto"), F.col("n")).alias("n"))
+    status = F.when(F.col("txn_id").isNull(), "NOT_BOOKED").when(F.col("po_line_id").isNull(), "NO_DELIVERY").otherwise("MATCHED")
+    return delivered.join(booked, [*GOODS, "n"], "full").select(
+        "po_line_id", "txn_id", status.alias("status"), "supplier_id", "product_id", "warehouse_id", "receipt_date", "booking_date", "units")

@@ -331,6 +331,10 @@ def supplier_delivery_performance(spark, folder):
     return PU.supplier_delivery_performance(lines, warehouse(spark, folder).silver_suppliers, DEFAULT_AS_OF)
 
 
+def goods_receipt_matching(spark, folder):
+    return PU.match_receipts(PU.silver_purchase_orders(_orders(spark, folder)), warehouse(spark, folder).silver_transactions)
+
+
 # ------------------------------------------------------------- stock counts
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,6 +354,10 @@ def warehouse_stock_on_hand(spark, folder):
     return CO.warehouse_stock_on_hand(CO.silver_stock_counts(_counts(spark, folder)), warehouse(spark, folder).silver_transactions, DEFAULT_AS_OF)
 
 
+def stock_transfer_plan(spark, folder):
+    return CO.plan_transfers(warehouse_stock_on_hand(spark, folder), warehouse(spark, folder).silver_transactions, DEFAULT_AS_OF)
+
+
 def stock_loss_audit(spark, folder):
     w = warehouse(spark, folder)
     return CO.stock_loss_audit(CO.silver_stock_counts(_counts(spark, folder)), w.silver_transactions, w.silver_products)

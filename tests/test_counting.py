@@ -1,8 +1,10 @@
 """Stock counts against hand-worked figures. All rows are made up."""
 
+import random
+
 from helpers import D, day, product, supplier, ts, txn, warehouse
 
-from shelfwise.operators.counting import COUNT_SCHEMA, silver_stock_counts, stock_count_rejects, stock_loss_audit, warehouse_stock_on_hand
+from shelfwise.operators.counting import COUNT_SCHEMA, plan_transfers, silver_stock_counts, stock_count_rejects, stock_loss_audit, warehouse_stock_on_hand
 
 
 def sheet(i, date, qty, product_id=" sku1", warehouse_id="wh-01", hour=20):
@@ -29,3 +31,21 @@ def test_counts_stock_and_losses(spark):
     lost = {r.count_date: tuple(r)[3:] for r in stock_loss_audit(counts, w.silver_transactions, w.silver_products).collect()}
     assert lost == {day("2025-03-01"): (day("2024-12-31"), 14, 11, 3, D("18.00")), day("2025-06-01"): (day("2025-03-01"), 11, 9, 2, D("12.00")),
                     day("2026-01-05"): (day("2025-06-01"), 6, 1, 5, D("30.00"))}
+
+
+def test_transfers_equal_lines_of_single_units(spark):
+    rng = random.Random(8)
+    stock = {(f"P{p}", f"W{w}"): rng.choice([None, -3, 0, 4, 4, 9, 20]) for p in range(40) for w in range(6)}
+    moves = [(p, w, day(date), rng.choice([0, 2, 5])) for p, w in stock for date in ("2025-12-01", "2025-12-02", "2025-12-31", "2026-01-01") if rng.random() < .7]
+    on_hand = spark.createDataFrame([(*k, v) for k, v in stock.items()], "product_id string, warehouse_id string, stock_on_hand long")
+    txns = spark.createDataFrame(moves, "product_id string, warehouse_id string, transaction_date date, outflow_qty int")
+
+    want = {}
+    for p in {p for p, _ in stock}:
+        spare = {w: max(n, 0) - sum(q for a, b, d, q in moves if (a, b) == (p, w) and day("2025-12-02") <= d <= day("2025-12-31"))
+                 for (a, w), n in stock.items() if a == p and n is not None}
+        lines = [[w for w in sorted(spare, key=lambda w: (-sign * spare[w], w)) for _ in range(sign * spare[w])] for sign in (1, -1)]
+        for a, b in zip(*lines):
+            want[p, a, b] = want.get((p, a, b), 0) + 1
+    got = plan_transfers(on_hand, txns, "2025-12-31").collect()
+    assert len(want) > 20 and len(got) == len(want) and {tuple(r)[:3]: r.units for r in got} == want

@@ -8,7 +8,7 @@ import pytest
 from helpers import D, day, product, supplier, ts, txn, warehouse
 
 from shelfwise.operators.elasticity import price_elasticity
-from shelfwise.operators.purchasing import ORDER_SCHEMA, purchase_order_rejects, silver_purchase_orders, supplier_delivery_performance
+from shelfwise.operators.purchasing import ORDER_SCHEMA, match_receipts, purchase_order_rejects, silver_purchase_orders, supplier_delivery_performance
 
 
 def line(i, ordered="2025-03-01", promised="2025-03-08", received="2025-03-06", qty=10, got=10, supplier_id=" sup1", product_id="A", recorded="2025-04-01 00:00:00"):
@@ -34,6 +34,26 @@ def test_delivery_performance(spark):
     assert got == {"SUP1": (6, 5, 4, 9, 6, D("60.00"), D("70.00")), "NEW": (1, 0, None, None, None, None, None)}
 
 
+def test_receipts_match_as_if_taken_one_by_one(spark):
+    rng, first = random.Random(3), dt.date(2025, 3, 1)
+    some = lambda: (rng.choice(["A", "A", "A", "B", None]), rng.choice(["W1", "W1", "W2", None]))
+    goods = lambda: (rng.choice([0, 5, 5, 5, 7, None]), first + dt.timedelta(rng.randrange(40)))
+    lines = [(i, "S", *some(), *goods()) for i in rng.sample(range(1000), 250)]
+    moves = [(i, *some(), *goods()) for i in rng.sample(range(1000), 250)] + [(1001, "A", "W1", 5, None)]
+    got = match_receipts(spark.createDataFrame(lines, "po_line_id long, supplier_id string, product_id string, warehouse_id string, received_qty int, receipt_date date"),
+                         spark.createDataFrame(moves, "txn_id long, product_id string, warehouse_id string, inflow_qty int, transaction_date date")).collect()
+
+    free, want = sorted((m for m in moves if m[3] and m[4]), key=lambda m: (m[4], m[0])), set()
+    for i, _, *place, qty, date in sorted((r for r in lines if r[4]), key=lambda r: (r[5], r[0])):
+        found = next((m for m in free if None not in place and [*place, qty] == [*m[1:4]] and 0 <= (m[4] - date).days <= 3), None)
+        if found:
+            free.remove(found)
+        want.add((i, found and found[0], "MATCHED" if found else "NOT_BOOKED", "S", *place, date, found and found[4], qty))
+    want |= {(None, m[0], "NO_DELIVERY", None, *m[1:3], None, m[4], m[3]) for m in [*free, moves[-1]]}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert sum(r.status == "MATCHED" for r in got) > 30
+
+
 def solve(days):
     """b for rows (product, log price, units), by bisection."""
     total = sum(x * y for _, x, y in days)
