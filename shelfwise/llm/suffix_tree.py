@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import WORD, ascii_lower, discard, map_batches, read_table, stored, text_or_empty, type_of
+from shelfwise.llm.common import WORD, ascii_lower, attach, discard, map_batches, read_table, stored, text_or_empty, type_of
 
 MIN_COUNT = 50  # occurrences from which a word is a symbol and a context is tried
 DEPTH = 3
@@ -194,8 +194,9 @@ def _count_longer(chunks: DataFrame, corpus: Corpus, length: int) -> DataFrame:
         return pa.table([rows["chunk"], rows["part"], pa.array([packed(x) for x in found], pa.binary())], ["chunk", "part", "n"])
 
     asked = map_batches(chunks.select("chunk", "held_out", *VIEW), ask, "chunk long, part int, codes binary, n binary", ONE)
-    answers = asked.groupBy("part").applyInArrow(add_up, "chunk long, part int, n binary") \
-        .groupBy("chunk").agg(F.collect_list(F.struct("part", "n")).alias("answers"))
+    # Stored, so that the sequences leave the disk before the chunks move.
+    answers = stored(asked.groupBy("part").applyInArrow(add_up, "chunk long, part int, n binary")
+                     .groupBy("chunk").agg(F.collect_list(F.struct("part", "n")).alias("answers")))
 
     def fill():
         def filled(chunk, ids, held_out, *view_and_answers):
@@ -213,7 +214,9 @@ def _count_longer(chunks: DataFrame, corpus: Corpus, length: int) -> DataFrame:
             return [chunk, ids, held_out, *view[:-1], seen]
         return filled
 
-    return stored(map_batches(chunks.join(answers, "chunk", "left"), fill, chunks.schema.simpleString()[len("struct<"):-1], ONE))
+    longer = stored(map_batches(attach(chunks, answers, "chunk"), fill, chunks.schema.simpleString()[len("struct<"):-1], ONE))
+    discard(answers)
+    return longer
 
 
 def _states(chunks: DataFrame, corpus: Corpus) -> DataFrame:
