@@ -81,6 +81,39 @@ def reorder_plan(adjusted: DataFrame, stock: DataFrame, sigma: DataFrame, priori
                     "order_qty", F.when(F.col("order_qty") > 0, "YES").otherwise("NO").alias("reorder"))
 
 
+def simulate_replenishment(forecast: DataFrame, adjusted: DataFrame, plan: DataFrame) -> DataFrame:
+    """Stock of each product through the forecast days if it is reordered up to its target at every cadence.
+
+    A day begins with deliveries, then sells what stock allows; unmet demand is
+    lost. On the first day and every cadence_days after it, what stock and open orders
+    lack of the target is ordered, and arrives after the lead time, on the next day at the
+    earliest. The target covers adjusted demand and safety stock; a product without
+    one is never ordered. Stock is counted in thousandths, so nothing is lost to rounding.
+    """
+    demand = F.greatest(F.coalesce(F.round("forecast_demand", 3), F.lit(0.0)), F.lit(0.0)).cast("decimal(18,3)")
+    days = forecast.groupBy("product_key").agg(
+        F.sort_array(F.collect_list(F.struct("date_value", (demand * 1000).cast("bigint").alias("demand")))).alias("days"))
+    start = plan.select("product_key", (F.greatest("current_stock", F.lit(0)) * 1000).cast("bigint").alias("stock"),
+                        F.ceil(F.round(F.col("adjusted_demand") + F.col("safety_stock"), 6)).alias("target"))
+    terms = adjusted.select("product_key", F.greatest("lead_time_days", F.lit(1)).alias("lead"), "cadence_days")
+
+    received = "coalesce(get(q.days, size(q.days) - lead).ordered_qty, 0L)"
+    stock = f"(q.rest + 1000 * {received})"
+    rest = f"greatest({stock} - d.demand, 0L)"
+    ordered = f"if(size(q.days) % cadence_days = 0, greatest(target - {rest} div 1000 - (q.due - {received}), 0L), 0L)"
+    simulated = days.join(start, "product_key").join(terms, "product_key").select("product_key", F.expr(f"""
+        inline(aggregate(days, named_struct('rest', stock, 'due', 0L, 'days', CAST(array() AS
+                array<struct<date_value: date, received: bigint, demand: bigint, stock: bigint, ordered_qty: bigint>>)),
+            (q, d) -> named_struct('rest', {rest}, 'due', q.due - {received} + {ordered}, 'days', concat(q.days, array(named_struct(
+                'date_value', d.date_value, 'received', {received}, 'demand', d.demand, 'stock', {stock}, 'ordered_qty', {ordered})))),
+            q -> q.days))"""))
+
+    sold = F.least("stock", "demand")
+    units = {"demand": F.col("demand"), "sold": sold, "lost": F.col("demand") - sold, "closing_stock": F.col("stock") - sold}
+    return simulated.select("product_key", "date_value", "received", *[(c.cast("decimal(18,0)") / 1000).cast("decimal(18,3)").alias(name)
+                                                                       for name, c in units.items()], "ordered_qty")
+
+
 def days_of_cover(stock: DataFrame, base: DataFrame) -> DataFrame:
     """Days current stock lasts at base demand; null when base demand is 0."""
     b = base.select("product_key", F.coalesce("base_demand", F.lit(0.0)).alias("base_demand"))

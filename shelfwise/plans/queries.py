@@ -486,6 +486,11 @@ def reorder_plan(spark, folder):
     return _plan(spark, folder).plan
 
 
+def replenishment_simulation(spark, folder):
+    p = _plan(spark, folder)
+    return R.simulate_replenishment(p.forecast, p.adjusted, p.plan)
+
+
 def days_of_cover(spark, folder):
     p = _plan(spark, folder)
     return R.days_of_cover(p.current_stock, p.trailing)

@@ -1,6 +1,9 @@
 """Forecasting and replenishment on one product whose figures can be worked out by hand. All rows are made up for the tests."""
 
-from math import sqrt
+import datetime as dt
+import random
+from decimal import Decimal
+from math import ceil, floor, sqrt
 
 import pytest
 from helpers import day
@@ -79,3 +82,27 @@ def test_days_of_cover(spark):
     stock = spark.createDataFrame([(1, 30), (2, 5)], "product_key long, current_stock long")
     base = spark.createDataFrame([(1, 4.0), (2, 0.0)], "product_key long, base_demand double")
     assert by(R.days_of_cover(stock, base), "product_key", "days_of_cover") == {1: 7.5, 2: None}
+
+
+def test_simulation_equals_a_day_by_day_walk(spark):
+    rng, first = random.Random(5), day("2026-01-01")
+    terms = {k: (rng.choice([None, 0, 1, 3, 9]), rng.choice([3, 7, 30]), rng.choice([None, 0.0, 12.25, 80.0]), rng.choice([0, 3, 50])) for k in range(60)}
+    demand = {(k, n): rng.choice([0.0, -1.0, 2.0625, 7.1, 11.0]) for k in terms for n in range(31)}
+    forecast = spark.createDataFrame([(k, first + dt.timedelta(n), x) for (k, n), x in demand.items()], "product_key int, date_value date, forecast_demand double")
+    adjusted = spark.createDataFrame([(k, *t[:2]) for k, t in terms.items()], "product_key int, lead_time_days int, cadence_days int")
+    plan = spark.createDataFrame([(k, t[2], 1.5, t[3]) for k, t in terms.items()], "product_key int, adjusted_demand double, safety_stock double, current_stock long")
+
+    want = {}
+    for k, (lead, cadence, need, stock) in terms.items():
+        stock, due = Decimal(stock), {}
+        for n in range(31):
+            got = due.pop(n, 0)
+            wanted = max(Decimal(str(demand[k, n])).quantize(Decimal("0.001"), "ROUND_HALF_UP"), Decimal(0))
+            sold = min(stock + got, wanted)
+            stock += got - sold
+            order = 0 if n % cadence or need is None else max(0, ceil(need + 1.5) - floor(stock) - sum(due.values()))
+            if order:
+                due[n + max(lead or 0, 1)] = order
+            want[k, first + dt.timedelta(n)] = got, wanted, sold, wanted - sold, stock, order
+    rows = R.simulate_replenishment(forecast, adjusted, plan).collect()
+    assert len(rows) == len(want) and {tuple(r)[:2]: tuple(r)[2:] for r in rows} == want
