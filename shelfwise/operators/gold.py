@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import bounded, join_small
+from shelfwise.operators.joins import join_small
 from shelfwise.operators.ordering import number_rows
-from shelfwise.operators.silver import day_span, promotion_days
+from shelfwise.operators.silver import promotions_by_product, promotions_on
 
 
 def surrogate_keys(df: DataFrame, order_by: list[Column], name: str) -> DataFrame:
@@ -90,14 +90,12 @@ def fact_inventory(silver_txns: DataFrame, dim_product: DataFrame, dim_date: Dat
     """Transaction-grain fact with the promotions active on the day attached.
 
     One row per transaction, product version and promotion covering the
-    date (0% and null promotion columns when none). The promotion match is
-    an equi-join on (product_id, date) against promotion days.
+    date (0% and null promotion columns when none). Each transaction gets the
+    promotions of its product by an equi-join and keeps those of its day.
     """
     t = _resolved(silver_txns, dim_product, dim_date, dim_time, keep)
-    promos = promotion_days(silver_discounts, day_span(dim_date, "date_value")).select(
-        "product_id", F.col("day").alias("transaction_date"), "discount_pct",
-        "discount_start_date", "discount_end_date", "discount_duration_days")
-    f = t.join(bounded(promos), on=["product_id", "transaction_date"], how="left")
+    t = join_small(t, promotions_by_product(silver_discounts), on="product_id", how="left")
+    f = t.withColumn("promotion", F.explode_outer(promotions_on("transaction_date"))).select("*", "promotion.*")
     f = f.withColumn("discount_pct", F.coalesce("discount_pct", F.lit(0).cast("decimal(5,2)")))
     return f.select(*FACT_COLUMNS, *(keep or []))
 

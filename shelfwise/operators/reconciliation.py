@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from shelfwise.functions import utc_date
 from shelfwise.operators.joins import join_small
-from shelfwise.operators.silver import clean_transactions, day_span, transaction_financials
+from shelfwise.operators.silver import clean_transactions, transaction_financials
 
 AMOUNT = "decimal(28,2)"
 
@@ -79,7 +79,7 @@ def month_close_restatement(raw_txns: DataFrame, products: DataFrame, discounts:
         "reported": (utc_date("recorded_at") < close) & (F.col("replaced_at").isNull() | (utc_date("replaced_at") >= close))})
     v = v.filter("current OR reported")
     clean = clean_transactions(v, "current", "reported")
-    priced = transaction_financials(clean, products, discounts, day_span(raw_txns, "transaction_date"))
+    priced = transaction_financials(clean, products, discounts)
 
     def total(column: str, when: str, kind: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col(when), F.col(column))), F.lit(0)).cast(kind)

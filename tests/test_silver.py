@@ -88,3 +88,18 @@ def test_calendar_months_and_festivals(spark):
     assert (r.year, r.month_number, r.month_name, r.is_festival, r.festival_name) == (
         2025, 2, "February", True, "Sweethearts Day")
     assert cal[day("2025-02-15")].is_festival is False and cal[day("2025-02-15")].festival_name is None
+
+
+def test_promotions_of_any_number_of_days_reach_movements_without_a_shuffle(spark, capsys):
+    moves = [txn(1, "SKU1", "2025-03-01", qty_out=2), txn(2, "SKU1", "2025-04-01", qty_out=2), txn(3, "SKU2", "2025-03-01", qty_out=2)]
+    w = warehouse(spark, products_bronze=[product("SKU1"), product("SKU2")], inventory_transactions=moves, discounts_bronze=[
+        ("SKU1", D("10.00"), day("2025-03-01"), day("2025-03-31")), ("SKU1", D("25.00"), day("2025-02-01"), day("2025-03-01"))])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large for it
+    try:
+        priced = S.transaction_financials(S.clean_transactions(w.raw["inventory_transactions"]), w.silver_products, w.silver_discounts)
+        priced.explain()
+        assert {r.txn_id: r.revenue for r in priced.collect()} == {1: D("15.00"), 2: D("20.00"), 3: D("20.00")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in capsys.readouterr().out
