@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+from shelfwise.llm import repeated_passages
+from shelfwise.llm.common import map_batches
 from shelfwise.llm.repeated_passages import remove_repeats, repeat_report
 
 
@@ -45,3 +47,26 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "x1" * 30), (1, "x1" * 30), (None, None)], "doc_id long, text string")
     assert sorted((r.n_bytes, r.n_removed) for r in repeat_report(docs, length=40).collect()) == [(0, 0), (60, 60), (60, 60)]
     assert repeat_report(docs.limit(0)).count() == 0
+
+
+def test_texts_are_cut_in_batches_of_bounded_size(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(repeated_passages, "BATCH", 1 << 16)
+
+    def counted(df, start, schema, part_bytes=None):
+        def begin():
+            step = start()
+
+            def of_batch(*columns):
+                if "given" in schema:
+                    sizes.add(1)
+                return step(*columns)
+            return of_batch
+        return map_batches(df, begin, schema, part_bytes)
+
+    monkeypatch.setattr(repeated_passages, "map_batches", counted)
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, "".join(rng.choices("abcdefgh ", k=2000))) for i in range(400)], "doc_id long, text string").coalesce(1)
+    left = remove_repeats(docs)
+    assert left.exceptAll(docs).isEmpty() and left.count() == 400
+    assert sizes.value >= 400 * 2000 >> 16
