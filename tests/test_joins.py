@@ -4,8 +4,11 @@ import contextlib
 import io
 
 from pyspark.sql import functions as F
+from helpers import raw_tables, txn
 
+from shelfwise.operators import joins
 from shelfwise.operators.joins import bounded, join_small, table_size
+from shelfwise.operators.silver import latest_versions
 
 
 def test_table_size_counts_rows_and_text_bytes(spark):
@@ -29,3 +32,11 @@ def _plans(df) -> str:
     with contextlib.redirect_stdout(buf):
         df.explain(extended=True)
     return buf.getvalue()
+
+
+def test_tasks_that_sort_movements_get_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    movements = raw_tables(spark, inventory_transactions=[txn(i, "SKU1", "2025-03-01", qty_out=1) for i in range(200)])["inventory_transactions"]
+    latest = latest_versions(movements)
+    assert latest.rdd.getNumPartitions() == 20
+    assert latest.count() == 200
