@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from pyspark.sql import functions as F
-from helpers import raw_tables, txn
+from helpers import product, raw_tables, supplier, txn, warehouse
 
 from shelfwise.operators import joins
 from shelfwise.operators.joins import bounded, join_small, table_size
@@ -40,3 +40,12 @@ def test_tasks_that_sort_movements_get_a_bounded_number_of_rows(spark, monkeypat
     latest = latest_versions(movements)
     assert latest.rdd.getNumPartitions() == 20
     assert latest.count() == 200
+
+
+def test_stock_is_kept_by_product_and_day_whatever_the_slots_and_warehouses(spark):
+    w = warehouse(spark, products_bronze=[product("SKU1")], suppliers_bronze=[supplier()], inventory_transactions=[
+        txn(1, "SKU1", "2025-03-01", qty_in=5, slot="MORNING"), txn(2, "SKU1", "2025-03-01", qty_out=9, slot="AFTERNOON", wh="WH-02"),
+        txn(3, "SKU1", "2025-03-01", qty_in=2, slot="AFTERNOON", wh=None), txn(4, "SKU1", "2025-03-02", qty_out=1)])
+    # slots are keyed in order of their names, and movements without a warehouse come first
+    days = w.stock_days.orderBy("date_key").select("day_net", "offset", "low", "high", "opening_stock").collect()
+    assert [tuple(d) for d in days] == [(-2, 0, -7, 2, 7), (-1, -2, -3, -3, 7)]
