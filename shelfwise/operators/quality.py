@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import clean_id, utc_date
+from shelfwise.operators.joins import spread
 
 
 def load_counts(counts: dict[str, DataFrame], name_col: str = "count_name") -> DataFrame:
@@ -178,11 +179,12 @@ def transaction_corrections(raw_txns: DataFrame) -> DataFrame:
 def raw_duplicate_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and exact repeats per raw table.
 
-    One grouping over all columns (nulls equal to nulls) gives both counts.
+    One grouping over all columns (nulls equal to nulls) gives both counts. Most
+    rows are distinct, so they are dealt out first and grouped once.
     """
     parts = []
     for name, df in raw.items():
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        copies = spread(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(copies.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
             F.count(F.lit(1)).alias("distinct_rows")).select(
