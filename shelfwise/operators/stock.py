@@ -234,7 +234,8 @@ def stockout_days(snapshot: DataFrame) -> DataFrame:
 
 def running_stock_by_warehouse(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Daily and cumulative net movement per product and warehouse (no opening stock)."""
-    d = fact.groupBy("product_key", "warehouse_id", "date_key").agg(
+    moved = ["product_key", "warehouse_id", "date_key"]
+    d = spread(fact.select(*moved, "inflow_qty", "outflow_qty"), *moved).groupBy(*moved).agg(
         F.sum("inflow_qty").cast("bigint").alias("day_inflow"),
         F.sum("outflow_qty").cast("bigint").alias("day_outflow"))
     d = d.withColumn("net_flow", F.col("day_inflow") - F.col("day_outflow"))
@@ -248,7 +249,9 @@ def running_stock_by_warehouse(fact: DataFrame, dim_date: DataFrame) -> DataFram
 
 def warehouse_daily_flow(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Units in and out, distinct products and movement count per warehouse and day."""
-    d = fact.groupBy("warehouse_id", "date_key").agg(
+    # Dealt out first: most movements are the only one of their product, warehouse and day, so files can't be summed up on their own.
+    moved = ["warehouse_id", "date_key", "product_key"]
+    d = spread(fact.select(*moved, "inflow_qty", "outflow_qty"), *moved).groupBy("warehouse_id", "date_key").agg(
         F.sum("inflow_qty").cast("bigint").alias("total_inflow"),
         F.sum("outflow_qty").cast("bigint").alias("total_outflow"),
         F.count_distinct("product_key").alias("products_moved"),
