@@ -81,7 +81,8 @@ def running_stock(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
     if adjusted or days is not None:
         days = days_of(fact, days).select(*DAY, "offset", "opening_stock")
     else:  # net movements add up in any order, so these days need no sorted movements
-        days = fact.groupBy(*DAY).agg(F.sum(F.col("inflow_qty") - F.col("outflow_qty")).alias("day_net"))
+        net = (F.col("inflow_qty") - F.col("outflow_qty")).alias("net")
+        days = spread(fact.select(*DAY, net), *DAY).groupBy(*DAY).agg(F.sum("net").alias("day_net"))
         days = days.select(*DAY, _earlier_days("day_net").alias("offset"))
     # movements are dealt out by day once, for the prefix sums and for this join
     r = movement_rows(fact).join(days, on=DAY)

@@ -2,11 +2,12 @@
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 from helpers import product, raw_tables, supplier, txn, warehouse
 
-from shelfwise.operators import joins
+from shelfwise.operators import joins, stock
 from shelfwise.operators.joins import bounded, join_small, table_size
 from shelfwise.operators.silver import latest_versions
 
@@ -49,3 +50,16 @@ def test_stock_is_kept_by_product_and_day_whatever_the_slots_and_warehouses(spar
     # slots are keyed in order of their names, and movements without a warehouse come first
     days = w.stock_days.orderBy("date_key").select("day_net", "offset", "low", "high", "opening_stock").collect()
     assert [tuple(d) for d in days] == [(-2, 0, -7, 2, 7), (-1, -2, -3, -3, 7)]
+
+
+def test_no_task_groups_whole_files_of_movements_by_day(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    w = warehouse(spark, products_bronze=[product("SKU1")], suppliers_bronze=[supplier()])
+    fact = spark.createDataFrame([(1, 20250301, k % 3, f"WH-{k % 5}", k % 7, 3) for k in range(200)],
+                                 "product_key long, date_key int, time_key long, warehouse_id string, inflow_qty int, outflow_qty int")
+    for report, times in ((stock.warehouse_daily_flow(fact, w.dim_date), 1), (stock.running_stock_by_warehouse(fact, w.dim_date), 1),
+                          (stock.running_stock(fact, w.dim_product, w.dim_date), 2)):
+        physical = _plans(report).split("== Physical Plan ==")[1]
+        assert len(re.findall(r"hashpartitioning\(.*, 20\), REPARTITION_BY_NUM", physical)) == times
+    flows = stock.warehouse_daily_flow(fact, w.dim_date).collect()
+    assert sorted((r.warehouse_id, r.total_outflow, r.products_moved, r.movements) for r in flows) == [(f"WH-{k}", 120, 1, 40) for k in range(5)]
