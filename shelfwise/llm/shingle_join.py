@@ -125,13 +125,26 @@ def _level(size: str) -> Column:
     return F.floor(F.log(size) / float(np.log(STEP)))
 
 
+def _by_size(members: DataFrame) -> DataFrame:
+    """members (shingle, level and others) with within: the lists by size into which that of a common trigram is split.
+
+    The list of a level holds the documents of that level and of the one below. A
+    document is entered only where it meets one that it does not meet in a lower list.
+    """
+    levels = members.groupBy("shingle", "level").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.collect_list("level").alias("held"), F.collect_list(F.when(F.col("n") > 1, F.col("level"))).alias("several"))
+    held = lambda level: F.array_contains("held", level)
+    own = F.when(F.array_contains("several", F.col("level")) | held(F.col("level") - 1), F.col("level"))
+    above = F.when(held(F.col("level") + 1), F.col("level") + 1)
+    return attach(members, stored(levels), "shingle", "inner").withColumn("within", F.explode(F.array_compact(F.array(own, above)))).drop("held", "several")
+
+
 def _candidates(prefixes: DataFrame) -> DataFrame:
     """Rows (id, component, shared): groups of documents connected by matches, and how many trigrams each shares."""
     lists = stored(prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     members = stored(attach(prefixes, lists, "shingle", "inner").withColumn("level", _level("size")))
     few = members.filter(F.col("n") <= SPLIT).withColumn("within", F.lit(None).cast("long"))
-    # The list of a common trigram is split by size: a document is in that of its own level and of the next.
-    many = members.filter(F.col("n") > SPLIT).withColumn("within", F.explode(F.array("level", F.col("level") + 1)))
+    many = _by_size(members.filter(F.col("n") > SPLIT))
     split = stored(many.groupBy("shingle", "within").agg(F.count(F.lit(1)).alias("here"), F.min("id").alias("first")).filter("here > 1"))
     many = stored(attach(many, split, ["shingle", "within"], "inner"))
     few = few.unionByName(many.filter(F.col("here") <= FEW).select(*few.columns))

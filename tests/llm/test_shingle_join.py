@@ -79,6 +79,13 @@ def test_documents_that_meet_many_others_ask_for_more_matches():
         assert len(prefix(found, often)[0]) == n // 10 + prefix(found, often)[1]
 
 
+def test_documents_enter_only_lists_where_they_meet_others(spark):
+    rows = [(k, 1, level) for k, level in enumerate((3, 9, 20, 40))]  # nobody of similar size
+    rows += [(k, 2, level) for k, level in enumerate((3, 3, 7, 8, 30))]
+    found = shingle_join._by_size(spark.createDataFrame(rows, "id long, shingle long, level long"))
+    assert sorted((r.shingle, r.within, r.id) for r in found.collect()) == [(2, 3, 0), (2, 3, 1), (2, 8, 2), (2, 8, 3)]
+
+
 def test_overlaps():
     sets = [np.array(s, U) for s in ([1, 2, 3], [3], [9, 10])]
     assert overlaps(sets, sets).tolist() == [[3, 1, 0], [1, 1, 0], [0, 0, 2]]
