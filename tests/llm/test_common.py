@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import BATCH_BYTES, REMOVE_SHUFFLES, discard, stored
+from shelfwise.llm.common import BATCH, BATCH_BYTES, REMOVE_SHUFFLES, discard, map_batches, stored
 
 
 def test_stored_tables_leave_no_shuffle_files_or_settings(spark):
@@ -21,3 +21,12 @@ def test_stored_tables_leave_no_shuffle_files_or_settings(spark):
     path = Path(table.inputFiles()[0].removeprefix("file:")).parent
     discard(table)
     assert not path.exists()
+
+
+def test_python_gets_batches_of_bounded_size(spark):
+    def size():
+        return lambda texts: [[texts.nbytes]]
+
+    rows = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = [r.n for r in stored(map_batches(rows, size, "n long")).collect()]
+    assert sum(sizes) >= 200 * 100_000 and max(sizes) <= BATCH + 200_000
